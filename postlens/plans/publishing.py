@@ -1,0 +1,194 @@
+"""Jobs that publish: the report, the master dataset, and the daily run that does everything."""
+
+import logging
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.feeds import FEED, OFFICIAL, PUBLIC
+from postlens.functions.labels import label_counts, net_sentiment
+from postlens.functions.posts import day_of, engagement
+from postlens.operators import accounts, activity, trends
+from postlens.operators.annotation import annotate_light
+from postlens.operators.grouping import summarize
+from postlens.operators.joins import broadcast_if_small
+from postlens.operators.sentiment import sentiment_columns
+from postlens.plans.accounts import collect_account_profiles
+from postlens.plans.inputs import Inputs
+from postlens.plans.storage import collect_into_store
+from postlens.plans.topics import topic_sheet
+from postlens.runtime import in_parallel, require_count, runs_in_one_process, timed
+from postlens.sources import csv_files
+from postlens.sources.database import Connection, DatabaseTable, embedded_database
+from postlens.sources.published import Release
+from postlens.sources.scratch import output_folder, stage
+
+log = logging.getLogger(__name__)
+
+MASTER_TABLE = "master_posts"
+
+
+def build_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Build the seven sheets of the ``report`` from the stored feeds, and count their rows per subject.
+
+    The new report replaces the last one only if its sheets agree on each subject's official posts.
+    """
+    inputs = Inputs(spark, tables)
+    profiles = accounts.account_profiles(inputs.table("tracked_accounts"), inputs.table("account_snapshots"))
+    folder = f"{output_folder(spark, output, 'build_report')}/report"
+    sheets = write_report(inputs, inputs.analyse(inputs.texts()), profiles, folder)
+    rows = [sheet.selectExpr(f"'{name}' AS sheet", "subject") for name, sheet in sheets.items()]
+    return summarize(reduce(DataFrame.unionByName, rows), ["sheet", "subject"], "count(*) AS n_rows")
+
+
+def publish_master_files(
+    spark: SparkSession, tables: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Replace the ``master`` dataset, every stored post with its own and its day's sentiment, and read it back.
+
+    ``file_format`` is ``parquet`` or ``csv``. Readers see the last version until the new one is complete
+    and has as many rows as the store.
+    """
+    inputs = Inputs(spark, tables)
+    master = master_dataset(stage(inputs.analyse(inputs.texts()).drop("clean_text")))
+    folder = f"{output_folder(spark, output, 'publish_master_files')}/master"
+    return write_master_files(master, inputs.posts().count(), folder, file_format)
+
+
+def publish_master_database(
+    spark: SparkSession, tables: str, output: str | None = None, connection: Connection | None = None, publishes: int = 2
+) -> DataFrame:
+    """Replace the master dataset in the database that dashboards read, and return what the table holds.
+
+    It is published ``publishes`` times to show that nothing of an earlier version remains. Without a
+    ``connection`` the database is an embedded one in ``output``.
+    """
+    connection = connection or embedded_database(spark, f"{output_folder(spark, output, 'publish_master_database')}/database")
+    inputs, table = Inputs(spark, tables), master_table(spark, connection)
+    master, n_posts = master_dataset(stage(inputs.analyse(inputs.texts()).drop("clean_text"))), inputs.posts().count()
+    for _ in range(publishes):
+        table.replace(master, n_posts)
+    return table.read()
+
+
+def daily_run(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    store: str | None = None,
+    run_date: date | None = None,
+    connection: Connection | None = None,
+) -> DataFrame:
+    """The daily entry point: collect, store, analyse and publish. Returns the master's totals per feed and day.
+
+    Every stage commits all at once and can be repeated, so a stopped run is simply started again.
+    Without a ``connection``, a local run publishes to an embedded database and a cluster run to none.
+    """
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "daily_run")
+    store = store or f"{output}/store"
+    if connection is None and runs_in_one_process(spark):
+        connection = embedded_database(spark, f"{output}/database")
+
+    with timed("collect profiles"):
+        profiles = collect_account_profiles(spark, tables, store)
+    with timed("collect posts"):
+        posts = collect_into_store(spark, inputs, store, run_date).read()
+    with timed("analyse posts"):
+        analysed, n_posts = stage(inputs.analyse(posts)), posts.count()
+    with timed("publish report"):
+        write_report(inputs, analysed, profiles, f"{output}/report")
+    with timed("publish master files"):
+        master = write_master_files(master_dataset(analysed), n_posts, f"{output}/master")
+    if connection:
+        with timed("publish master database"):
+            master_table(spark, connection).replace(master, n_posts)
+    else:
+        log.warning("no database connection was given, so the master is published to files only")
+
+    feed_day = [*FEED, "day"]
+    published = master.withColumns({"day": day_of(), "label": F.col("sentiment_score")})
+    totals = summarize(published, feed_day, *label_counts(), "coalesce(sum(text_length), 0) AS n_words")
+    return totals.join(summarize(analysed, feed_day, "count_if(NOT imported) AS n_new"), feed_day).select(
+        *feed_day, "n_posts", "n_new", "n_positive", "n_negative", "n_neutral", "n_words", net_sentiment().alias("net_sentiment")
+    )
+
+
+def write_report(inputs: Inputs, analysed: DataFrame, profiles: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Publish one folder per sheet and return the sheets as read back.
+
+    All sheets come from ``analysed``, whose files were listed once, so they show one state of the store.
+    """
+    spark = analysed.sparkSession
+    official, public = (analysed.where(F.col("channel") == channel) for channel in (OFFICIAL, PUBLIC))
+    recipes = {
+        "topics": lambda: topic_sheet(annotate_light(official, inputs.stop_words)),
+        "candidate_posts": lambda: sentiment_columns(official, "row_id", "subject"),
+        "candidate_days": lambda: trends.daily_sentiment(official),
+        "public_days": lambda: trends.daily_sentiment_with_authors(public),
+        "audiences": lambda: accounts.compare_accounts(profiles),
+        "metadata": lambda: activity.feed_metadata(analysed),
+        "top_three": lambda: activity.top_posts(analysed),
+    }
+    with Release(spark, root).draft() as folder:
+
+        def write(name: str) -> DataFrame:
+            with timed(f"sheet {name}"):
+                sheet = recipes[name]()
+                sheet.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(sheet.schema).parquet(f"{folder}/{name}")
+
+        sheets = dict(zip(recipes, in_parallel(spark, write, recipes)))
+        check_sheets_agree(sheets)
+    return sheets
+
+
+def check_sheets_agree(sheets: dict[str, DataFrame]) -> None:
+    """Fail if the three sheets that count a subject's official posts differ."""
+    counts = [
+        sheets["candidate_posts"].selectExpr("subject", "1L AS listed", "0L AS by_day", "0L AS in_metadata"),
+        sheets["candidate_days"].selectExpr("subject", "0L", "n_posts", "0L"),
+        sheets["metadata"].where(F.col("channel") == OFFICIAL).selectExpr("subject", "0L", "0L", "n_rows"),
+    ]
+    sums = [f"sum({name}) AS {name}" for name in ("listed", "by_day", "in_metadata")]
+    totals = summarize(reduce(DataFrame.union, counts), ["subject"], *sums)
+    for row in totals.where("listed != by_day OR listed != in_metadata").take(1):
+        require_count(f"candidate_days of {row.subject}", row.listed, row.by_day)
+        require_count(f"metadata of {row.subject}", row.listed, row.in_metadata)
+
+
+def master_dataset(analysed: DataFrame) -> DataFrame:
+    """Every analysed post with the size and net sentiment of its feed's day. The posts are read twice."""
+    days = trends.daily_sentiment(analysed).selectExpr(*FEED, "day", "n_posts AS day_posts", "net_sentiment AS day_net_sentiment")
+    posts = analysed.withColumns({"day": day_of(), "engagement": engagement(), "sentiment_score": F.col("label")})
+    return posts.join(broadcast_if_small(stage(days)), [*FEED, "day"]).select(
+        "row_id",
+        *FEED,
+        "str_id",
+        "created_at",
+        "full_text",
+        "engagement",
+        "text_length",
+        "sentiment_score",
+        "day_posts",
+        "day_net_sentiment",
+    )
+
+
+def write_master_files(master: DataFrame, expected_rows: int, root: str, file_format: str = "parquet") -> DataFrame:
+    """Publish the master dataset if its files hold the expected number of rows, and return it as read back."""
+    formats = {"parquet": ({}, {}), "csv": (csv_files.WRITE_OPTIONS, csv_files.READ_OPTIONS)}
+    if file_format not in formats:
+        raise ValueError(f"file_format must be one of {', '.join(formats)}")
+    spark, (write_options, read_options) = master.sparkSession, formats[file_format]
+    with Release(spark, root).draft(file_format=file_format) as folder:
+        master.write.save(folder, file_format, **write_options)
+        written = spark.read.load(folder, file_format, master.schema, **read_options)
+        require_count("master files", expected_rows, written.count())
+    return written
+
+
+def master_table(spark: SparkSession, connection: Connection) -> DatabaseTable:
+    """The master dataset's table in a database."""
+    return DatabaseTable(spark, connection, MASTER_TABLE, key="row_id", name_columns=[*FEED, "str_id"])

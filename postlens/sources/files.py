@@ -1,0 +1,53 @@
+"""Small bookkeeping files on whichever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``root``. Paths are relative to that root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._new_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+        path = self._path(folder)
+        if not self._system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read(self, file: str) -> bytes:
+        """The content of a file."""
+        stream = self._system.open(self._path(file))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, file: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._system.create(self._path(file), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def rename(self, file: str, target: str) -> None:
+        """Give a file a name that is not taken."""
+        taken = self._system.exists(self._path(target))
+        if taken or not self._system.rename(self._path(file), self._path(target)):
+            raise FileExistsError(f"{self._root}/{target}")
+
+    def set_modified(self, file: str, epoch_millis: int) -> None:
+        """Set when a file was last changed."""
+        self._system.setTimes(self._path(file), epoch_millis, -1)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
+    def _path(self, relative: str):
+        return self._new_path(f"{self._root}/{relative}")

@@ -1,0 +1,46 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import logging
+import tempfile
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from postlens.runtime import runs_in_one_process
+from postlens.sources.files import Files
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
+    """The folder that a job writes to: the requested one, or else a new one in the shared folder."""
+    folder = requested or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def stage(df: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None) -> DataFrame:
+    """Compute a DataFrame once into the shared folder and return it as read from there.
+
+    This cuts the lineage in a way that survives the loss of executors, lets each later reader prune
+    columns, and tells the planner the true size. The files go when the application ends.
+    """
+    spark = df.sparkSession
+    root, name = shared_folder(spark), f"staged-{uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
+    Files(spark, root).remove_at_exit(name)
+    return spark.read.schema(read_as or df.schema).parquet(f"{root}/{name}")
