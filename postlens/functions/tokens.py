@@ -69,11 +69,11 @@ def ngrams(words_col: str, length: int) -> Column:
     """
     if length == 1:
         return F.col(words_col)
-    members = ", ".join(f"`{words_col}`[start + {offset}]" for offset in range(length))
+    members = f", '{PHRASE_JOINER}', ".join(f"`{words_col}`[start + {offset}]" for offset in range(length))
     return F.expr(f"""
         transform(
             slice(`{words_col}`, 1, greatest(array_size(`{words_col}`) - {length - 1}, 0)),
-            (word, start) -> concat_ws('{PHRASE_JOINER}', {members}))""")
+            (word, start) -> concat({members}))""")
 
 
 def cumulative_ngrams(words_col: str, max_length: int = 3) -> Column:

@@ -1,23 +1,24 @@
 """Sentiment learned from raters' labels: logistic regression on a post's words."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import LABELS
 from postlens.models.lexicon import NEGATORS
+from postlens.operators.vocabulary import TermEncoder, learn_vocabulary
 
 # A word that is not part of a mention, hashtag or link, together with a negator just before it; or an emoji.
 FEATURE_PATTERN = rf"(?<![\p{{L}}\p{{N}}_@#/])(?:(?:{'|'.join(NEGATORS)}) )?\p{{L}}+|\p{{So}}"
-HASHED_FEATURES = 2**16
+MAX_FEATURES = 50_000
 
 
 def with_probabilities(posts: DataFrame, probabilities_col: str) -> DataFrame:
     """Replace an array in the order of ``LABELS`` by ``label`` and one ``p_`` column for each label."""
-    best = f"element_at(array{LABELS}, int(array_position({probabilities_col}, array_max({probabilities_col}))))"
+    best = f"get(array{LABELS}, int(array_position({probabilities_col}, array_max({probabilities_col}))) - 1)"
     each = [f"{probabilities_col}[{index}] AS p_{label}" for index, label in enumerate(LABELS)]
     return posts.selectExpr(f"* EXCEPT ({probabilities_col})", f"{best} AS label", *each)
 
@@ -30,27 +31,27 @@ class LearnedModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, text_col: str = "full_text", penalty: float = 0.01, iterations: int = 30
+        cls, examples: DataFrame, text_col: str = "full_text", penalty: float = 0.01, iterations: int = 20
     ) -> "LearnedModel":
         """Learn ``rated`` from the text. Nothing is drawn at random, so the same examples give the same model."""
         classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
         target = F.expr(f"double(array_position(array{LABELS}, rated) - 1)").alias("_class", metadata=classes)
-        stages = [
-            RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=FEATURE_PATTERN, gaps=False),
-            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=HASHED_FEATURES, binary=True),
-            LogisticRegression(
-                featuresCol="_features",
-                labelCol="_class",
-                probabilityCol="_probability",
-                predictionCol="",
-                rawPredictionCol="",
-                family="multinomial",
-                regParam=penalty,
-                elasticNetParam=0.5,
-                maxIter=iterations,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples.select(F.col(text_col).alias("_text"), target)))
+        tokenizer = RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=FEATURE_PATTERN, gaps=False)
+        tokenized = tokenizer.transform(examples.select(F.col(text_col).alias("_text"), target))
+        vocabulary = learn_vocabulary(tokenized, "_terms", max_terms=MAX_FEATURES).where("doc_count > 1")
+        vectorizer = TermEncoder(vocabulary).vectorizer("_terms", "_features").setBinary(True)
+        regression = LogisticRegression(
+            featuresCol="_features",
+            labelCol="_class",
+            probabilityCol="_probability",
+            predictionCol="",
+            rawPredictionCol="",
+            family="multinomial",
+            regParam=penalty,
+            elasticNetParam=0.5,
+            maxIter=iterations,
+        )
+        return cls(PipelineModel([tokenizer, vectorizer, regression.fit(vectorizer.transform(tokenized))]))
 
     @classmethod
     def load(cls, folder: str) -> "LearnedModel":

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.annotation import DEFAULT_TAG
 from postlens.operators.grouping import summarize, unnest
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import stage_for_join
 from postlens.sources.scratch import stage
 
 # What the tagger sees of a lemma. A feature is a template's name, '=' and the value, such as "before=the".
@@ -56,22 +56,24 @@ class ContextTagger:
 
     def tag(self, posts: DataFrame, key: str = "row_id") -> DataFrame:
         """One row per post and lemma: the key, ``word_index``, ``lemma``, ``tag`` and its ``confidence``."""
-        tags = sorted(tag for (tag,) in self.weights.select("tag").distinct().collect()) or [DEFAULT_TAG]
-        by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "weight")))
-        maps = summarize(self.weights, ["feature"], by_tag.alias("by_tag"))
-        vectors = maps.select("feature", F.transform(F.lit(tags), lambda tag: F.col("by_tag")[tag]).alias("weights"))
-        vectors = broadcast_if_small(stage(vectors))
+        biases = dict(summarize(self.weights, ["tag"], f"sum(IF(feature = '{BIAS}', weight, 0D))").collect())
+        tags = sorted(biases) or [DEFAULT_TAG]
+        by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("by_tag")
+        in_tag_order = F.transform(F.lit(tags), lambda tag: F.coalesce(F.col("by_tag")[tag], F.lit(0.0)))
+        vectors = summarize(self.weights, ["feature"], by_tag).select("feature", in_tag_order.alias("weights"))
+        vectors = stage_for_join(vectors)
 
         tokens = _in_context(posts, [key])
-        features = {BIAS: f"'{BIAS}' || left(lemma, 0)", **{name: f"'{name}=' || {value}" for name, value in TEMPLATES.items()}}
-        for name, feature in features.items():
-            tokens = tokens.join(vectors.toDF(f"{name}_feature", f"{name}_weights"), F.expr(f"{name}_feature = {feature}"), "left")
-        sums = [" + ".join(f"coalesce({name}_weights[{index}], 0)" for name in features) for index in range(len(tags))]
-        scored = tokens.withColumns({"scores": F.expr(f"array({', '.join(sums)})"), "tags": F.lit(tags)})
+        for name, value in TEMPLATES.items():
+            known = vectors.toDF(f"{name}_feature", f"{name}_weights")
+            tokens = tokens.join(known, F.expr(f"{name}_feature = concat('{name}=', {value})"), "left")
+        evidence = " + ".join(f"coalesce({name}_weights[i], 0)" for name in TEMPLATES)
+        scored = tokens.withColumns({"tags": F.lit(tags), "biases": F.lit([biases.get(tag, 0.0) for tag in tags])})
+        scored = scored.withColumn("scores", F.expr(f"transform(biases, (bias, i) -> bias + {evidence})"))
         return scored.selectExpr("*", "array_max(scores) AS best").selectExpr(
             key,
             "word_index",
             "lemma",
             "element_at(tags, int(array_position(scores, best))) AS tag",
-            f"1 / ({' + '.join(f'exp(scores[{index}] - best)' for index in range(len(tags)))}) AS confidence",
+            "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence",
         )

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.models.topics import TOP_TERMS, Corpus, TopicModel
-from postlens.operators.annotation import count_terms
-from postlens.operators.grouping import summarize
+from postlens.operators.grouping import summarize, unnest
 from postlens.operators.ranking import top_k
 
 # Weight of the old counts after one more day: they halve in about two weeks.
@@ -37,11 +36,11 @@ def fold_in(topics: DataFrame, posts: DataFrame, n_topics: int, retention: float
         "subject", "term", f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1)) AS likelihood"
     )
     even = f"array_repeat(1D / {n_topics}, {n_topics})"
-    held = count_terms(posts.select("row_id", "subject", "unigrams"), "unigrams").where("term IS NOT NULL")
+    held = unnest(posts, ["row_id", "subject"], "unigrams", "term")
     documents = summarize(
         held.join(likelihoods, ["subject", "term"], "left"),
         ["row_id", "subject"],
-        f"sort_array(collect_list(struct(term, tf, coalesce(likelihood, {even}) AS likelihood))) AS entries",
+        f"sort_array(collect_list(struct(term, coalesce(likelihood, {even}) AS likelihood))) AS entries",
     )
     # A post's mix is the prior plus what its terms give each topic under that same mix.
     mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {even}, (mix, iteration) ->
@@ -56,10 +55,10 @@ def fold_in(topics: DataFrame, posts: DataFrame, n_topics: int, retention: float
 
 
 def _apportioned(n_topics: int) -> str:
-    """SQL that shares an ``entry``'s count among the topics by its likelihoods and its post's ``mix``."""
+    """SQL that shares one ``entry`` among the topics by its likelihoods and its post's ``mix``."""
     claims = [f"mix[{topic}] * entry.likelihood[{topic}]" for topic in range(n_topics)]
     total = " + ".join(claims)
-    return f"array({', '.join(f'entry.tf * {claim} / ({total})' for claim in claims)})"
+    return f"array({', '.join(f'{claim} / ({total})' for claim in claims)})"
 
 
 def leading_terms(topics: DataFrame, n: int = TOP_TERMS) -> DataFrame:

@@ -77,18 +77,3 @@ def annotate(
 def annotate_light(posts: DataFrame, stop_words: Dictionary, text_col: str = "full_text") -> DataFrame:
     """The short chain, without cleaning, lemmas or phrases. Adds ``unigrams`` and ``text_length``."""
     return remove_stopwords(posts.withColumn("_raw", raw_words(text_col)), stop_words, "_raw").drop("_raw")
-
-
-def count_terms(posts: DataFrame, terms_col: str) -> DataFrame:
-    """Replace an array by one row per distinct ``term`` in it, with its count in that post as ``tf``.
-
-    Counting runs of the sorted array needs no shuffle. A post without terms keeps one row of nulls.
-    """
-    keep = [name for name in posts.columns if name != terms_col]
-    run_ends = "array_compact(transform(_sorted, (term, i) -> IF(term = get(_sorted, i + 1), NULL, i)))"
-    runs = "transform(_ends, (last, i) -> struct(_sorted[last] AS term, last - coalesce(get(_ends, i - 1), -1) AS tf))"
-    return (
-        posts.withColumn("_sorted", F.sort_array(terms_col))
-        .withColumn("_ends", F.expr(run_ends))
-        .select(*keep, F.inline_outer(F.expr(runs)))
-    )

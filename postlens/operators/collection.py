@@ -12,7 +12,7 @@ from postlens.functions.tokens import search_words
 from postlens.operators.accounts import of_tracked_accounts
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import latest, summarize, unnest
-from postlens.operators.ranking import keep_leading, top_k
+from postlens.operators.ranking import leading_rows, top_k
 from postlens.sources.scratch import stage
 
 SEARCH_LANGUAGE = "en"
@@ -112,8 +112,8 @@ def search_posts(
     """What daily searches return: the newest ``limit`` matches of each subject and day, in the post schema."""
     matches = match_posts(fetches, phrases, ("author_id", "text", "favorites", "retweets"), run_date)
     days = stage(matches.withColumn("day", day_of("posted_at")))
-    newest = keep_leading(days, ["subject", "day"], [F.desc("posted_at"), F.desc("id")], minute_of("posted_at"), limit)
-    return conform_search(newest)
+    newest_first = [F.desc("posted_at"), F.desc("id")]
+    return conform_search(leading_rows(days, ["subject", "day"], newest_first, minute_of("posted_at"), limit, "place"))
 
 
 def new_post_batch(official: DataFrame, *public: DataFrame) -> DataFrame:

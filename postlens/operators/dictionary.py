@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import stage_for_join
 from postlens.sources.scratch import stage
 
 MAX_INLINE_ENTRIES = 50_000
@@ -59,7 +59,7 @@ class Dictionary:
         lists = rows.select("_list", words_col).distinct()
         words = lists.selectExpr("_list", f"posexplode(`{words_col}`) AS (position, word)")
         found = summarize(
-            words.join(broadcast_if_small(self._entries), "word", "left"),
+            words.join(stage_for_join(self._entries.distinct()), "word", "left"),
             ["_list"],
             "sort_array(collect_list(struct(position, value))).value AS _values",
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.tokens import hashtags, mentions
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import ROWS_PER_SHARD, every_shard, own_shard, shard_count
-from postlens.sources.scratch import stage
+from postlens.sources.scratch import checkpoint, stage
 
 ITERATIONS_PER_STAGING = 5
 
@@ -52,7 +52,7 @@ def influence(
                 "sum(share * value) AS received",
             )
             total = Observation()
-            received = stage(passed.observe(total, F.expr("coalesce(sum(received), 0) AS received")))
+            received = checkpoint(passed.observe(total, F.expr("coalesce(sum(received), 0) AS received")))
             base = (1 - total.get["received"]) / n_accounts
     finally:
         shares.unpersist()

@@ -1,24 +1,46 @@
 """Join sides whose size has been checked, and the way to join where one key is very busy."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from postlens.sources.scratch import stage
+
 MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-ROWS_PER_SHARD = 250_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+ROWS_PER_SHARD = 50_000
 
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Mark a join side for broadcast if it is measured to be small.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to be small.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits the hot keys. Measuring
-    reads ``df`` once, so pass a stored or staged table.
+    A larger one is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    widths = [_width(name, kind) for name, kind in df.dtypes]
-    rows, size = df.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0]
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+    return _hinted(table, *table.select(*_size(table)).collect()[0])
+
+
+def stage_for_join(df: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small`` for a computed side, which is staged and measured in one pass."""
+    size = Observation()
+    staged = stage(df.observe(size, *_size(df)))
+    return _hinted(staged, **size.get)
+
+
+def with_group_value(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the one value that ``values`` has for its group. Without keys, all rows are one group."""
+    if not keys:
+        return df.withColumn(values.columns[0], values.scalar())
+    return df.join(stage_for_join(values), list(keys))
+
+
+def _hinted(df: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES else df
+
+
+def _size(df: DataFrame) -> list[Column]:
+    row_bytes = " + ".join(_width(name, kind) for name, kind in df.dtypes)
+    return [F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
 
 
 def _width(name: str, kind: str) -> str:

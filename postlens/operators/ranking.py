@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import stage_for_join, with_group_value
 from postlens.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
+# The largest group that is left to one task, once a count has shown it to be no larger.
+MAX_WINDOW_ROWS = 100_000
+
 
 def top_k(df: DataFrame, within: Sequence[str], order: Order, k: int, rank_col: str) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
@@ -18,11 +21,8 @@ def top_k(df: DataFrame, within: Sequence[str], order: Order, k: int, rank_col:
     Up to its group-limit threshold, Spark keeps only ``k`` rows per group in each task *before* the
     shuffle, so the window never receives a whole group. A larger ``k`` goes through ``number_rows``.
     """
-    if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-        return ranked.where(f"`{rank_col}` <= {k}")
-    ranked = number_rows(df, order, within, rank_col).where(f"`{rank_col}` <= {k}")
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    return (_by_window if k <= threshold else _by_numbering)(df, within, order, k, rank_col)
 
 
 def number_rows(
@@ -53,29 +53,36 @@ def close_gaps(
     shifts = sizes.select(F.struct(*keys).alias("_key"), (reached + F.expr(f"{start} - _size - _first")).alias("_shift"))
     return (
         placed.withColumn("_key", F.struct(*keys))
-        .join(broadcast_if_small(stage(shifts)), "_key")
+        .join(stage_for_join(shifts), "_key")
         .withColumn(position_col, F.expr(f"`{position_col}` + _shift"))
         .drop("_key", "_shift")
     )
 
 
-def keep_leading(df: DataFrame, within: Sequence[str], order: Order, level: Column, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, for a limit too large for ``top_k``.
+def leading_rows(
+    df: DataFrame, within: Sequence[str], order: Order, level: Column, k: int, rank_col: str
+) -> DataFrame:
+    """``top_k`` for a large ``k``, without sorting the rows that cannot be among the first.
 
-    ``level`` is a coarse value that never rises along ``order``, such as the minute where the newest
-    come first. A histogram finds the level at which a group reaches its limit; rows above it pass
-    without a shuffle and only those on it are sorted. ``df`` is read several times, so pass a staged table.
+    ``level`` is a coarse, non-null value that never rises along ``order``, such as the minute where the
+    newest come first. A histogram finds the level at which each group reaches ``k`` rows, and only rows
+    from there up are numbered. ``df`` is read several times, so pass a staged table.
     """
-    if df.groupBy(*within).count().where(f"count > {limit}").isEmpty():
-        return df
-    rows = df.withColumns({"_group": F.struct(*within, level.isNull().alias("_unlevelled")), "_level": level})
-    edges = (
-        summarize(rows, ["_group", "_level"], "count(*) AS n")
-        .selectExpr("*", "sum(n) OVER (PARTITION BY _group ORDER BY _level DESC) AS reached")
-        .where(f"reached - n < {limit} AND reached >= {limit}")
-        .selectExpr("_group", "_level AS _edge", f"{limit} - (reached - n) AS _room")
-    )
-    rows = rows.join(broadcast_if_small(stage(edges)), "_group", "left")
-    safe = rows.where("_edge IS NULL OR _level > _edge")
-    admitted = number_rows(rows.where("_level = _edge"), order, within, "_place").where("_place <= _room")
-    return safe.select(*df.columns).unionByName(admitted.select(*df.columns))
+    if df.groupBy(*within).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+        return _by_window(df, within, order, k, rank_col)
+    rows = df.withColumn("_level", level)
+    histogram = summarize(rows, [*within, "_level"], "count(*) AS n")
+    ahead = F.sum("n").over(Window.partitionBy(*within).orderBy(F.desc("_level"))) - F.col("n")
+    floors = summarize(histogram.withColumn("ahead", ahead).where(f"ahead < {k}"), within, "min(_level) AS _floor")
+    contenders = with_group_value(rows, floors, within).where("_level >= _floor").select(*df.columns)
+    return _by_numbering(contenders, within, order, k, rank_col)
+
+
+def _by_window(df: DataFrame, within: Sequence[str], order: Order, k: int, rank_col: str) -> DataFrame:
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    return ranked.where(f"`{rank_col}` <= {k}")
+
+
+def _by_numbering(df: DataFrame, within: Sequence[str], order: Order, k: int, rank_col: str) -> DataFrame:
+    ranked = number_rows(df, order, within, rank_col).where(f"`{rank_col}` <= {k}")
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

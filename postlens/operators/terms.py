@@ -7,10 +7,11 @@ from postlens.feeds import FEED
 from postlens.functions.labels import polarity
 from postlens.functions.posts import day_of, week_of
 from postlens.functions.tokens import PHRASE_JOINER, hashtags
-from postlens.operators.annotation import blank_stopwords, count_terms
+from postlens.operators.annotation import blank_stopwords
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.ranking import top_k
+from postlens.operators.vocabulary import count_terms
 
 
 def strongest_hits(posts: DataFrame, k: int = 20) -> DataFrame:
@@ -77,7 +78,6 @@ def key_phrases(tagged: DataFrame, stop_words: Dictionary, k: int = 15) -> DataF
     # Naming ``pos`` outside the lambda too keeps the optimizer from computing it once for every word.
     phrases = F.expr(f"IF(array_size(pos) > 1, {pairs}, NULL)").alias("phrases")
     content = blank_stopwords(tagged, stop_words, "lemmas", "content")
-    uses = count_terms(content.select(*FEED, phrases), "phrases").where("term IS NOT NULL")
-    counts = summarize(uses, [*FEED, F.col("term").alias("phrase")], "count(*) AS n_posts", "sum(tf) AS n_uses")
+    counts = count_terms(content.select(*FEED, phrases), "phrases", FEED).toDF(*FEED, "phrase", "n_uses", "n_posts")
     ranked = top_k(counts, FEED, [F.desc("n_posts"), F.desc("n_uses"), "phrase"], k, "phrase_rank")
     return ranked.select(*FEED, "phrase_rank", "phrase", "n_posts", "n_uses")

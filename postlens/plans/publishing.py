@@ -13,7 +13,7 @@ from postlens.functions.posts import day_of, engagement
 from postlens.operators import accounts, activity, trends
 from postlens.operators.annotation import annotate_light
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import stage_for_join
 from postlens.operators.sentiment import sentiment_columns
 from postlens.plans.accounts import collect_account_profiles
 from postlens.plans.inputs import Inputs
@@ -162,7 +162,7 @@ def master_dataset(analysed: DataFrame) -> DataFrame:
     """Every analysed post with the size and net sentiment of its feed's day. The posts are read twice."""
     days = trends.daily_sentiment(analysed).selectExpr(*FEED, "day", "n_posts AS day_posts", "net_sentiment AS day_net_sentiment")
     posts = analysed.withColumns({"day": day_of(), "engagement": engagement(), "sentiment_score": F.col("label")})
-    return posts.join(broadcast_if_small(stage(days)), [*FEED, "day"]).select(
+    return posts.join(stage_for_join(days), [*FEED, "day"]).select(
         "row_id",
         *FEED,
         "str_id",

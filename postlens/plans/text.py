@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions import cleaning, tokens
 from postlens.models.tagger import ContextTagger
 from postlens.operators import annotation
-from postlens.operators.vocabulary import encode_terms, heaviest_terms, learn_vocabulary, with_rarity
+from postlens.operators.vocabulary import TermEncoder, as_arrays, heaviest_terms, learn_vocabulary, with_rarity
 from postlens.plans.inputs import Inputs
 from postlens.sources.published import Table, publish
 from postlens.sources.scratch import output_folder, stage
@@ -41,14 +41,14 @@ def lemmatize_and_tag(spark: SparkSession, tables: str) -> DataFrame:
     return words.selectExpr("row_id", "word_index", "entry.words AS word", "entry.lemmas AS lemma", "entry.pos AS tag")
 
 
-def tag_pos_in_context(spark: SparkSession, tables: str, output: str | None = None, tagger: str | None = None) -> DataFrame:
+def tag_pos_in_context(spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None) -> DataFrame:
     """Tag every lemma with its word class from the words around it, with the tagger's confidence.
 
-    ``tagger`` is the folder of a saved table of weights. If it holds none, they are first learned from
+    ``model_folder`` holds a saved table of weights. If it holds none, they are first learned from
     the contexts in which the posts use the lemmas of ``word_tags``, and saved there.
     """
     inputs = Inputs(spark, tables)
-    weights = Table(spark, tagger or f"{output_folder(spark, output, 'tag_pos_in_context')}/tagger")
+    weights = Table(spark, model_folder or f"{output_folder(spark, output, 'tag_pos_in_context')}/tagger")
     if not weights.exists:
         partly_tagged = inputs.word_tags.look_up(inputs.lemmatized(), "lemmas", "listed_tags")
         weights.replace(ContextTagger.fit(partly_tagged, "listed_tags").weights)
@@ -85,20 +85,19 @@ def tf_idf_weights(spark: SparkSession, tables: str, output: str | None = None)
     The table ``weights`` holds one row per post, and ``vocabulary`` what is needed to weight new posts.
     """
     inputs, output = Inputs(spark, tables), output_folder(spark, output, "tf_idf_weights")
-    encoded = _encode(inputs, publish(_vocabulary_with_rarity(inputs), f"{output}/vocabulary"))
-    written = publish(encoded.select("row_id", "entries.term_id", "entries.tf", "entries.weight"), f"{output}/weights")
-    return written.selectExpr("row_id", "inline(arrays_zip(term_id, tf, weight))")
+    weights = _weights(inputs, publish(_vocabulary_with_rarity(inputs), f"{output}/vocabulary"))
+    return publish(weights, f"{output}/weights").selectExpr("row_id", "inline(arrays_zip(term_id, tf, weight))")
 
 
 def post_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Give each post its five terms of the highest TF-IDF weight, as ids and as readable keywords."""
     inputs = Inputs(spark, tables)
-    heaviest = heaviest_terms(_encode(inputs, stage(_vocabulary_with_rarity(inputs))))
-    return heaviest.selectExpr(
+    vocabulary = stage(_vocabulary_with_rarity(inputs))
+    return heaviest_terms(_weights(inputs, vocabulary), vocabulary).selectExpr(
         "row_id",
-        "nullif(array_join(CAST(entries.term_id AS array<string>), ' '), '') AS term_ids",
-        "nullif(array_join(entries.term, ' '), '') AS keywords",
-        "get(entries, 0).weight AS top_weight",
+        "nullif(array_join(CAST(term_id AS array<string>), ' '), '') AS term_ids",
+        "nullif(array_join(term, ' '), '') AS keywords",
+        "get(weight, 0) AS top_weight",
     )
 
 
@@ -106,8 +105,5 @@ def _vocabulary_with_rarity(inputs: Inputs) -> DataFrame:
     return with_rarity(learn_vocabulary(inputs.annotated(), "terms"), inputs.posts().where("full_text IS NOT NULL"))
 
 
-def _encode(inputs: Inputs, vocabulary: DataFrame) -> DataFrame:
-    """Partitioning the texts by post moves a tenth of the bytes that regrouping their terms would."""
-    texts = inputs.posts().select("row_id", "full_text").repartition("row_id")
-    annotated = annotation.annotate(texts, inputs.lemmas, inputs.stop_words)
-    return encode_terms(annotated.select("row_id", "terms"), "terms", vocabulary)
+def _weights(inputs: Inputs, vocabulary: DataFrame) -> DataFrame:
+    return as_arrays(TermEncoder(vocabulary).encode(inputs.annotated().select("row_id", "terms"), "terms"))

@@ -1,5 +1,7 @@
 """CSV files that give back what was written: quotes, backslashes, line breaks and outer spaces."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from postlens.feeds import FEED, POST_FIELDS
 from postlens.operators.ranking import number_rows
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text a pair of quotes.
-_DIALECT = {
+WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -16,10 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-WRITE_OPTIONS = _DIALECT
-# An unquoted empty field is null anyway. A lone surrogate, which no UTF-8 file can hold, is named as
-# the null marker so that a quoted empty field stays empty text.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "￿￾"}
+# An unquoted empty field is read as null anyway. Naming a null marker that no text equals keeps a
+# quoted empty field from being read as null too.
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
 
 EXPORT_OPTIONS = {"timestampNTZFormat": "M/d/yyyy H:mm", "nullValue": "", "emptyValue": ""}
 EXPORT_SCHEMA = """

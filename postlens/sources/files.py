@@ -19,6 +19,10 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a path that exists is a folder."""
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def read(self, file: str) -> bytes:
         """The content of a file."""
         stream = self._system.open(self._path(file))

@@ -33,6 +33,14 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return folder
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage between iterations. It costs less than ``stage``, but later readers cannot prune."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None) -> DataFrame:
     """Compute a DataFrame once into the shared folder and return it as read from there.
 

@@ -24,18 +24,18 @@ REPLAY_BATCHES = 3
 def landed_stream(spark: SparkSession, path: str, schema: str, arrival_col: str, workspace: str) -> DataFrame:
     """A Parquet table as a stream of several batches.
 
-    A folder of several files is followed where it lies, so a later run picks up the files that have
-    landed since. A single file cannot be split by a stream; it is copied once into ``workspace`` as
-    several files in order of ``arrival_col``.
+    A folder is followed where it lies, so a later run picks up the files that have landed since. A
+    stream cannot split a single file, so that is copied once into ``workspace`` as several files in
+    order of ``arrival_col``.
     """
-    replay = Release(spark, workspace)
-    n_files = len(Files(spark, path).names(""))
-    if not replay.exists and n_files < REPLAY_BATCHES:
-        with replay.draft() as folder:
-            _land_in_order(spark.read.schema(schema).parquet(path), arrival_col, folder)
-    if replay.exists:
-        path, n_files = replay.folder, len(Files(spark, replay.folder).names(""))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / REPLAY_BATCHES)).parquet(path)
+    if not Files(spark, path).is_folder(""):
+        replay = Release(spark, workspace)
+        if not replay.exists:
+            with replay.draft() as folder:
+                _land_in_order(spark.read.schema(schema).parquet(path), arrival_col, folder)
+        path = replay.folder
+    files_per_batch = max(math.ceil(len(Files(spark, path).names("")) / REPLAY_BATCHES), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _land_in_order(table: DataFrame, arrival_col: str, folder: str) -> None:
@@ -47,9 +47,9 @@ def _land_in_order(table: DataFrame, arrival_col: str, folder: str) -> None:
         files.set_modified(name, (now - age) * 1000)
 
 
-def run_available(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run_available(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch that has landed since the last run to ``handle``, then stop."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 

@@ -49,22 +49,29 @@ def follow_daily_sentiment(posts: DataFrame, model: SentimentModel, root: str) -
     return days.read().withColumn("net_sentiment", net_sentiment())
 
 
-def follow_sliding_volume(
-    posts: DataFrame, model: SentimentModel, root: str, width: str = "6 hours", step: str = "1 hour"
-) -> DataFrame:
-    """Keep label counts per subject and sliding window, publishing the changed windows after each batch.
+def follow_sliding_volume(posts: DataFrame, model: SentimentModel, root: str, hours: int = 6) -> DataFrame:
+    """Keep label counts per subject in windows that start on every full hour, rewriting only changed weeks.
 
-    The stream's state is one small row per subject and window, so it needs no watermark.
+    A batch is counted by the hour first, so it is these counts and not the posts that are repeated
+    for each window that they fall into.
     """
     windows = Table(posts.sparkSession, f"{root}/windows", ["week"])
-    counts = summarize(score_sentiment(posts, model), ["subject", F.window("created_at", width, step)], *label_counts())
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        updates = changed.selectExpr(
-            "subject", "window.start AS window_start", "window.end AS window_end", "* EXCEPT (subject, window)"
-        ).withColumn("week", week_of("window_start"))
-        # A window only ever gains posts, so of two rows for it the fuller one is the newer.
-        merge_batch(windows, stage(updates), lambda rows: latest(rows, ["subject", "window_start"], "n_posts"), batch_id)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return summarize(counts, ["subject", "window", "week"], *summed_label_counts())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hourly = summarize(score_sentiment(batch, model), ["subject", F.window("created_at", "1 hour")], *label_counts())
+        updates = (
+            stage(hourly.withColumn("hour", F.col("window.start")).drop("window"))
+            .withColumn("window", F.window("hour", f"{hours} hours", "1 hour"))
+            .withColumn("week", week_of("window.start"))
+            .drop("hour")
+        )
+        merge_batch(windows, updates, add_up, batch_id)
 
-    run_available(counts, root, handle, mode="update")
-    return windows.read().withColumn("net_sentiment", net_sentiment()).drop("n_neutral", "week")
+    run_available(posts, root, handle)
+    bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
+    return windows.read().select(
+        "subject", *bounds, "n_posts", "n_positive", "n_negative", net_sentiment().alias("net_sentiment")
+    )

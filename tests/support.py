@@ -1,12 +1,19 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postlens.sources.tables import SCHEMAS, table_path
 
@@ -39,6 +46,35 @@ def stored_post(row_id, text, *, channel="public", subject="ada", post=None, aut
     return (row_id, channel, subject, f"id_{row_id if post is None else post}", author, at(when), text, *counts)
 
 
+def frame(spark, rows, schema: str):
+    """A DataFrame of the given rows that needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+@contextmanager
+def stopped_at(owner, method: str):
+    """Expect the block to be cut short where it first calls a method."""
+    with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
+def plan_of(df, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def in_file_order(df) -> list[dict]:
+    """The rows of the files behind a DataFrame, as a reader that goes through them by name sees them."""
+    return [row for file in sorted(df.inputFiles()) for row in pq.ParquetFile(urlparse(file).path).read().to_pylist()]
+
+
 def query(tables: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
