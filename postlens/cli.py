@@ -22,6 +22,7 @@ OPTIONS = {
     "file_format": (str, "parquet or csv"),
     "limit": (int, "most posts per candidate and day"),
     "size": (int, "rows to draw from each feed"),
+    "times": (int, "how often to load or publish"),
     "seed": (int, "seed of the random choices"),
 }
 

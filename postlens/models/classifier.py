@@ -15,6 +15,8 @@ from postlens.operators.vocabulary import TermEncoder, learn_vocabulary
 FEATURE_PATTERN = rf"(?<![\p{{L}}\p{{N}}_@#/])(?:(?:{'|'.join(NEGATORS)}) )?\p{{L}}+|\p{{So}}"
 MAX_FEATURES = 50_000
 
+SCORE_COLUMNS = ["label", *(f"p_{label}" for label in LABELS)]
+
 
 def with_probabilities(posts: DataFrame, probabilities_col: str) -> DataFrame:
     """Replace an array in the order of ``LABELS`` by ``label`` and one ``p_`` column for each label."""

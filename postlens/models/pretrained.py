@@ -24,7 +24,12 @@ class PretrainedModel:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, labels: Sequence[str] = LABELS, max_tokens: int = 512, batch_size: int = 64
+        self,
+        spark: SparkSession,
+        folder: str,
+        labels: Sequence[str] = LABELS,
+        max_tokens: int = 512,
+        batch_size: int = 64,
     ):
         if not set(labels) <= set(LABELS):
             raise ValueError(f"labels must be among {LABELS}")

@@ -20,7 +20,8 @@ BIAS = "bias"
 
 def _in_context(posts: DataFrame, keep: list[str], *fields: str) -> DataFrame:
     """One row for each of a post's ``lemmas``, with its ``word_index`` and its neighbours."""
-    members = ["i AS word_index", "lemma AS lemma", "get(lemmas, i - 1) AS before", "get(lemmas, i + 1) AS after", *fields]
+    neighbours = ["get(lemmas, i - 1) AS before", "get(lemmas, i + 1) AS after"]
+    members = ["i AS word_index", "lemma AS lemma", *neighbours, *fields]
     tokens = F.expr(f"transform(lemmas, (lemma, i) -> struct({', '.join(members)}))")
     return unnest(posts, keep, tokens, "token").select(*keep, "token.*")
 

@@ -6,62 +6,124 @@ posts are folded in by one step of online expectation-maximization. Topic 0 stay
 words join the topics of the posts that they appear in.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.models.topics import TOP_TERMS, Corpus, TopicModel
+from postlens.models.topics import N_TOPICS, TOP_TERMS, Corpus, TopicModel, build_corpora, topic_words
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.ranking import top_k
+from postlens.runtime import in_parallel
+from postlens.sources.published import Table
+from postlens.sources.scratch import stage
+from postlens.sources.tables import no_rows
 
 # Weight of the old counts after one more day: they halve in about two weeks.
-RETENTION = 0.95
+DAILY_RETENTION = 0.95
 # Count that every term is credited with in every topic, so that no topic rules a term out.
 TERM_PRIOR = 0.01
 FOLD_IN_ITERATIONS = 10
 
+_SUMMED_USES = f"array({', '.join(f'sum(uses[{topic}])' for topic in range(N_TOPICS))})"
+_EVEN_MIX = f"array_repeat(1D / {N_TOPICS}, {N_TOPICS})"
+
+
+class TopicTracker:
+    """Each subject's saved ``topics``, and the ``history`` of their top words after every day.
+
+    A day's history is written before its topics are committed, so a stopped update can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: int = 42):
+        self._spark = spark
+        self._seed = seed
+        self._topics = Table(spark, f"{root}/topics")
+        self._history = Table(spark, f"{root}/history", ["day"])
+
+    def update(self, posts: DataFrame, recent_days: int) -> None:
+        """Take in, day by day, those of the posts (``row_id``, ``subject``, ``day``, ``unigrams``) that are new.
+
+        The first update fits topics to all but the last ``recent_days`` days at once. A post that was
+        appended late for a day that is done already counts towards the last such day.
+        """
+        if self._topics.exists:
+            last_day = F.lit(self._last_day)
+            posts = posts.where((F.col("day") > last_day) | (F.col("row_id") > self._topics.notes["last_row_id"]))
+            posts = posts.withColumn("day", F.greatest("day", last_day))
+        posts = stage(posts).where("array_size(unigrams) > 0")
+        days = sorted(summarize(posts, ["day"], "collect_set(subject) AS subjects", "max(row_id) AS row_id").collect())
+        if not days:
+            return
+        last_row_id = max(self._topics.notes.get("last_row_id", days[0].row_id), *(day.row_id for day in days))
+        n_together = 1 if self._topics.exists else max(len(days) - recent_days, 1)
+        for period in [days[:n_together], *([day] for day in days[n_together:])]:
+            subjects = {subject for day in period for subject in day.subjects}
+            first, last = period[0].day, period[-1].day
+            self._take_in(posts.where(F.col("day").between(first, last)).drop("day"), subjects, last, last_row_id)
+
+    def history(self) -> DataFrame:
+        """Each subject's and topic's top ``words`` after each ``day``."""
+        if self._history.exists:
+            return self._history.read()
+        return no_rows(self._spark, "subject string, topic int, words array<string>, day date")
 
-def expected_uses(model: TopicModel, corpus: Corpus) -> DataFrame:
-    """A subject's fitted topics in the table form, with the corpus's tokens shared evenly among them."""
-    tokens_per_topic = corpus.n_tokens / model.lda.getK()
-    terms = model.top_terms(corpus.vocabulary_size).selectExpr("term", "topic", f"weight * {tokens_per_topic}D AS uses")
-    uses = summarize(terms, ["term"], "sort_array(collect_list(struct(topic, uses))).uses AS uses")
-    return uses.select(F.lit(corpus.name).alias("subject"), "term", "uses")
+    @property
+    def _last_day(self) -> date:
+        return date.fromisoformat(self._topics.notes["last_day"])
 
+    def _take_in(self, posts: DataFrame, subjects: Collection[str], day: date, last_row_id: int) -> None:
+        known = self._topics.notes.get("subjects", [])
+        newcomers = sorted(set(subjects) - set(known))
+        parts = self._first_topics(posts.where(F.col("subject").isin(newcomers))) if newcomers else []
+        if known:
+            retention = DAILY_RETENTION ** (day - self._last_day).days
+            parts.append(fold_in(self._topics.read(), posts.where(F.col("subject").isin(known)), retention))
 
-def fold_in(topics: DataFrame, posts: DataFrame, n_topics: int, retention: float = RETENTION) -> DataFrame:
-    """The topics after one more day, given its posts' ``row_id``, ``subject`` and ``unigrams``."""
-    summed = f"array({', '.join(f'sum(uses[{topic}])' for topic in range(n_topics))})"
-    totals = summarize(topics, ["subject"], f"{summed} AS totals")
+        def record(topics: DataFrame) -> None:
+            self._history.replace(_top_words(topics).withColumn("day", F.lit(day)), [day.isoformat()])
+
+        notes = {"last_day": day.isoformat(), "last_row_id": last_row_id, "subjects": known + newcomers}
+        self._topics.replace(reduce(DataFrame.unionByName, parts), check=record, **notes)
+
+    def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
+        def fit(corpus: Corpus) -> DataFrame:
+            terms = TopicModel.fit(corpus, seed=self._seed).top_terms(corpus.vocabulary_size)
+            counts = terms.selectExpr("term", "topic", f"weight * {corpus.n_tokens} / {N_TOPICS} AS uses")
+            uses = summarize(counts, ["term"], "sort_array(collect_list(struct(topic, uses))).uses AS uses")
+            return uses.select(F.lit(corpus.name).alias("subject"), "term", "uses")
+
+        return in_parallel(self._spark, fit, build_corpora(posts, "unigrams", by="subject"))
+
+
+def fold_in(topics: DataFrame, posts: DataFrame, retention: float) -> DataFrame:
+    """The topics' faded counts plus those of new posts, given by ``row_id``, ``subject`` and ``unigrams``."""
+    totals = summarize(topics, ["subject"], f"{_SUMMED_USES} AS totals")
     likelihoods = topics.join(totals, "subject").selectExpr(
         "subject", "term", f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1)) AS likelihood"
     )
-    even = f"array_repeat(1D / {n_topics}, {n_topics})"
-    held = unnest(posts, ["row_id", "subject"], "unigrams", "term")
     documents = summarize(
-        held.join(likelihoods, ["subject", "term"], "left"),
+        unnest(posts, ["row_id", "subject"], "unigrams", "term").join(likelihoods, ["subject", "term"], "left"),
         ["row_id", "subject"],
-        f"sort_array(collect_list(struct(term, coalesce(likelihood, {even}) AS likelihood))) AS entries",
+        f"sort_array(collect_list(struct(term, coalesce(likelihood, {_EVEN_MIX}) AS likelihood))) AS entries",
     )
-    # A post's mix is the prior plus what its terms give each topic under that same mix.
-    mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {even}, (mix, iteration) ->
-        aggregate(entries, {even}, (total, entry) -> zip_with(total, {_apportioned(n_topics)}, (a, b) -> a + b)))"""
-    gained = (
-        documents.selectExpr("subject", "entries", f"{mix} AS mix")
-        .selectExpr("subject", "mix", "explode(entries) AS entry")
-        .selectExpr("subject", "entry.term", f"{_apportioned(n_topics)} AS uses")
+    # An entry is shared among the topics by its likelihoods and its post's mix, which in turn is the
+    # prior plus the shares of all the post's entries.
+    claims = [f"mix[{topic}] * entry.likelihood[{topic}]" for topic in range(N_TOPICS)]
+    all_claims = " + ".join(claims)
+    shares = f"array({', '.join(f'{claim} / ({all_claims})' for claim in claims)})"
+    mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {_EVEN_MIX}, (mix, iteration) ->
+        aggregate(entries, {_EVEN_MIX}, (total, entry) -> zip_with(total, {shares}, (a, b) -> a + b)))"""
+    gained = documents.selectExpr("subject", "entries", f"{mix} AS mix").selectExpr(
+        "subject", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
     )
     faded = topics.selectExpr("subject", "term", f"transform(uses, n -> n * {retention}D) AS uses")
-    return summarize(faded.unionByName(gained), ["subject", "term"], f"{summed} AS uses")
-
-
-def _apportioned(n_topics: int) -> str:
-    """SQL that shares one ``entry`` among the topics by its likelihoods and its post's ``mix``."""
-    claims = [f"mix[{topic}] * entry.likelihood[{topic}]" for topic in range(n_topics)]
-    total = " + ".join(claims)
-    return f"array({', '.join(f'{claim} / ({total})' for claim in claims)})"
+    return summarize(faded.unionByName(gained), ["subject", "term"], f"{_SUMMED_USES} AS uses")
 
 
-def leading_terms(topics: DataFrame, n: int = TOP_TERMS) -> DataFrame:
-    """Each subject's and topic's ``n`` most used terms, with their ``term_rank``."""
+def _top_words(topics: DataFrame) -> DataFrame:
     uses = topics.selectExpr("subject", "term", "posexplode(uses) AS (topic, n_uses)")
-    return top_k(uses, ["subject", "topic"], [F.desc("n_uses"), "term"], n, "term_rank")
+    leaders = top_k(uses, ["subject", "topic"], [F.desc("n_uses"), "term"], TOP_TERMS, "term_rank")
+    return topic_words(leaders, ["subject"])

@@ -56,7 +56,8 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
     Authors are counted by the set of subjects they post about, and only these sets are taken apart
     into pairs, so the pairs grow with the number of subjects and not with authors or posts.
     """
-    authors = summarize(posts.where("author_id IS NOT NULL"), ["author_id"], "sort_array(collect_set(subject)) AS subjects")
+    signed = posts.where("author_id IS NOT NULL")
+    authors = summarize(signed, ["author_id"], "sort_array(collect_set(subject)) AS subjects")
     interests = stage(summarize(authors, ["subjects"], "count(*) AS n_authors"))
     members = interests.selectExpr("explode(subjects) AS subject", "n_authors")
     sizes = summarize(members, ["subject"], "sum(n_authors) AS n_authors")

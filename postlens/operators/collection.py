@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.feeds import FEED, OFFICIAL, POST_FIELDS, PUBLIC
+from postlens.feeds import FEED, OFFICIAL, POST_FIELDS, POST_KEY, PUBLIC
 from postlens.functions.posts import day_bounds, day_of, minute_of, prefixed_id
 from postlens.functions.tokens import search_words
 from postlens.operators.accounts import of_tracked_accounts
@@ -50,7 +50,9 @@ def timeline_since(fetches: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def high_water_marks(accounts: DataFrame, new_posts: DataFrame) -> DataFrame:
     """Each tracked account with the cursor that follows the ``new_posts`` of ``timeline_since``."""
-    marks = summarize(new_posts, ["handle"], "count(*) AS n", "max(id) AS newest_id", "max_by(created_at, id) AS newest_at")
+    marks = summarize(
+        new_posts, ["handle"], "count(*) AS n", "max(id) AS newest_id", "max_by(created_at, id) AS newest_at"
+    )
     return accounts.join(marks, "handle", "left").selectExpr(
         *accounts.columns, "coalesce(n, 0) AS n_new", "coalesce(newest_id, since_id) AS next_since_id", "newest_at"
     )
@@ -124,6 +126,19 @@ def new_post_batch(official: DataFrame, *public: DataFrame) -> DataFrame:
     return union_feeds(BATCH_COLUMNS, official.dropDuplicates(["id", "subject"]), *public)
 
 
+def ingest_counts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per feed, the posts of a ``new_post_batch``, those that are not stored yet, and when these were posted."""
+    known = stored.selectExpr(*POST_KEY, "true AS known").distinct()
+    return summarize(
+        batch.join(known, POST_KEY, "left").selectExpr(*FEED, "IF(known, NULL, created_at) AS new_at"),
+        FEED,
+        "count(*) AS n_collected",
+        "count(new_at) AS n_new",
+        "min(new_at) AS first_new_at",
+        "max(new_at) AS last_new_at",
+    )
+
+
 def newest_matches(matches: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` newest of ``match_posts`` that each daily run sees per subject, and how many there are in all."""
     run = ["subject", "run_date"]

@@ -32,7 +32,9 @@ def daily_audience_sketches(posts: DataFrame) -> DataFrame:
 
 def audience_sizes(sketches: DataFrame) -> DataFrame:
     """Distinct authors per subject and day, week and whole history, from ``daily_audience_sketches`` alone."""
-    periods = sketches.selectExpr("*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (period, start)")
+    periods = sketches.selectExpr(
+        "*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (period, start)"
+    )
     return summarize(
         periods,
         ["subject", "period", "start"],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.tokens import hashtags, mentions
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import ROWS_PER_SHARD, every_shard, own_shard, shard_count
+from postlens.operators.layout import shuffle_partitions
 from postlens.sources.scratch import checkpoint, stage
 
 ITERATIONS_PER_STAGING = 5
@@ -37,7 +38,9 @@ def influence(
     degrees = summarize(ends, ["author_id"], "sum(incoming) AS n_in", "sum(outgoing) AS n_out")
     accounts = stage(degrees.withColumn("n_shards", shard_count("n_out", rows_per_shard)))
     n_accounts = max(accounts.count(), 1)
-    shares = _link_shares(links, accounts, damping).repartition("source", "shard").persist()
+    # The links stay partitioned and sorted for the join, so an iteration moves only one row per account.
+    shares = _link_shares(links, accounts, damping).repartition(shuffle_partitions(links), "source", "shard")
+    shares = shares.sortWithinPartitions("source", "shard").persist()
 
     # An account's value is what it received along links plus a base that is the same for all.
     received, base = accounts.selectExpr("author_id", "n_shards", "0D AS received"), 1 / n_accounts

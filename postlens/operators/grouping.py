@@ -14,11 +14,14 @@ def summarize(df: DataFrame, keys: Sequence[Column | str], *aggregates: Column |
 def latest(df: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column | str) -> DataFrame:
     """Per key, the whole row that comes last in ``order``, with any further aggregates over the key.
 
-    Being an aggregate, it reduces a key's copies within each task before anything is shuffled.
+    Being an aggregate, it reduces a key's copies within each task before anything is shuffled. A further
+    aggregate that is named like a column takes that column's place.
     """
     others = [name for name in df.columns if name not in keys]
     grouped = summarize(df, keys, F.max_by(F.struct(*others), order).alias("_latest"), *aggregates)
-    return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+    totals = grouped.columns[len(keys) + 1 :]
+    columns = [name if name in totals else f"_latest.`{name}`" for name in dict.fromkeys([*others, *totals])]
+    return grouped.select(*keys, *columns)
 
 
 def unnest(df: DataFrame, keep: Sequence[Column | str], items: Column | str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.grouping import summarize
 from postlens.operators.joins import stage_for_join, with_group_value
+from postlens.operators.layout import in_ranges
 from postlens.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -33,7 +34,7 @@ def number_rows(
     A range sort cuts the rows into even slices whatever the groups' sizes. It is staged, so that a
     retried task cannot place a row differently.
     """
-    placed = df.orderBy(*within, *order).selectExpr(
+    placed = in_ranges(df, *within, *order).selectExpr(
         "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
     )
     numbered = close_gaps(stage(placed), "_position", ["_slice"], within, start)
@@ -50,7 +51,8 @@ def close_gaps(
     keys = [*within, *slices]
     sizes = summarize(placed, keys, f"min(`{position_col}`) AS _first", "count(*) AS _size")
     reached = F.sum("_size").over(Window.partitionBy(*within).orderBy(*slices))
-    shifts = sizes.select(F.struct(*keys).alias("_key"), (reached + F.expr(f"{start} - _size - _first")).alias("_shift"))
+    shift = reached + F.expr(f"{start} - _size - _first")
+    shifts = sizes.select(F.struct(*keys).alias("_key"), shift.alias("_shift"))
     return (
         placed.withColumn("_key", F.struct(*keys))
         .join(stage_for_join(shifts), "_key")

@@ -1,4 +1,4 @@
-"""Labelling posts with a sentiment model, and checking the labels against counts and raters."""
+"""Labelling posts with a sentiment model."""
 
 from typing import Protocol
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from postlens.feeds import FEED
 from postlens.functions.cleaning import clean_text
-from postlens.functions.labels import LABELS
-from postlens.functions.posts import first_annotation
 from postlens.functions.tokens import cleaned_words
 from postlens.operators.annotation import lemmatize, remove_stopwords, with_clean_text, with_words
 from postlens.operators.dictionary import Dictionary
@@ -56,7 +54,9 @@ def sentiment_columns(analysed: DataFrame, *keys: str, text_col: str = "full_tex
 def compare_link_trims(posts: DataFrame, model: SentimentModel) -> DataFrame:
     """The posts that the legacy link trim damages, with their text and label before and after repair."""
     both = posts.select(
-        "row_id", clean_text("full_text").alias("old_text"), clean_text("full_text", legacy_trim=False).alias("new_text")
+        "row_id",
+        clean_text("full_text").alias("old_text"),
+        clean_text("full_text", legacy_trim=False).alias("new_text"),
     )
     # Filtering through a generator keeps the optimizer from cleaning every text again for the filter.
     differing = F.expr("IF(old_text != new_text, array(struct(old_text, new_text)), NULL)")
@@ -67,11 +67,6 @@ def compare_link_trims(posts: DataFrame, model: SentimentModel) -> DataFrame:
     return changed
 
 
-def realign(posts: DataFrame, numbered_keys: DataFrame, results: DataFrame, key: str, number_col: str) -> DataFrame:
-    """Attach results that are known only by a number to their posts, keeping the posts without one."""
-    return posts.join(numbered_keys.join(results, number_col), key, "left")
-
-
 def audit_rows(posts: DataFrame, analysed: DataFrame) -> DataFrame:
     """Per feed, the rows that went into the sentiment job beside those that came out, counted apart."""
     went_in = summarize(
@@ -83,39 +78,10 @@ def audit_rows(posts: DataFrame, analysed: DataFrame) -> DataFrame:
         "count(*) - count(DISTINCT str_id) AS n_repeats",
     )
     came_out = summarize(
-        analysed, FEED, "count(*) AS n_output", "count(label) AS n_labelled", "count_if(text_length = 0) AS n_no_content"
+        analysed,
+        FEED,
+        "count(*) AS n_output",
+        "count(label) AS n_labelled",
+        "count_if(text_length = 0) AS n_no_content",
     )
     return went_in.join(came_out, FEED, "full").fillna(0)
-
-
-def attach_first_label(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
-    """Add ``label``, ``rater`` and ``confidence`` of each post's first annotation, and ``n_annotations``."""
-    firsts = post_labels.withColumn("first", first_annotation()).selectExpr(
-        "row_id", "first.result AS label", "first.rater", "first.confidence", "array_size(annotations) AS n_annotations"
-    )
-    return posts.join(firsts, "row_id", "left").fillna(0, "n_annotations")
-
-
-def rated_posts(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
-    """The posts with text whose first annotation is a known label, with it as ``rated`` and ``is_test``."""
-    ratings = post_labels.select("row_id", "is_test", first_annotation()["result"].alias("rated"))
-    return posts.where("full_text IS NOT NULL").join(ratings.where(f"rated IN {LABELS}"), "row_id")
-
-
-def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """All nine combinations of ``rated`` and ``predicted``. Where they agree, the shares are recall and precision."""
-    cells = [
-        f"struct('{rated}' AS rated, '{predicted}' AS predicted,"
-        f" count_if(rated = '{rated}' AND predicted = '{predicted}') AS n_posts)"
-        for rated in LABELS
-        for predicted in LABELS
-    ]
-    return (
-        predictions.selectExpr(f"array({', '.join(cells)}) AS cells")
-        .selectExpr("inline(cells)")
-        .selectExpr(
-            "*",
-            "try_divide(n_posts, sum(n_posts) OVER (PARTITION BY rated)) AS share_of_rated",
-            "try_divide(n_posts, sum(n_posts) OVER (PARTITION BY predicted)) AS share_of_predicted",
-        )
-    )

@@ -37,6 +37,22 @@ def top_hashtags(scored: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(*week, "tag_rank", "hashtag", "n_posts", "net_sentiment")
 
 
+def pasted_slogans(worded: DataFrame, k: int = 10) -> DataFrame:
+    """Per subject, the ``k`` sequences of ``words`` that most different authors have posted, at least two."""
+    posts = worded.where("author_id IS NOT NULL")
+    said = unnest(posts, ["subject", "author_id", "created_at"], F.array(F.array_join("words", " ")), "slogan")
+    slogans = summarize(
+        said.where("slogan != ''"),
+        ["subject", "slogan"],
+        "count(DISTINCT author_id) AS n_authors",
+        "count(*) AS n_posts",
+        "min(created_at) AS first_at",
+        "max(created_at) AS last_at",
+    )
+    ranked = top_k(slogans.where("n_authors > 1"), ["subject"], [F.desc("n_authors"), "slogan"], k, "slogan_rank")
+    return ranked.select("subject", "slogan_rank", *slogans.columns[1:])
+
+
 def _posts_per_term(annotated: DataFrame, keys: list[str], count_col: str) -> DataFrame:
     held = unnest(annotated, keys, F.array_distinct("unigrams"), "term")
     return summarize(held, [*keys, "term"], f"count(*) AS {count_col}")

@@ -10,9 +10,12 @@ from postlens.plans import (
     activity,
     audience,
     collection,
+    daily,
     estimates,
     landing,
-    publishing,
+    learning,
+    master,
+    report,
     scoring,
     storage,
     streams,
@@ -23,11 +26,13 @@ from postlens.plans import (
 )
 
 MODULES = (
+    daily,
     landing,
     collection,
     storage,
     text,
     scoring,
+    learning,
     trends,
     activity,
     accounts,
@@ -36,7 +41,8 @@ MODULES = (
     topics,
     estimates,
     streams,
-    publishing,
+    report,
+    master,
 )
 
 # A job is a public function of one of these modules that takes a session and the folder of tables.

@@ -8,6 +8,7 @@ from postlens.feeds import POST_FIELDS, PUBLIC
 from postlens.functions.posts import day_bounds
 from postlens.operators import collection
 from postlens.operators.annotation import with_clean_text
+from postlens.operators.layout import in_ranges
 from postlens.plans.inputs import Inputs
 from postlens.sources.cursors import Cursors
 from postlens.sources.feed_store import FeedStore
@@ -42,11 +43,12 @@ def collect_search_posts(
     Without ``run_date`` every landed day is covered. With it only the day before is, and only that
     day of ``public_feeds`` is replaced.
     """
-    inputs = Inputs(spark, tables)
-    posts = collection.search_posts(inputs.table("public_posts"), inputs.phrases, run_date, limit)
-    feeds = Table(spark, f"{output_folder(spark, output, 'collect_search_posts')}/public_feeds", ["day", "subject"])
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "collect_search_posts")
+    feeds = Table(spark, f"{output}/public_feeds", ["day", "subject"])
+    posts = collection.search_posts(inputs.search_results(), inputs.phrases, run_date, limit)
     days = [day_bounds(run_date)[0].isoformat()] if run_date else feeds.parts_of(posts)
-    feeds.replace(with_clean_text(posts.select("day", "subject", *POST_FIELDS)), days)
+    rows = in_ranges(posts.select("day", "subject", *POST_FIELDS), "day", "subject", "str_id")
+    feeds.replace(with_clean_text(rows), days)
     return feeds.read(days).drop("day")
 
 
@@ -71,11 +73,11 @@ def high_water_marks(spark: SparkSession, tables: str) -> DataFrame:
 def newest_per_phrase(spark: SparkSession, tables: str) -> DataFrame:
     """List the 25 newest search matches that each daily run sees per candidate, with the number of all."""
     inputs = Inputs(spark, tables)
-    return collection.newest_matches(collection.match_posts(inputs.table("public_posts"), inputs.phrases))
+    return collection.newest_matches(collection.match_posts(inputs.search_results(), inputs.phrases))
 
 
 def search_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Show what daily searches miss: matches beyond the limit, late ones and ones that are not stored."""
     inputs = Inputs(spark, tables)
-    matches = collection.match_posts(inputs.table("public_posts"), inputs.phrases)
+    matches = collection.match_posts(inputs.search_results(), inputs.phrases)
     return collection.search_coverage(matches, inputs.posts(PUBLIC))

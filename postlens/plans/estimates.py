@@ -17,8 +17,9 @@ def approx_audience_size(spark: SparkSession, tables: str, output: str | None =
 
     One sketch per subject and day is saved in ``daily_sketches``; all estimates come from these alone.
     """
-    sketches = estimates.daily_audience_sketches(Inputs(spark, tables).posts(PUBLIC))
-    return estimates.audience_sizes(publish(sketches, f"{output_folder(spark, output, 'approx_audience_size')}/daily_sketches"))
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "approx_audience_size")
+    sketches = estimates.daily_audience_sketches(inputs.posts(PUBLIC))
+    return estimates.audience_sizes(publish(sketches, f"{output}/daily_sketches"))
 
 
 def approx_engagement_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,10 +44,8 @@ def sampled_sentiment(
 
     Only the drawn rows are scored. They are written, with their labels, to ``sample``.
     """
-    inputs = Inputs(spark, tables)
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "sampled_sentiment")
     posts = inputs.posts().where("full_text IS NOT NULL").select(*FEED, "row_id", "str_id", "full_text")
     scored = score_sentiment(estimates.sample_feeds(posts, size, seed), inputs.lexicon)
-    sample = publish(scored, f"{output_folder(spark, output, 'sampled_sentiment')}/sample")
-    return summarize(
-        sample.withColumn("polarity", polarity()), [*FEED, "n_posts"], "count(*) AS n_sampled", "avg(polarity) AS net_estimate"
-    )
+    sample = publish(scored, f"{output}/sample").withColumn("polarity", polarity())
+    return summarize(sample, [*FEED, "n_posts"], "count(*) AS n_sampled", "avg(polarity) AS net_estimate")

@@ -8,8 +8,9 @@ from postlens.models.lexicon import LexiconModel
 from postlens.operators.annotation import annotate, annotate_light, lemmatize, with_words
 from postlens.operators.collection import SearchPhrases
 from postlens.operators.dictionary import Dictionary
+from postlens.operators.layout import spread
 from postlens.operators.sentiment import SentimentModel, analyse_posts, score_sentiment
-from postlens.sources.tables import read_table, spread
+from postlens.sources.tables import read_table
 
 
 class Inputs:
@@ -31,6 +32,10 @@ class Inputs:
         """The same rows as ``posts``, laid out for work on their text."""
         return _of_channel(spread(self.table("stored_posts"), "row_id"), channel)
 
+    def search_results(self) -> DataFrame:
+        """The landed search results, laid out for work on their text."""
+        return spread(self.table("public_posts"))
+
     def scored(self, channel: str | None = None) -> DataFrame:
         """The stored posts with the lexicon's ``label``."""
         return score_sentiment(self.texts(channel), self.lexicon)

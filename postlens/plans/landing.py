@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.feeds import POST_FIELDS
+from postlens.operators.layout import in_ranges, spread
 from postlens.operators.ranking import number_rows
 from postlens.operators.sentiment import sentiment_columns
 from postlens.plans.inputs import Inputs
@@ -19,7 +20,9 @@ from postlens.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def read_csv_exports(spark: SparkSession, tables: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def read_csv_exports(
+    spark: SparkSession, tables: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load CSV exports of posts and set bad records aside; one row per record, with its status.
 
     The records come from ``landed_records``, or from the folder ``files``. Accepted posts go to the
@@ -29,7 +32,9 @@ def read_csv_exports(spark: SparkSession, tables: str, output: str | None = None
     return _sort_out(parsed, output_folder(spark, output, "read_csv_exports"))
 
 
-def read_json_statuses(spark: SparkSession, tables: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def read_json_statuses(
+    spark: SparkSession, tables: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load raw JSON timeline records and set bad ones aside; one row per record, with its status.
 
     Input and outputs are as in ``read_csv_exports``.
@@ -38,12 +43,15 @@ def read_json_statuses(spark: SparkSession, tables: str, output: str | None = No
     return _sort_out(parse_statuses(records), output_folder(spark, output, "read_json_statuses"))
 
 
-def score_csv_exports(spark: SparkSession, tables: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def score_csv_exports(
+    spark: SparkSession, tables: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """The sentiment job from CSV exports: score the accepted records and put each file's back in row order.
 
     ``row_order`` follows the row index as a number. Results stay on their own rows throughout, so an
     index that comes twice cannot mix them up.
     """
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "score_csv_exports")
     parsed = stage(parse_exports(_csv_records(spark, tables, files)).drop("body"))
     n_input, n_rejected, n_accepted, n_null_text = parsed.selectExpr(
         "count(*)",
@@ -59,9 +67,9 @@ def score_csv_exports(spark: SparkSession, tables: str, output: str | None = Non
 
     accepted = parsed.where("status = 'ok'").select("record_id", "file_name", "row_index", *POST_FIELDS)
     numbered = number_rows(accepted, ["row_index", "record_id"], ["file_name"], "row_order")
-    analysed = Inputs(spark, tables).analyse(numbered.repartitionByRange("file_name", "row_order"))
+    analysed = inputs.analyse(in_ranges(numbered, "file_name", "row_order"))
     scores = sentiment_columns(analysed, "record_id", "file_name", "row_order").orderBy("file_name", "row_order")
-    return Table(spark, f"{output_folder(spark, output, 'score_csv_exports')}/scores").replace(scores, check=check).read()
+    return Table(spark, f"{output}/scores").replace(scores, check=check).read()
 
 
 def _csv_records(spark: SparkSession, tables: str, files: str | None) -> DataFrame:
@@ -69,7 +77,8 @@ def _csv_records(spark: SparkSession, tables: str, files: str | None) -> DataFra
 
 
 def _landed(spark: SparkSession, tables: str, extension: str) -> DataFrame:
-    return read_table(spark, tables, "landed_records").where(F.col("file_name").endswith(extension))
+    records = spread(read_table(spark, tables, "landed_records"), "record_id")
+    return records.where(F.col("file_name").endswith(extension))
 
 
 def _sort_out(parsed: DataFrame, output: str) -> DataFrame:

@@ -1,25 +1,25 @@
-"""Jobs that label the stored posts' sentiment and check the labels."""
+"""Jobs that label the stored posts' sentiment."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.feeds import POST_FIELDS
-from postlens.models.classifier import LearnedModel, UntrainedModel
+from postlens.models.classifier import SCORE_COLUMNS
 from postlens.models.pretrained import PretrainedModel
 from postlens.operators import sentiment
+from postlens.operators.layout import in_ranges
 from postlens.operators.ranking import number_rows
 from postlens.operators.sentiment import SentimentModel
 from postlens.plans.inputs import Inputs
 from postlens.runtime import require_columns, require_count
-from postlens.sources.published import Release, Table, publish
+from postlens.sources.published import Table, publish
 from postlens.sources.scratch import output_folder, stage
 from postlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 4
-PROBABILITY_COLUMNS = ["label", "p_positive", "p_negative", "p_neutral"]
 
 
 def sentiment_table(
@@ -34,6 +34,7 @@ def sentiment_table(
     The lexicon labels the posts unless another ``model`` is given. The table ``sentiment`` is written
     in ``row_id`` order, and its row counts and first rows are logged.
     """
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "sentiment_table")
     # A declared schema would turn a missing column into nulls, so the table's own is checked.
     posts = spark.read.parquet(table_path(tables, "stored_posts"))
     require_columns(posts, ["row_id", text_col, *(name for name in POST_FIELDS if name != "full_text")])
@@ -45,9 +46,9 @@ def sentiment_table(
         require_count("sentiment table", n_input, counts[-1])
 
     # Laying out the ranges first keeps their sampling pass from scoring every post a second time.
-    analysed = Inputs(spark, tables).analyse(posts.repartitionByRange("row_id"), model, text_col)
+    analysed = inputs.analyse(in_ranges(posts, "row_id"), model, text_col)
     rows = sentiment.sentiment_columns(analysed, "row_id", text_col=text_col).orderBy("row_id")
-    result = Table(spark, f"{output_folder(spark, output, 'sentiment_table')}/sentiment").replace(rows, check=check).read()
+    result = Table(spark, f"{output}/sentiment").replace(rows, check=check).read()
     if log.isEnabledFor(logging.INFO):
         for row in result.orderBy("row_id").take(PREVIEW_ROWS):
             log.info("%s", row)
@@ -76,7 +77,8 @@ def number_and_realign(spark: SparkSession, tables: str, output: str | None = No
     numbered = number_rows(posts.where("full_text IS NOT NULL").select("row_id", "full_text"), ["row_id"])
     texts = publish(numbered.select("row_number", "full_text"), f"{output}/numbered_texts")
     results = sentiment.score_sentiment(texts, inputs.lexicon).select("row_number", "label")
-    return sentiment.realign(posts.select("row_id"), numbered.select("row_id", "row_number"), results, "row_id", "row_number")
+    keyed = numbered.select("row_id", "row_number").join(results, "row_number")
+    return posts.select("row_id").join(keyed, "row_id", "left")
 
 
 def row_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,79 +94,10 @@ def row_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audit
 
 
-def attach_first_label(spark: SparkSession, tables: str) -> DataFrame:
-    """Attach to every post the first of its raters' annotations, keeping the posts that have none."""
-    inputs = Inputs(spark, tables)
-    return sentiment.attach_first_label(inputs.posts().select("row_id", "str_id"), inputs.table("post_labels"))
-
-
-def evaluate_lexicon(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure the lexicon's labels against the raters': confusion counts, recall and precision."""
-    inputs = Inputs(spark, tables)
-    scored = sentiment.score_sentiment(_examples(inputs), inputs.lexicon)
-    return sentiment.confusion_matrix(scored.withColumnRenamed("label", "predicted"))
-
-
-def train_sentiment_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Train a sentiment model on the raters' labels and predict the held-out posts.
-
-    The model is saved as ``model``. Accuracy, precision and recall on the held-out posts are logged.
-    """
-    inputs, output = Inputs(spark, tables), output_folder(spark, output, "train_sentiment_classifier")
-    model = _train(inputs, Release(spark, f"{output}/model"))
-    predictions = model.score(_examples(inputs).where("is_test"), "full_text").selectExpr(
-        "row_id", "rated", "label AS predicted", "greatest(p_positive, p_negative, p_neutral) AS confidence"
-    )
-    predictions = publish(predictions, f"{output}/test_predictions")
-    _log_quality(predictions)
-    return predictions
-
-
-def score_sentiment_learned(
-    spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None
+def score_sentiment_pretrained(
+    spark: SparkSession, tables: str, model_folder: str, output: str | None = None
 ) -> DataFrame:
-    """Label every stored post with a saved, trained model, and give the probability of each label.
-
-    If ``model_folder`` holds no model yet, one is trained and saved there first. The table ``scores``
-    also names the version of the model.
-    """
-    inputs, output = Inputs(spark, tables), output_folder(spark, output, "score_sentiment_learned")
-    saved = Release(spark, model_folder or f"{output}/model")
-    if not saved.exists:
-        _train(inputs, saved)
-    model, version = (LearnedModel.load(saved.folder), saved.name) if saved.exists else (UntrainedModel(), "untrained")
-    scored = model.score(inputs.texts(), "full_text")
-    scores = scored.selectExpr("row_id", "str_id", *PROBABILITY_COLUMNS, f"'{version}' AS model_version")
-    return publish(scores, f"{output}/scores").drop("model_version")
-
-
-def score_sentiment_pretrained(spark: SparkSession, tables: str, model_folder: str, output: str | None = None) -> DataFrame:
     """Label every stored post with the pretrained network in ``model_folder``, applied in batches."""
-    scored = PretrainedModel(spark, model_folder).score(Inputs(spark, tables).texts())
-    scores = scored.select("row_id", "str_id", *PROBABILITY_COLUMNS)
-    return publish(scores, f"{output_folder(spark, output, 'score_sentiment_pretrained')}/scores")
-
-
-def _examples(inputs: Inputs) -> DataFrame:
-    return sentiment.rated_posts(inputs.texts().select("row_id", "full_text"), inputs.table("post_labels"))
-
-
-def _train(inputs: Inputs, saved: Release) -> SentimentModel:
-    training = stage(_examples(inputs).where("NOT is_test"))
-    if training.isEmpty():
-        log.warning("there is no rated post to train on")
-        return UntrainedModel()
-    model = LearnedModel.fit(training)
-    with saved.draft() as folder:
-        model.save(folder)
-    return model
-
-
-def _log_quality(predictions: DataFrame) -> None:
-    cells = sentiment.confusion_matrix(predictions).collect()
-    agreed = [cell for cell in cells if cell.rated == cell.predicted]
-    n_posts = sum(cell.n_posts for cell in cells)
-    if n_posts:
-        log.info("accuracy on %d held-out posts: %.3f", n_posts, sum(cell.n_posts for cell in agreed) / n_posts)
-    for cell in agreed:
-        log.info("%s: precision %s, recall %s", cell.rated, cell.share_of_predicted, cell.share_of_rated)
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "score_sentiment_pretrained")
+    scored = PretrainedModel(spark, model_folder).score(inputs.texts())
+    return publish(scored.select("row_id", "str_id", *SCORE_COLUMNS), f"{output}/scores")

@@ -1,7 +1,8 @@
 """What each exact job returns, stated plainly in DuckDB SQL over views named after the input tables.
 
 The statements favour being obviously right over being fast; the tests compare the jobs with them.
-``${name}`` stands for the content of ``shared/name.sql``, in parentheses.
+``${name}`` stands for the content of ``shared/name.sql``, in parentheses. ``exact/`` holds the true
+values that estimates and models are checked against.
 """
 
 import re
@@ -13,6 +14,6 @@ STATED_JOBS = sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir(
 
 
 def statement(name: str) -> str:
-    """The complete SQL for one of ``STATED_JOBS``."""
+    """The complete SQL for one of ``STATED_JOBS``, or for a name such as ``exact/audience_sizes``."""
     text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{statement('shared/' + found[1])})", text)

@@ -1,7 +1,8 @@
 WITH content AS (
     SELECT * FROM ${tagged_words} WHERE NOT is_stop
 ), counts AS (
-    SELECT channel, subject, a.lemma || '_' || b.lemma AS phrase, count(DISTINCT a.row_id) AS n_posts, count(*) AS n_uses
+    SELECT channel, subject, a.lemma || '_' || b.lemma AS phrase,
+           count(DISTINCT a.row_id) AS n_posts, count(*) AS n_uses
     FROM content a
     JOIN content b ON a.row_id = b.row_id AND b.word_index = a.word_index + 1
     JOIN stored_posts p ON p.row_id = a.row_id

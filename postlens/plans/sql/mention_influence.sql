@@ -19,8 +19,9 @@ WITH RECURSIVE owners AS (
     SELECT step + 1, author_id, n_in, n_out, n,
            0.15 / n + 0.85 * (coalesce(received, 0) + sum(IF(n_out = 0, influence, 0)) OVER () / n)
     FROM steps
-    LEFT JOIN (SELECT target, sum(influence / n_out) AS received FROM links JOIN steps ON source = author_id GROUP BY ALL)
-           ON target = author_id
+    LEFT JOIN (
+        SELECT target, sum(influence / n_out) AS received FROM links JOIN steps ON source = author_id GROUP BY ALL
+    ) ON target = author_id
     WHERE step < 20
 )
 SELECT author_id, n_in, n_out, influence FROM steps WHERE step = 20

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT channel, subject, day, count(label) AS n, coalesce(sum(polarity), 0) AS balance FROM ${scored_posts} GROUP BY ALL
+    SELECT channel, subject, day, count(label) AS n, coalesce(sum(polarity), 0) AS balance
+    FROM ${scored_posts}
+    GROUP BY ALL
 ), calendar AS (
     SELECT channel, subject, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
     FROM days

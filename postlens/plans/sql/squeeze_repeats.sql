@@ -1,4 +1,4 @@
--- Without back-references: drop every character, other than a line feed, that equals the two before it.
+-- Drop every character, other than a line feed, that equals the two before it.
 WITH characters AS (
     SELECT row_id, generate_subscripts(chars, 1) AS place, unnest(chars) AS c
     FROM (SELECT row_id, regexp_extract_all(full_text, '(?s).') AS chars FROM stored_posts)

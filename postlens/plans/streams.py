@@ -18,7 +18,8 @@ from postlens.streaming.batches import landed_stream
 def stream_search_feed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the cleaned public feeds current as search results land, with one row per subject and post."""
     output = output_folder(spark, output, "stream_search_feed")
-    return posts.follow_search_feed(_stream(spark, tables, "public_posts", output), Inputs(spark, tables).phrases, output)
+    fetches = _stream(spark, tables, "public_posts", output)
+    return posts.follow_search_feed(fetches, Inputs(spark, tables).phrases, output)
 
 
 def stream_top_posts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

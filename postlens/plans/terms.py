@@ -24,6 +24,14 @@ def hashtag_sentiment_spread(spark: SparkSession, tables: str) -> DataFrame:
     return graphs.hashtag_positivity(Inputs(spark, tables).scored())
 
 
+def pasted_slogans(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the ten wordings that most users have pasted about each candidate, as in an organised campaign.
+
+    Mentions, links, digits, case and punctuation do not make a wording different.
+    """
+    return terms.pasted_slogans(with_words(Inputs(spark, tables).texts(PUBLIC)))
+
+
 def trending_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Find the ten words that surge most each day in public posts about each candidate."""
     return terms.trending_terms(Inputs(spark, tables).annotated(PUBLIC))

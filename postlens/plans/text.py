@@ -17,7 +17,8 @@ def clean_posts(spark: SparkSession, tables: str, legacy_trim: bool = True) -> D
 
     ``legacy_trim=False`` spares the first and last letters that the original link trim cuts off.
     """
-    return annotation.with_clean_text(Inputs(spark, tables).texts(), legacy_trim=legacy_trim).select("row_id", "clean_text")
+    cleaned = annotation.with_clean_text(Inputs(spark, tables).texts(), legacy_trim=legacy_trim)
+    return cleaned.select("row_id", "clean_text")
 
 
 def squeeze_repeats(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +42,9 @@ def lemmatize_and_tag(spark: SparkSession, tables: str) -> DataFrame:
     return words.selectExpr("row_id", "word_index", "entry.words AS word", "entry.lemmas AS lemma", "entry.pos AS tag")
 
 
-def tag_pos_in_context(spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None) -> DataFrame:
+def tag_pos_in_context(
+    spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None
+) -> DataFrame:
     """Tag every lemma with its word class from the words around it, with the tagger's confidence.
 
     ``model_folder`` holds a saved table of weights. If it holds none, they are first learned from
@@ -60,9 +63,10 @@ def annotate_posts(spark: SparkSession, tables: str, output: str | None = None)
 
     The table ``annotated_posts`` holds the four lists as arrays; the result joins each by spaces.
     """
-    inputs, lists = Inputs(spark, tables), ["unigrams", "ngrams", "pos", "terms"]
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "annotate_posts")
+    lists = ["unigrams", "ngrams", "pos", "terms"]
     annotated = annotation.annotate(inputs.texts(), inputs.lemmas, inputs.stop_words, inputs.word_tags)
-    written = publish(annotated.select("row_id", *lists), f"{output_folder(spark, output, 'annotate_posts')}/annotated_posts")
+    written = publish(annotated.select("row_id", *lists), f"{output}/annotated_posts")
     joined = [f"array_join({name}, ' ') AS {name}" for name in lists]
     return written.selectExpr("row_id", *joined, "array_size(unigrams) AS text_length", "array_size(terms) AS n_terms")
 

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +55,8 @@ def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [result.result() for result in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at once, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.feeds import FEED, POST_FIELDS
+from postlens.operators.layout import in_ranges
 from postlens.operators.ranking import number_rows
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text a pair of quotes.
@@ -35,7 +36,7 @@ def write_exports(posts: DataFrame, folder: str) -> None:
     """
     rows = posts.select(*FEED, "row_id", *POST_FIELDS)
     indexed = number_rows(rows, [F.desc("created_at"), F.desc("row_id")], FEED, "row_index", start=0)
-    exported = indexed.orderBy(*FEED, "row_index").select(*FEED, F.col("row_index").alias(""), *POST_FIELDS)
+    exported = in_ranges(indexed, *FEED, "row_index").select(*FEED, F.col("row_index").alias(""), *POST_FIELDS)
     exported.write.partitionBy(*FEED).options(**{**WRITE_OPTIONS, **EXPORT_OPTIONS}).csv(folder)
 
 

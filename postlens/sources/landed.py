@@ -31,8 +31,9 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     opens = body.rlike(rf'\A(?:{CSV_FIELD},)*+"{QUOTED_TEXT}\z')
     closes = body.rlike(rf'\A{QUOTED_TEXT}"(?:,{CSV_FIELD})++\r?\z')
     has_quote = ~body.rlike(rf"\A{QUOTED_TEXT}\z")
+    quote = F.when(has_quote, F.struct("record_id", opens.alias("opens")))
     lines = running(
-        _read_lines(spark, folder, "*.csv").withColumn("quote", F.when(has_quote, F.struct("record_id", opens.alias("opens")))),
+        _read_lines(spark, folder, "*.csv").withColumn("quote", quote),
         within=["file_name"],
         bucket=F.expr("record_id DIV 100000"),
         order=["record_id"],
@@ -41,14 +42,14 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     continues = F.col("quote.opens") & (closes | ~has_quote)
     start = F.when(continues, F.col("quote.record_id")).when(opens, F.col("record_id"))
-    lines = stage(lines.select("record_id", "file_name", "body", start.alias("start"), (continues & closes).alias("closes")))
+    lines = stage(lines.withColumns({"start": start, "closes": continues & closes}).drop("quote"))
 
     closed = lines.where("closes").selectExpr("start", "start AS first_line")
     pieces = lines.where("start IS NOT NULL").join(closed, "start", "left")
     joined = summarize(
-        pieces.selectExpr("coalesce(first_line, record_id) AS record_id", "file_name", "struct(record_id, body) AS line"),
-        ["record_id", "file_name"],
-        r"array_join(sort_array(collect_list(line)).body, '\n') AS body",
+        pieces,
+        [F.expr("coalesce(first_line, record_id) AS record_id"), "file_name"],
+        r"array_join(sort_array(collect_list(struct(record_id, body))).body, '\n') AS body",
     )
     return _without_line_end(lines.where("start IS NULL").select(*joined.columns).unionByName(joined))
 

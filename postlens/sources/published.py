@@ -102,7 +102,8 @@ class Release(_Published):
 class Table(_Published):
     """A Parquet table that can be read, appended to and replaced part by part.
 
-    A *part* is the rows that share a value of the first partition column, a date or a number.
+    A *part* is the rows that share a value of the first partition column, a date or a number. Rows
+    are written by the tasks that hold them; ``layout.in_ranges`` keeps the number of files down.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
@@ -159,12 +160,9 @@ class Table(_Published):
 
     def _write(self, df: DataFrame) -> dict[str, str]:
         write = self._new_write()
+        df.write.partitionBy(*self._partition_by).parquet(f"{self.root}/{write}")
         if not self._partition_by:
-            df.write.parquet(f"{self.root}/{write}")
             return {UNPARTITIONED: write}
-        # Rebalancing gives a small partition one file and splits a busy one across tasks.
-        balanced = df.hint("rebalance", *self._partition_by)
-        balanced.write.partitionBy(*self._partition_by).parquet(f"{self.root}/{write}")
         return {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(write)}
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:

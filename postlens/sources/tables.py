@@ -29,9 +29,6 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-# By default Spark cuts no file into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder of tables: one Parquet file or a folder of them."""
@@ -47,15 +44,3 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
     return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
-
-
-def spread(table: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a table that is too small to occupy every core across all of them, ahead of text work.
-
-    A table that is large enough is returned as it is, so this never shuffles much.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if stored_bytes >= cores * SMALLEST_SPLIT_BYTES:
-        return table
-    return table.repartition(cores, unique_key)

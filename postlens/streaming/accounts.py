@@ -12,23 +12,27 @@ from postlens.operators.collection import exclude_retweets
 from postlens.operators.grouping import latest, summarize
 from postlens.sources.published import Table
 from postlens.sources.scratch import stage
-from postlens.streaming.batches import author_bucket, has_taken, id_range, merge_batch, run_available, unseen
+from postlens.streaming.batches import has_taken, id_range, merge_batch, run_available, unseen
 
 
-def follow_profiles(snapshots: DataFrame, root: str) -> DataFrame:
-    """Keep each account's latest snapshot, with when it was first seen and its most followers."""
-    profiles = Table(snapshots.sparkSession, f"{root}/profiles", ["author_bucket"])
+def follow_profiles(snapshots: DataFrame, root: str, buckets: int = 16) -> DataFrame:
+    """Keep each account's latest snapshot, with when it was first seen and its most followers.
+
+    A batch rewrites the buckets of its accounts. Their number must stay the same for a table's life.
+    """
+    profiles = Table(snapshots.sparkSession, f"{root}/profiles", ["bucket"])
 
     def combine(rows: DataFrame) -> DataFrame:
-        merged = latest(rows, ["author_id"], "fetched_at", "min(first_seen) AS earliest", "max(peak_followers) AS peak")
-        return merged.withColumns({"first_seen": F.col("earliest"), "peak_followers": F.col("peak")}).select(*rows.columns)
+        extremes = ["min(first_seen) AS first_seen", "max(peak_followers) AS peak_followers"]
+        return latest(rows, ["author_id"], "fetched_at", *extremes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.selectExpr("*", "fetched_at AS first_seen", "followers_count AS peak_followers")
-        merge_batch(profiles, updates.select("*", author_bucket()), combine, batch_id)
+        bucket = f"pmod(hash(author_id), {buckets}) AS bucket"
+        updates = batch.selectExpr("*", "fetched_at AS first_seen", "followers_count AS peak_followers", bucket)
+        merge_batch(profiles, updates, combine, batch_id)
 
     run_available(snapshots, root, handle)
-    return profiles.read().drop("author_bucket")
+    return profiles.read().drop("bucket")
 
 
 def follow_cursors(fetches: DataFrame, root: str) -> DataFrame:
@@ -52,7 +56,10 @@ def follow_cursors(fetches: DataFrame, root: str) -> DataFrame:
         originals = exclude_retweets(batch)
         new_posts = stage(unseen(seen, originals.select("author_id", "id", id_range("id"))))
         fetched = originals.selectExpr(
-            "author_id", "struct(id, fetched_at, created_at) AS newest", "1L AS n_fetches", "fetched_at AS last_fetched_at"
+            "author_id",
+            "struct(id, fetched_at, created_at) AS newest",
+            "1L AS n_fetches",
+            "fetched_at AS last_fetched_at",
         )
         updates = fetched.unionByName(new_posts.selectExpr("author_id", "1L AS n_posts"), allowMissingColumns=True)
         merge_batch(cursors, updates, combine, batch_id)
@@ -60,7 +67,12 @@ def follow_cursors(fetches: DataFrame, root: str) -> DataFrame:
 
     run_available(fetches, root, handle)
     return cursors.read().selectExpr(
-        "author_id", "newest.id AS since_id", "newest.created_at AS newest_at", "n_posts", "n_fetches", "last_fetched_at"
+        "author_id",
+        "newest.id AS since_id",
+        "newest.created_at AS newest_at",
+        "n_posts",
+        "n_fetches",
+        "last_fetched_at",
     )
 
 
@@ -92,8 +104,8 @@ def follow_sessions(fetches: DataFrame, root: str, pause_minutes: int = 30) -> D
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_taken(seen, batch_id):
             return
-        posts = batch.where("author_id IS NOT NULL").selectExpr("author_id", "id", "posted_at", "date(posted_at) AS day")
-        new_posts = stage(unseen(seen, posts))
+        posts = batch.selectExpr("author_id", "id", "posted_at", "date(posted_at) AS day")
+        new_posts = stage(unseen(seen, posts.where("author_id IS NOT NULL")))
         # Posts within one slot of a pause's length are in one session, so even the busiest account
         # brings no more than a few dozen spans a day to the window that unites them.
         spans = summarize(

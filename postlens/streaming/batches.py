@@ -17,7 +17,6 @@ from postlens.sources.published import Release, Table
 
 # Post ids rise with time, and those that agree above this bit span about three days.
 ID_RANGE_BITS = 50
-AUTHOR_BUCKETS = 16
 REPLAY_BATCHES = 3
 
 
@@ -83,8 +82,3 @@ def unseen(seen: Table, rows: DataFrame) -> DataFrame:
 def id_range(post_id: Column | str) -> Column:
     """The part for a post: fixed by its id, so every fetch of it meets the others, yet close to its time."""
     return F.shiftright(post_id, ID_RANGE_BITS).alias("id_range")
-
-
-def author_bucket() -> Column:
-    """The part for an account."""
-    return F.expr(f"pmod(hash(author_id), {AUTHOR_BUCKETS}) AS author_bucket")

@@ -17,8 +17,7 @@ def follow_search_feed(fetches: DataFrame, phrases: SearchPhrases, root: str) ->
     feeds = Table(fetches.sparkSession, f"{root}/feeds", ["id_range"])
 
     def combine(rows: DataFrame) -> DataFrame:
-        merged = latest(rows, ["subject", "str_id"], "last_seen", "min(first_seen) AS earliest")
-        return merged.withColumn("first_seen", F.col("earliest")).drop("earliest")
+        return latest(rows, ["subject", "str_id"], "last_seen", "min(first_seen) AS first_seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         matches = conform_search(unnest(phrases.with_subjects(batch), batch.columns, "subjects", "subject"))
@@ -50,7 +49,13 @@ def follow_top_posts(fetches: DataFrame, root: str, k: int = 3) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(
-            "id", "author_id", "created_at", engagement().alias("engagement"), "is_retweet", "fetched_at", id_range("id")
+            "id",
+            "author_id",
+            "created_at",
+            engagement().alias("engagement"),
+            "is_retweet",
+            "fetched_at",
+            id_range("id"),
         )
         touched = posts.parts_of(updates)
         merge_batch(posts, updates, lambda rows: latest(rows, ["id"], "fetched_at"), batch_id, touched)

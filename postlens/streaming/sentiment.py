@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.feeds import FEED, POST_KEY
 from postlens.functions.labels import LABELS, label_counts, net_sentiment, summed_label_counts
 from postlens.functions.posts import ID_PREFIX, week_of
+from postlens.operators.activity import first_rows
 from postlens.operators.grouping import latest, summarize
 from postlens.operators.sentiment import SentimentModel, score_sentiment
 from postlens.sources.published import Table
@@ -23,9 +24,6 @@ def follow_daily_sentiment(posts: DataFrame, model: SentimentModel, root: str) -
     days = Table(posts.sparkSession, f"{root}/daily_sentiment", ["day"])
     post_id = F.expr(f"coalesce(try_cast(substr(str_id, {len(ID_PREFIX) + 1}) AS bigint), 0)")
 
-    def first_rows(rows: DataFrame) -> DataFrame:
-        return latest(rows, POST_KEY, F.bitwise_not("row_id"))
-
     def add_up(counts: DataFrame) -> DataFrame:
         return summarize(counts, [*FEED, "day"], *summed_label_counts()).where("n_posts > 0")
 
@@ -61,7 +59,8 @@ def follow_sliding_volume(posts: DataFrame, model: SentimentModel, root: str, ho
         return summarize(counts, ["subject", "window", "week"], *summed_label_counts())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = summarize(score_sentiment(batch, model), ["subject", F.window("created_at", "1 hour")], *label_counts())
+        scored = score_sentiment(batch, model)
+        hourly = summarize(scored, ["subject", F.window("created_at", "1 hour")], *label_counts())
         updates = (
             stage(hourly.withColumn("hour", F.col("window.start")).drop("window"))
             .withColumn("window", F.window("hour", f"{hours} hours", "1 hour"))

@@ -86,7 +86,16 @@ def _public_posts() -> list[tuple]:
     texts = [*TEXTS, *["ada quill good", "BO ÜRN bad"] * 10]
     languages = ["en"] * 8 + ["EN", "en-gb", None]
     rows = [
-        (post, _choose([None, 3, 3, 5]), _choose(TIMES), _choose(texts), _choose(languages), _choose(COUNTS), 1, fetched)
+        (
+            post,
+            _choose([None, 3, 3, 5]),
+            _choose(TIMES),
+            _choose(texts),
+            _choose(languages),
+            _choose(COUNTS),
+            1,
+            fetched,
+        )
         for post, fetched in _fetches()
     ]
     return rows + rows[::9]

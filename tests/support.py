@@ -41,7 +41,9 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
-def stored_post(row_id, text, *, channel="public", subject="ada", post=None, author=1, when="2024-03-01", counts=(0, 0)):
+def stored_post(
+    row_id, text, *, channel="public", subject="ada", post=None, author=1, when="2024-03-01", counts=(0, 0)
+):
     """A row of ``stored_posts``."""
     return (row_id, channel, subject, f"id_{row_id if post is None else post}", author, at(when), text, *counts)
 
@@ -95,9 +97,8 @@ def rows_of(result) -> list[tuple]:
 def assert_same(found, expected) -> None:
     """Two results have the same columns, types and rows, up to order and rounding."""
     found, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (found, expected))
-    assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types)), (
-        f"{found.schema} differs from {expected.schema}"
-    )
+    columns, wanted_columns = ([(field.name, field.type) for field in side.schema] for side in (found, expected))
+    assert columns == wanted_columns, f"{columns} differ from {wanted_columns}"
     for row, wanted in zip(rows_of(found), rows_of(expected)):
         assert all(map(_close, row, wanted)), f"{str(row)[:600]} differs from {str(wanted)[:600]}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"

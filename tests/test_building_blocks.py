@@ -19,7 +19,8 @@ from tests.support import assert_same, frame, plan_of, query, rows_of
 def skewed(spark):
     """Most rows are in one group, and most of that group's share one level."""
     choose = random.Random(1).choice
-    rows = [(key, choose(["hot"] * 8 + ["b", "c"]), choose([5] * 6 + [1, 2, 8, 9]), choose([None, 1, 2])) for key in range(400)]
+    teams, levels = ["hot"] * 8 + ["b", "c"], [5] * 6 + [1, 2, 8, 9]
+    rows = [(key, choose(teams), choose(levels), choose([None, 1, 2])) for key in range(400)]
     return frame(spark, [*rows, (400, "single", 1, None)], "key bigint, team string, level bigint, amount bigint")
 
 
@@ -36,7 +37,9 @@ def test_leading_rows_of_large_groups_are_exact(skewed, monkeypatch, within, k):
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 10)
     order = [F.desc("level"), "key"]
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-    assert_same(ranking.leading_rows(skewed, within, order, F.col("level"), k, "place"), expected.where(f"place <= {k}"))
+    assert_same(
+        ranking.leading_rows(skewed, within, order, F.col("level"), k, "place"), expected.where(f"place <= {k}")
+    )
     assert_same(ranking.top_k(skewed, within, order, k, "place"), expected.where(f"place <= {k}"))
 
 

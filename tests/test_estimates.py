@@ -20,23 +20,17 @@ def assert_distinct_counts_are_close(found, exact):
 
 
 def test_audience_sizes(spark, tables):
-    exact = """
-        WITH posts AS (SELECT *, created_at::DATE AS day FROM stored_posts WHERE channel = 'public' AND author_id NOT NULL)
-        SELECT subject, 'day', day, count(*), count(DISTINCT author_id) FROM posts GROUP BY ALL UNION ALL
-        SELECT subject, 'week', date_trunc('week', day)::DATE, count(*), count(DISTINCT author_id) FROM posts GROUP BY ALL
-        UNION ALL SELECT subject, 'all', min(day), count(*), count(DISTINCT author_id) FROM posts GROUP BY ALL"""
-    assert_distinct_counts_are_close(estimates.approx_audience_size(spark, tables), query(tables, exact))
+    exact = query(tables, statement("exact/audience_sizes"))
+    assert_distinct_counts_are_close(estimates.approx_audience_size(spark, tables), exact)
 
 
 def test_vocabulary_sizes(spark, tables):
-    exact = f"""
-        SELECT channel, subject, gram_length, count(*), count(DISTINCT term)
-        FROM ({statement("shared/post_terms")}) JOIN stored_posts USING (row_id) WHERE gram_length > 0 GROUP BY ALL"""
-    assert_distinct_counts_are_close(estimates.approx_vocabulary_size(spark, tables), query(tables, exact))
+    exact = query(tables, statement("exact/vocabulary_sizes"))
+    assert_distinct_counts_are_close(estimates.approx_vocabulary_size(spark, tables), exact)
 
 
 def test_engagement_quantiles(spark, tables):
-    every = "SELECT channel, subject, list(ifnull(favorite_count, 0) + ifnull(retweet_count, 0)) FROM stored_posts GROUP BY ALL"
+    every = statement("exact/engagement_values")
     feeds = {(channel, subject): values for channel, subject, values in rows_of(query(tables, every))}
     found = rows_of(estimates.approx_engagement_quantiles(spark, tables))
     assert [row[:3] for row in found] == [(*feed, percent) for feed in feeds for percent in (50, 75, 90, 99)]
@@ -48,10 +42,7 @@ def test_engagement_quantiles(spark, tables):
 
 
 def test_frequent_terms(spark, tables):
-    every = f"""
-        SELECT channel, subject, term, count(*), sum(count(*)) OVER (PARTITION BY channel, subject)::BIGINT
-        FROM (SELECT row_id, unnest(string_split(unigrams, ' ')) AS term FROM ({statement("annotate_light")}))
-        JOIN stored_posts USING (row_id) WHERE term != '' GROUP BY channel, subject, term"""
+    every = statement("exact/unigram_counts")
     exact = {row[:3]: row[3:] for row in rows_of(query(tables, every))}
     found = {row[:3]: row[3:] for row in rows_of(estimates.approx_frequent_terms(spark, tables))}
     assert {term for term, (n_uses, n_tokens) in exact.items() if n_uses >= 0.005 * n_tokens} <= set(found)
@@ -61,9 +52,7 @@ def test_frequent_terms(spark, tables):
 
 
 def test_sampled_sentiment(spark, tables):
-    every = f"""
-        SELECT channel, subject, count(*), least(count(*), 1000), avg(polarity)
-        FROM ({statement("shared/scored_posts")}) WHERE full_text IS NOT NULL GROUP BY ALL"""
+    every = statement("exact/feed_sentiment")
     found, exact = rows_of(estimates.sampled_sentiment(spark, tables)), rows_of(query(tables, every))
     assert [row[:-1] for row in found] == [row[:-1] for row in exact]
     for (*_, n_posts, n_sampled, estimate), (*_, truth) in zip(found, exact):

@@ -10,7 +10,7 @@ from postlens.models.tagger import ContextTagger
 from postlens.operators.annotation import tag_pos
 from postlens.operators.dictionary import Dictionary
 from postlens.plans.inputs import Inputs
-from postlens.plans.scoring import score_sentiment_learned, train_sentiment_classifier
+from postlens.plans.learning import score_sentiment_learned, train_sentiment_classifier
 from postlens.plans.sql import statement
 from postlens.plans.text import tag_pos_in_context
 from postlens.sources.published import Release, Table
@@ -42,7 +42,8 @@ def test_only_the_text_decides_a_learned_score(spark, awkward_tables):
         assert by_text.setdefault(texts[row_id], result) == result
     assert by_text.pop(None) == [None] * 4
     for label, *shares in by_text.values():
-        assert sum(shares) == pytest.approx(1) and shares[["positive", "negative", "neutral"].index(label)] == max(shares)
+        assert sum(shares) == pytest.approx(1)
+        assert shares[["positive", "negative", "neutral"].index(label)] == max(shares)
 
 
 def test_held_out_posts_affect_nothing_that_is_learned(spark, tmp_path):
@@ -73,7 +74,8 @@ def test_context_tags_unlisted_words_better_than_their_endings_do(spark, medium_
     inputs = Inputs(spark, medium_tables)
     tags = dict(rows_of(inputs.table("word_tags")))
     hidden = {word for word in tags if zlib.crc32(word.encode()) % 5 == 0 and len(word) > 5}
-    listed = Dictionary(frame(spark, [item for item in tags.items() if item[0] not in hidden], "word string, tag string"), "word", "tag")
+    shown = frame(spark, [item for item in tags.items() if item[0] not in hidden], "word string, tag string")
+    listed = Dictionary(shown, "word", "tag")
 
     def accuracy(tagged):
         outcomes = [tag == tags[lemma] for lemma, tag in rows_of(tagged) if lemma in hidden]

@@ -5,8 +5,8 @@ import time
 
 import pytest
 
+from postlens.operators import layout
 from postlens.plans.catalog import JOBS
-from postlens.sources import tables
 from tests.support import plan_of, stored_post, write_tables
 
 PER_POST_JOBS = [
@@ -37,7 +37,7 @@ SUMMARY_JOBS = [
 @pytest.fixture
 def plan(spark, small_tables, monkeypatch):
     """A job's plan as it is for a table that has enough files to occupy every core."""
-    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(layout, "SMALLEST_SPLIT_BYTES", 0)
     return lambda job: plan_of(JOBS[job](spark, small_tables))
 
 
@@ -64,7 +64,9 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<channel:string,subject:string,created_at:timestamp_ntz,full_text:string>" in text
 
 
-@pytest.mark.parametrize("job", ["sentiment_table", "sentiment_drivers", "key_phrases", "post_keywords", "tag_pos_in_context"])
+@pytest.mark.parametrize(
+    "job", ["sentiment_table", "sentiment_drivers", "key_phrases", "post_keywords", "tag_pos_in_context"]
+)
 def test_time_grows_with_a_text_and_not_with_its_square(spark, tmp_path, job):
     words = ("".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(40_000))
     post = stored_post(1, " not good ".join(words))

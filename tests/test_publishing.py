@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.cli import build_parser, main
 from postlens.operators import activity
-from postlens.plans import publishing, scoring
+from postlens.plans import daily, master, report, scoring
 from postlens.plans.catalog import JOBS
 from postlens.plans.inputs import Inputs
 from postlens.plans.sql import statement
@@ -29,7 +29,8 @@ def test_the_sentiment_table_is_written_in_order_and_reports_its_counts(spark, a
     caplog.set_level(logging.INFO, "postlens")
     row_ids = [row["row_id"] for row in in_file_order(scoring.sentiment_table(spark, awkward_tables))]
     assert row_ids == sorted(row_ids)
-    assert f"{len(row_ids)} rows in, 10 without text, {len(row_ids) - 10} scored, {len(row_ids)} rows out" in caplog.text
+    n_rows = len(row_ids)
+    assert f"{n_rows} rows in, 10 without text, {n_rows - 10} scored, {n_rows} rows out" in caplog.text
     assert caplog.text.count("Row(row_id=") == 4
 
 
@@ -55,12 +56,14 @@ def test_the_audit_fails_with_both_counts(spark, tmp_path, monkeypatch):
         scoring.row_audit(spark, tables)
 
 
-def test_sheets_equal_their_jobs_and_a_report_that_disagrees_is_not_published(spark, awkward_tables, output, monkeypatch):
-    publishing.build_report(spark, awkward_tables, output)
+def test_sheets_equal_their_jobs_and_a_report_that_disagrees_is_not_published(
+    spark, awkward_tables, output, monkeypatch
+):
+    report.build_report(spark, awkward_tables, output)
     metadata = activity.feed_metadata
     monkeypatch.setattr(activity, "feed_metadata", lambda posts: metadata(posts.where("full_text IS NOT NULL")))
     with pytest.raises(DataCheckError, match="metadata"):
-        publishing.build_report(spark, awkward_tables, output)
+        report.build_report(spark, awkward_tables, output)
 
     folder = Release(spark, f"{output}/report").folder
     jobs = {
@@ -75,20 +78,20 @@ def test_sheets_equal_their_jobs_and_a_report_that_disagrees_is_not_published(sp
 
 
 def test_a_csv_master_replaces_the_last_one_and_loses_nothing(spark, small_tables, awkward_tables, output):
-    publishing.publish_master_files(spark, small_tables, output)
-    master = publishing.publish_master_files(spark, awkward_tables, output, file_format="csv")
-    assert_same(master, query(awkward_tables, statement("publish_master_files")))
+    master.publish_master_files(spark, small_tables, output)
+    published = master.publish_master_files(spark, awkward_tables, output, file_format="csv")
+    assert_same(published, query(awkward_tables, statement("publish_master_files")))
 
 
 def test_a_daily_run_that_stops_is_simply_started_again(spark, awkward_tables, tmp_path, output, caplog):
     store, result = str(tmp_path / "store"), str(tmp_path / "result")
     for stop in ((Cursors, "save"), (DatabaseTable, "replace")):
         with stopped_at(*stop):
-            publishing.daily_run(spark, awkward_tables, output, store)
+            daily.daily_run(spark, awkward_tables, output, store)
     main(["daily_run", "--tables", awkward_tables, "--store", store, "--output", output, "--save-result", result])
 
     assert_same(spark.read.parquet(result), query(awkward_tables, statement("daily_run")))
-    in_database = publishing.master_table(spark, embedded_database(spark, f"{output}/database")).read()
+    in_database = master.master_table(spark, embedded_database(spark, f"{output}/database")).read()
     assert_same(in_database, spark.read.parquet(Release(spark, f"{output}/master").folder))
     assert "sheet topics: finished" in caplog.text and "publish master database: finished" in caplog.text
 

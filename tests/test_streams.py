@@ -31,7 +31,9 @@ def land(folder: Path, table: str, rows: list[tuple], n_files: int) -> None:
 
 
 @pytest.mark.parametrize("job, streamed", STREAMED_TABLES.items())
-def test_a_stream_resumes_after_stops_and_takes_files_that_land_later(spark, tmp_path, output, monkeypatch, job, streamed):
+def test_a_stream_resumes_after_stops_and_takes_files_that_land_later(
+    spark, tmp_path, output, monkeypatch, job, streamed
+):
     rows = random.Random(3).sample(AWKWARD_ROWS[streamed], len(AWKWARD_ROWS[streamed]))
     for table, content in {**AWKWARD_ROWS, streamed: rows[40:]}.items():
         land(tmp_path, table, content, 3)

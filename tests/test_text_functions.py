@@ -55,7 +55,9 @@ def test_shortcuts_find_the_same_words_as_the_plain_rule(spark, values):
         return [word for piece in pieces if (word := "".join(filter(str.isalpha, piece)))]
 
     cleaned = clean_text("text")
-    results = apply(spark, values, cleaned, tokens.cleaned_words(cleaned), tokens.post_words("text"), tokens.raw_words("text"))
+    results = apply(
+        spark, values, cleaned, tokens.cleaned_words(cleaned), tokens.post_words("text"), tokens.raw_words("text")
+    )
     for text, (clean, from_clean, from_raw, light) in zip(values, results):
         assert not re.search("[0-9]", clean)
         assert from_clean == from_raw == letters(clean.split(" "))
@@ -63,7 +65,12 @@ def test_shortcuts_find_the_same_words_as_the_plain_rule(spark, values):
 
 
 def test_squeezing_counts_code_points_and_spares_line_feeds(spark):
-    cases = {"sooooo goood!!!! aa": "soo good!! aa", "😀😀😀 aAa": "😀😀 aAa", "a\n\n\n\r\r\rb": "a\n\n\n\r\rb", "x" * 50_000: "xx"}
+    cases = {
+        "sooooo goood!!!! aa": "soo good!! aa",
+        "😀😀😀 aAa": "😀😀 aAa",
+        "a\n\n\n\r\r\rb": "a\n\n\n\r\rb",
+        "x" * 50_000: "xx",
+    }
     once = squeeze_repeats("text")
     assert apply(spark, cases, once, squeeze_repeats(once)) == [(squeezed, squeezed) for squeezed in cases.values()]
 
