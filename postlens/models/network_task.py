@@ -1,24 +1,19 @@
 """What a task does to apply a pretrained network to its batches of texts."""
 
-from pathlib import Path
-
 import numpy as np
 
-NETWORK_FILE = "model.onnx"
-TOKENIZER_FILE = "tokenizer.json"
-
 
 class NetworkTask:
     """One task's copy of a text classifier in ONNX format and of its tokenizer."""
 
-    def __init__(self, folder: str, max_tokens: int, batch_size: int):
+    def __init__(self, network_file: str, tokenizer_file: str, max_tokens: int, batch_size: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._network = onnxruntime.InferenceSession(str(Path(folder, NETWORK_FILE)), options)
-        self._tokenizer = Tokenizer.from_file(str(Path(folder, TOKENIZER_FILE)))
+        self._network = onnxruntime.InferenceSession(network_file, options)
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._window = max_tokens - self._tokenizer.num_special_tokens_to_add(False)

@@ -11,16 +11,19 @@ from postlens.functions.labels import LABELS
 from postlens.models import network_task
 from postlens.models.classifier import with_probabilities
 from postlens.models.network_task import NetworkTask
+from postlens.sources.files import Files
 
 # The task's code travels with the query, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(network_task)
 
+FILE_ENDINGS = (".onnx", "tokenizer.json")
+
 
 class PretrainedModel:
-    """A text classifier in a folder with ``model.onnx`` and ``tokenizer.json``.
+    """A text classifier in a folder with an ``.onnx`` file and a ``tokenizer.json``.
 
     The network takes ``input_ids``, and at will ``attention_mask`` and ``token_type_ids``, and gives one
-    logit for each of ``labels``. Each executor fetches the folder once, and each task loads it once.
+    logit for each of ``labels``. Each executor fetches the files once, and each task loads them once.
     """
 
     def __init__(
@@ -33,16 +36,21 @@ class PretrainedModel:
     ):
         if not set(labels) <= set(LABELS):
             raise ValueError(f"labels must be among {LABELS}")
-        spark.sparkContext.addFile(folder, recursive=True)
-        self._settings = (folder.rstrip("/").rpartition("/")[2], list(labels), max_tokens, batch_size)
+        names = Files(spark, folder).names()
+        files = [name for ending in FILE_ENDINGS for name in names if name.endswith(ending)]
+        if len(files) != len(FILE_ENDINGS):
+            raise ValueError(f"{folder} must hold one file that ends in each of {FILE_ENDINGS}")
+        for name in files:
+            spark.sparkContext.addFile(f"{folder}/{name}")
+        self._settings = (files, list(labels), max_tokens, batch_size)
 
     def score(self, posts: DataFrame, text_col: str = "full_text") -> DataFrame:
         """Add ``label``, ``p_positive``, ``p_negative`` and ``p_neutral``."""
-        name, labels, max_tokens, batch_size = self._settings
+        files, labels, max_tokens, batch_size = self._settings
 
         @F.pandas_udf("array<double>")
         def apply_network(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            network = NetworkTask(SparkFiles.get(name), max_tokens, batch_size)
+            network = NetworkTask(*map(SparkFiles.get, files), max_tokens, batch_size)
             for texts in batches:
                 distinct = list(dict.fromkeys(texts.dropna()))
                 results = dict(zip(distinct, network.probabilities(distinct))) if distinct else {}

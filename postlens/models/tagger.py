@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.annotation import DEFAULT_TAG
 from postlens.operators.grouping import summarize, unnest
-from postlens.operators.joins import stage_for_join
+from postlens.operators.joins import Lookup
 from postlens.sources.scratch import stage
 
 # What the tagger sees of a lemma. A feature is a template's name, '=' and the value, such as "before=the".
@@ -49,7 +49,7 @@ class ContextTagger:
         totals = summarize(counts, ["template", "tag"], "sum(n) AS n_tag", "count(*) AS n_values").selectExpr(
             "*", "sum(n_tag) OVER (PARTITION BY template) AS n_tokens"
         )
-        evidence = counts.join(totals, ["template", "tag"]).selectExpr(
+        evidence = Lookup.computed(totals).join(counts, ["template", "tag"]).selectExpr(
             "feature", "tag", "ln(1 + n / sum(n) OVER (PARTITION BY feature) * n_tokens / n_values) AS weight"
         )
         biases = summarize(totals, ["tag"], "ln(max(n_tag)) + sum(ln(n_values / (n_tag + n_values))) AS weight")
@@ -62,12 +62,12 @@ class ContextTagger:
         by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("by_tag")
         in_tag_order = F.transform(F.lit(tags), lambda tag: F.coalesce(F.col("by_tag")[tag], F.lit(0.0)))
         vectors = summarize(self.weights, ["feature"], by_tag).select("feature", in_tag_order.alias("weights"))
-        vectors = stage_for_join(vectors)
+        known = Lookup.computed(vectors)
 
         tokens = _in_context(posts, [key])
         for name, value in TEMPLATES.items():
-            known = vectors.toDF(f"{name}_feature", f"{name}_weights")
-            tokens = tokens.join(known, F.expr(f"{name}_feature = concat('{name}=', {value})"), "left")
+            featured = tokens.withColumn("feature", F.expr(f"concat('{name}=', {value})"))
+            tokens = known.renamed("feature", f"{name}_weights").join(featured, ["feature"], "left")
         evidence = " + ".join(f"coalesce({name}_weights[i], 0)" for name in TEMPLATES)
         scored = tokens.withColumns({"tags": F.lit(tags), "biases": F.lit([biases.get(tag, 0.0) for tag in tags])})
         scored = scored.withColumn("scores", F.expr(f"transform(biases, (bias, i) -> bias + {evidence})"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.models.topics import N_TOPICS, TOP_TERMS, Corpus, TopicModel, build_corpora, topic_words
 from postlens.operators.grouping import summarize, unnest
+from postlens.operators.joins import Lookup
 from postlens.operators.ranking import top_k
 from postlens.runtime import in_parallel
 from postlens.sources.published import Table
@@ -81,12 +82,9 @@ class TopicTracker:
         if known:
             retention = DAILY_RETENTION ** (day - self._last_day).days
             parts.append(fold_in(self._topics.read(), posts.where(F.col("subject").isin(known)), retention))
-
-        def record(topics: DataFrame) -> None:
-            self._history.replace(_top_words(topics).withColumn("day", F.lit(day)), [day.isoformat()])
-
-        notes = {"last_day": day.isoformat(), "last_row_id": last_row_id, "subjects": known + newcomers}
-        self._topics.replace(reduce(DataFrame.unionByName, parts), check=record, **notes)
+        with self._topics.replacing(reduce(DataFrame.unionByName, parts)) as draft:
+            self._history.replace(_top_words(draft.read()).withColumn("day", F.lit(day)), [day.isoformat()])
+            draft.notes.update(last_day=day.isoformat(), last_row_id=last_row_id, subjects=known + newcomers)
 
     def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
         def fit(corpus: Corpus) -> DataFrame:
@@ -101,11 +99,12 @@ class TopicTracker:
 def fold_in(topics: DataFrame, posts: DataFrame, retention: float) -> DataFrame:
     """The topics' faded counts plus those of new posts, given by ``row_id``, ``subject`` and ``unigrams``."""
     totals = summarize(topics, ["subject"], f"{_SUMMED_USES} AS totals")
-    likelihoods = topics.join(totals, "subject").selectExpr(
+    likelihoods = Lookup.computed(totals).join(topics, ["subject"]).selectExpr(
         "subject", "term", f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1)) AS likelihood"
     )
+    terms = unnest(posts, ["row_id", "subject"], "unigrams", "term")
     documents = summarize(
-        unnest(posts, ["row_id", "subject"], "unigrams", "term").join(likelihoods, ["subject", "term"], "left"),
+        Lookup.computed(likelihoods).join(terms, ["subject", "term"], "left"),
         ["row_id", "subject"],
         f"sort_array(collect_list(struct(term, coalesce(likelihood, {_EVEN_MIX}) AS likelihood))) AS entries",
     )

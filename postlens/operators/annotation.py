@@ -4,7 +4,9 @@ Each step adds an array column to the post's own row, so no step needs a key or
 Spark skips the steps whose columns are not used.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.cleaning import clean_text
@@ -16,6 +18,12 @@ SUFFIX_TAGS = {"ing": "VBG", "ed": "VBD", "ly": "RB"}
 DEFAULT_TAG = "NN"
 
 
+def english_stop_words(spark: SparkSession) -> Dictionary:
+    """Spark ML's English stop words, for callers that have no table of their own."""
+    words = pa.table({"word": StopWordsRemover.loadDefaultStopWords("english")})
+    return Dictionary.of_words(spark.createDataFrame(words))
+
+
 def with_clean_text(posts: DataFrame, text_col: str = "full_text", legacy_trim: bool = True) -> DataFrame:
     """Add ``clean_text``."""
     return posts.withColumn("clean_text", clean_text(text_col, legacy_trim))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import stage_for_join
+from postlens.operators.joins import Lookup
 from postlens.sources.scratch import stage
 
 MAX_INLINE_ENTRIES = 50_000
@@ -55,13 +55,14 @@ class Dictionary:
 
     def _join(self, df: DataFrame, words_col: str, values_col: str) -> DataFrame:
         """Look up each different word list once, so that pasted slogans cost no more than one post."""
-        rows = df.selectExpr("*", f"unhex(sha2(to_json(`{words_col}`), 256)) AS _list")
+        rows = stage(df.selectExpr("*", f"unhex(sha2(to_json(`{words_col}`), 256)) AS _list"))
         lists = rows.select("_list", words_col).distinct()
         words = lists.selectExpr("_list", f"posexplode(`{words_col}`) AS (position, word)")
         found = summarize(
-            words.join(stage_for_join(self._entries.distinct()), "word", "left"),
+            Lookup.computed(self._entries.distinct()).join(words, ["word"], "left"),
             ["_list"],
             "sort_array(collect_list(struct(position, value))).value AS _values",
         )
+        joined = Lookup.computed(found).join(rows, ["_list"], "left")
         values = F.expr(f"IF(array_size(`{words_col}`) = 0, array(), _values)")
-        return rows.join(stage(found), "_list", "left").withColumn(values_col, values).drop("_list", "_values")
+        return joined.withColumn(values_col, values).drop("_list", "_values")

@@ -9,7 +9,7 @@ from postlens.feeds import FEED
 from postlens.functions.posts import day_of, engagement
 from postlens.functions.tokens import ngrams
 from postlens.operators.grouping import summarize, unnest
-from postlens.operators.joins import stage_for_join
+from postlens.operators.joins import Lookup
 from postlens.operators.ranking import top_k
 
 # HyperLogLog with 2 ** 14 registers takes 16 KB and has a standard error of 0.8%.
@@ -85,7 +85,7 @@ def sample_feeds(posts: DataFrame, size: int, seed: int) -> DataFrame:
     Only rows within a share of the hash range that is expected to hold ``2 * size + 200`` are ranked;
     the chance that it holds fewer than ``size`` is below 1e-70.
     """
-    sizes = stage_for_join(summarize(posts, FEED, "count(*) AS n_posts"))
+    sizes = Lookup.computed(summarize(posts, FEED, "count(*) AS n_posts"))
     lots = posts.selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, row_id), 11) / {2**53} AS _lot")
-    contenders = lots.join(sizes, FEED).where(f"_lot * n_posts <= {2 * size + 200}")
+    contenders = sizes.join(lots, FEED).where(f"_lot * n_posts <= {2 * size + 200}")
     return top_k(contenders, FEED, ["_lot", "row_id"], size, "_place").drop("_lot", "_place")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.tokens import hashtags, mentions
 from postlens.operators.grouping import summarize, unnest
-from postlens.operators.joins import ROWS_PER_SHARD, every_shard, own_shard, shard_count
+from postlens.operators.joins import ROWS_PER_SHARD, Lookup, every_shard, own_shard, shard_count
 from postlens.operators.layout import shuffle_partitions
 from postlens.sources.scratch import checkpoint, stage
 
@@ -26,7 +26,8 @@ def mention_links(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     named = unnest(posts.where("author_id IS NOT NULL"), ["author_id"], mentions("full_text"), "handle")
     pairs = named.selectExpr("author_id AS source", "lower(handle) AS handle").distinct()
-    return pairs.join(stage(owners), "handle").where("source != target").select("source", "target").distinct()
+    links = Lookup.computed(owners).join(pairs, ["handle"])
+    return links.where("source != target").select("source", "target").distinct()
 
 
 def influence(
@@ -69,7 +70,8 @@ def _link_shares(links: DataFrame, accounts: DataFrame, damping: float) -> DataF
     Every account also links to itself with a share of 0, which carries its row and its number of
     shards from one iteration to the next without another join.
     """
-    outgoing = links.join(accounts.withColumnRenamed("author_id", "source"), "source").select(
+    sources = Lookup.stored(accounts.selectExpr("author_id AS source", "n_out", "n_shards"))
+    outgoing = sources.join(links, ["source"]).select(
         "source",
         own_shard("target", "n_shards").alias("shard"),
         F.expr("target AS author_id"),
@@ -107,8 +109,8 @@ def hashtag_positivity(scored: DataFrame, iterations: int = 10, rows_per_shard:
     )
     tags = stage(totals.withColumn("n_shards", shard_count("n_sets", rows_per_shard)))
     memberships = (
-        uses.where("n_neutral > 0")
-        .join(tags, "hashtag")
+        Lookup.stored(tags)
+        .join(uses.where("n_neutral > 0"), ["hashtag"])
         .withColumn("shard", own_shard("set_id", "n_shards"))
         .selectExpr("set_id", "hashtag", "shard", "n_shards", "fixed_part", "n_neutral / n_posts AS share")
     )

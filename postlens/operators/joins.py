@@ -1,41 +1,61 @@
-"""Join sides whose size has been checked, and the way to join where one key is very busy."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.sources.scratch import stage
 
-MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SHARD = 50_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is measured to be small.
+@dataclass(frozen=True)
+class Lookup:
+    """A table with about one row per key, to be joined to rows of which any share may have the same key.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits the hot keys.
+    It is broadcast if it was measured to be small. Otherwise the join is salted.
     """
-    return _hinted(table, *table.select(*_size(table)).collect()[0])
 
-
-def stage_for_join(df: DataFrame) -> DataFrame:
-    """Like ``broadcast_if_small`` for a computed side, which is staged and measured in one pass."""
-    size = Observation()
-    staged = stage(df.observe(size, *_size(df)))
-    return _hinted(staged, **size.get)
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
+        return cls(table, *table.select(*_size(table)).collect()[0])
+
+    @classmethod
+    def computed(cls, df: DataFrame) -> "Lookup":
+        """Stage and measure a DataFrame in one pass."""
+        size = Observation()
+        staged = stage(df.observe(size, *_size(df)))
+        return cls(staged, **size.get)
+
+    def renamed(self, *names: str) -> "Lookup":
+        """The same table under other column names, for joining it more than once."""
+        return replace(self, table=self.table.toDF(*names))
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Add the table's columns to the rows by an ``inner`` or a ``left`` join."""
+        if self.n_rows <= MAX_BROADCAST_ROWS and self.n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        # A row's salt is the task that holds it, so a hot key stays as spread out as it was, and an entry
+        # is repeated only for the salts that its key really has.
+        salted = stage(rows.withColumn("_salt", F.spark_partition_id()))
+        entries = salted.select(*keys, "_salt").distinct().join(self.table, list(keys))
+        return salted.join(entries, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_value(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the one value that ``values`` has for its group. Without keys, all rows are one group."""
     if not keys:
         return df.withColumn(values.columns[0], values.scalar())
-    return df.join(stage_for_join(values), list(keys))
-
-
-def _hinted(df: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES else df
+    return Lookup.computed(values).join(df, keys)
 
 
 def _size(df: DataFrame) -> list[Column]:

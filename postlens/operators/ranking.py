@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import stage_for_join, with_group_value
+from postlens.operators.joins import Lookup, with_group_value
 from postlens.operators.layout import in_ranges
 from postlens.sources.scratch import stage
 
@@ -53,12 +53,8 @@ def close_gaps(
     reached = F.sum("_size").over(Window.partitionBy(*within).orderBy(*slices))
     shift = reached + F.expr(f"{start} - _size - _first")
     shifts = sizes.select(F.struct(*keys).alias("_key"), shift.alias("_shift"))
-    return (
-        placed.withColumn("_key", F.struct(*keys))
-        .join(stage_for_join(shifts), "_key")
-        .withColumn(position_col, F.expr(f"`{position_col}` + _shift"))
-        .drop("_key", "_shift")
-    )
+    shifted = Lookup.computed(shifts).join(placed.withColumn("_key", F.struct(*keys)), ["_key"])
+    return shifted.withColumn(position_col, F.expr(f"`{position_col}` + _shift")).drop("_key", "_shift")
 
 
 def leading_rows(

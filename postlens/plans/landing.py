@@ -60,16 +60,16 @@ def score_csv_exports(
         "count_if(status = 'ok' AND full_text IS NULL)",
     ).collect()[0]
 
-    def check(written: DataFrame) -> None:
-        n_output = written.count()
-        log.info("%d records in, %d rejected, %d without text, %d rows out", n_input, n_rejected, n_null_text, n_output)
-        require_count("scored exports", n_accepted, n_output)
-
     accepted = parsed.where("status = 'ok'").select("record_id", "file_name", "row_index", *POST_FIELDS)
     numbered = number_rows(accepted, ["row_index", "record_id"], ["file_name"], "row_order")
     analysed = inputs.analyse(in_ranges(numbered, "file_name", "row_order"))
     scores = sentiment_columns(analysed, "record_id", "file_name", "row_order").orderBy("file_name", "row_order")
-    return Table(spark, f"{output}/scores").replace(scores, check=check).read()
+    table = Table(spark, f"{output}/scores")
+    with table.replacing(scores) as draft:
+        n_output = draft.read().count()
+        log.info("%d records in, %d rejected, %d without text, %d rows out", n_input, n_rejected, n_null_text, n_output)
+        require_count("scored exports", n_accepted, n_output)
+    return table.read()
 
 
 def _csv_records(spark: SparkSession, tables: str, files: str | None) -> DataFrame:

@@ -39,20 +39,20 @@ def sentiment_table(
     posts = spark.read.parquet(table_path(tables, "stored_posts"))
     require_columns(posts, ["row_id", text_col, *(name for name in POST_FIELDS if name != "full_text")])
 
-    def check(written: DataFrame) -> None:
-        n_input = posts.count()
-        counts = written.selectExpr("count_if(text_length IS NULL)", "count(sentiment_score)", "count(*)").collect()[0]
-        log.info("%d rows in, %d without text, %d scored, %d rows out", n_input, *counts)
-        require_count("sentiment table", n_input, counts[-1])
-
     # Laying out the ranges first keeps their sampling pass from scoring every post a second time.
     analysed = inputs.analyse(in_ranges(posts, "row_id"), model, text_col)
     rows = sentiment.sentiment_columns(analysed, "row_id", text_col=text_col).orderBy("row_id")
-    result = Table(spark, f"{output}/sentiment").replace(rows, check=check).read()
+    table = Table(spark, f"{output}/sentiment")
+    with table.replacing(rows) as draft:
+        n_input = posts.count()
+        counts = draft.read().selectExpr("count_if(text_full IS NULL)", "count(sentiment_score)", "count(*)")
+        n_null_text, n_scored, n_output = counts.collect()[0]
+        log.info("%d rows in, %d without text, %d scored, %d rows out", n_input, n_null_text, n_scored, n_output)
+        require_count("sentiment table", n_input, n_output)
     if log.isEnabledFor(logging.INFO):
-        for row in result.orderBy("row_id").take(PREVIEW_ROWS):
+        for row in table.read().orderBy("row_id").take(PREVIEW_ROWS):
             log.info("%s", row)
-    return result
+    return table.read()
 
 
 def score_sentiment_lexicon(spark: SparkSession, tables: str) -> DataFrame:

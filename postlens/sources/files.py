@@ -11,7 +11,7 @@ class Files:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
+    def names(self, folder: str = "") -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
         path = self._path(folder)
         if not self._system.exists(path):
@@ -19,9 +19,17 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def is_folder(self, path: str) -> bool:
-        """Whether a path that exists is a folder."""
-        return self._system.getFileStatus(self._path(path)).isDirectory()
+    def is_folder(self) -> bool:
+        """Whether the root, which must exist, is a folder."""
+        return self._system.getFileStatus(self._path("")).isDirectory()
+
+    def count(self) -> int:
+        """The number of entries in the root, without fetching their names."""
+        return len(self._system.listStatus(self._path("")))
+
+    def depth(self) -> int:
+        """The number of names in the root's absolute path."""
+        return self._system.makeQualified(self._path("")).depth()
 
     def read(self, file: str) -> bytes:
         """The content of a file."""

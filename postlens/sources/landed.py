@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.grouping import running, summarize
 from postlens.operators.ranking import close_gaps
+from postlens.sources.files import Files
 from postlens.sources.scratch import stage
 
 # A CSV field by RFC 4180. The quantifiers never backtrack, so a long text needs no deep recursion.
@@ -55,9 +56,11 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
+    # A file is named by its path within the folder. Spark gives the whole path, as an encoded address.
+    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
         "monotonically_increasing_id() AS record_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"regexp_replace({path}, '^(/[^/]+){{{Files(spark, folder).depth()}}}/', '') AS file_name",
         "_metadata.file_block_start AS block",
         "value AS body",
     )

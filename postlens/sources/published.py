@@ -12,6 +12,7 @@ writer at a time: a handle that has fallen behind fails on its next write.
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +26,8 @@ from postlens.sources.tables import no_rows
 COMMITS = "_commits"
 UNPARTITIONED = ""
 
+Parts = dict[str, list[str]]
+
 
 class _Published:
     """The commits of one output. A commit lists the folders that make up each part of it."""
@@ -54,7 +57,7 @@ class _Published:
         next_write = self._write_prefix()
         return [
             f"{self.root}/{name}"
-            for name in self._files.names("")
+            for name in self._files.names()
             if name.startswith("write=") and name < next_write and name not in used
         ]
 
@@ -68,7 +71,7 @@ class _Published:
         if not self.exists:
             raise FileNotFoundError(f"nothing is published at {self.root}")
 
-    def _commit(self, parts: dict[str, list[str]], notes: dict[str, Any], **details: Any) -> None:
+    def _commit(self, parts: Parts, notes: dict[str, Any], **details: Any) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "parts": parts, "notes": {**self.notes, **notes}, **details}
         pending = f"{COMMITS}/.{uuid4().hex}"
@@ -99,6 +102,14 @@ class Release(_Published):
         return f"{self.root}/write={self.name}"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet visible, and the notes that will be committed with them."""
+
+    read: Callable[[], DataFrame]
+    notes: dict[str, Any]
+
+
 class Table(_Published):
     """A Parquet table that can be read, appended to and replaced part by part.
 
@@ -131,32 +142,28 @@ class Table(_Published):
 
     def append(self, df: DataFrame, **notes: Any) -> "Table":
         """Add rows. No existing file is touched."""
-        return self._publish(df, self._state["parts"], None, notes)
-
-    def replace(
-        self,
-        df: DataFrame,
-        parts: Sequence[str] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-        **notes: Any,
-    ) -> "Table":
-        """Replace the given parts, or everything. ``check`` sees the written rows and may refuse them."""
-        kept = {} if parts is None else {p: folders for p, folders in self._state["parts"].items() if p not in parts}
-        return self._publish(df, kept, check, notes)
-
-    def _publish(
-        self,
-        df: DataFrame,
-        kept: dict[str, list[str]],
-        check: Callable[[DataFrame], None] | None,
-        notes: dict[str, Any],
-    ) -> "Table":
+        self._publish(df, self._state["parts"], self._write(df), notes)
+        return self
+
+    def replace(self, df: DataFrame, parts: Sequence[str] | None = None, **notes: Any) -> "Table":
+        """Replace the given parts, or everything. Rows that belong to other parts are added to these."""
+        with self.replacing(df, parts) as draft:
+            draft.notes.update(notes)
+        return self
+
+    @contextmanager
+    def replacing(self, df: DataFrame, parts: Sequence[str] | None = None) -> Iterator[Draft]:
+        """``replace`` with a block in which to check the written rows. An error in it leaves the table as it was."""
         written = self._write(df)
-        if check:
-            check(self._load(list(written.values()), df.schema))
-        parts = {**kept, **{part: [*kept.get(part, []), folder] for part, folder in written.items()}}
+        draft = Draft(read=lambda: self._load(list(written.values()), df.schema), notes={})
+        yield draft
+        current = self._state["parts"]
+        kept = {} if parts is None else {part: current[part] for part in current if part not in parts}
+        self._publish(df, kept, written, draft.notes)
+
+    def _publish(self, df: DataFrame, kept: Parts, written: dict[str, str], notes: dict[str, Any]) -> None:
+        parts = kept | {part: [*kept.get(part, []), folder] for part, folder in written.items()}
         self._commit(parts, notes, schema=df.schema.jsonValue(), partition_by=self._partition_by)
-        return self
 
     def _write(self, df: DataFrame) -> dict[str, str]:
         write = self._new_write()

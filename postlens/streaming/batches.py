@@ -5,7 +5,6 @@ kept in partitioned tables instead, of which a batch reads and rewrites only the
 Each table records the last batch that it took, in the same commit as the data.
 """
 
-import math
 import time
 from collections.abc import Callable
 
@@ -18,6 +17,7 @@ from postlens.sources.published import Release, Table
 # Post ids rise with time, and those that agree above this bit span about three days.
 ID_RANGE_BITS = 50
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def landed_stream(spark: SparkSession, path: str, schema: str, arrival_col: str, workspace: str) -> DataFrame:
@@ -27,13 +27,13 @@ def landed_stream(spark: SparkSession, path: str, schema: str, arrival_col: str,
     stream cannot split a single file, so that is copied once into ``workspace`` as several files in
     order of ``arrival_col``.
     """
-    if not Files(spark, path).is_folder(""):
+    if not Files(spark, path).is_folder():
         replay = Release(spark, workspace)
         if not replay.exists:
             with replay.draft() as folder:
                 _land_in_order(spark.read.schema(schema).parquet(path), arrival_col, folder)
         path = replay.folder
-    files_per_batch = max(math.ceil(len(Files(spark, path).names("")) / REPLAY_BATCHES), 1)
+    files_per_batch = min(max(round(Files(spark, path).count() / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -42,7 +42,7 @@ def _land_in_order(table: DataFrame, arrival_col: str, folder: str) -> None:
     table.repartitionByRange(REPLAY_BATCHES * spark.sparkContext.defaultParallelism, arrival_col).write.parquet(folder)
     # A file stream takes the oldest files first.
     files, now = Files(spark, folder), int(time.time())
-    for age, name in enumerate(reversed(files.names(""))):
+    for age, name in enumerate(reversed(files.names())):
         files.set_modified(name, (now - age) * 1000)
 
 

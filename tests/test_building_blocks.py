@@ -56,13 +56,17 @@ def test_the_latest_row_is_taken_whole(spark):
     assert rows_of(latest(rows, ["key"], "step", "count(*) AS n")) == [(1, 2, None, 3)]
 
 
-def test_only_a_side_that_is_measured_to_be_small_is_marked_for_broadcast(skewed, monkeypatch):
-    def marked(side):
-        return "strategy=broadcast" in plan_of(side, "extended")
-
-    assert marked(joins.broadcast_if_small(skewed)) and marked(joins.stage_for_join(skewed))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert not marked(joins.broadcast_if_small(skewed)) and not marked(joins.stage_for_join(skewed))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("measure", [joins.Lookup.stored, joins.Lookup.computed])
+@pytest.mark.parametrize("max_bytes, strategy", [(1000, "strategy=broadcast"), (10, "_salt")])
+def test_a_lookup_is_broadcast_if_small_and_salted_if_not(
+    spark, skewed, monkeypatch, how, measure, max_bytes, strategy
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    teams = frame(spark, [("hot", 1), ("b", None), ("absent", 3)], "team string, rating int")
+    joined = measure(teams).join(skewed, ["team"], how)
+    assert [way for way in ("strategy=broadcast", "_salt") if way in plan_of(joined, "extended")] == [strategy]
+    assert_same(joined, skewed.join(teams, "team", how))
 
 
 @pytest.mark.parametrize("max_inline_entries", [0, 100])
@@ -74,7 +78,9 @@ def test_a_dictionary_keeps_order_repeats_and_nulls(spark, max_inline_entries):
     assert [row[2] for row in rows_of(found)] == [None, [], [None], [1, None, 2, 1], [1, None, 2, 1]]
 
 
-@pytest.mark.parametrize("job", ["sentiment_table", "key_phrases", "collect_search_posts", "stream_sliding_volume"])
+@pytest.mark.parametrize(
+    "job", ["sentiment_table", "key_phrases", "post_keywords", "ingest_counts", "stream_sliding_volume"]
+)
 def test_jobs_give_the_same_result_when_nothing_is_small_enough_to_ship(spark, awkward_tables, monkeypatch, job):
     monkeypatch.setattr(dictionary, "MAX_INLINE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

@@ -15,7 +15,7 @@ from postlens.runtime import DataCheckError
 from postlens.sources.cursors import Cursors
 from postlens.sources.feed_store import FeedStore
 from postlens.sources.published import Table
-from tests.support import assert_same, at, query, rows_of, stopped_at, stored_post, write_tables
+from tests.support import assert_same, at, data_files, query, rows_of, stopped_at, stored_post, write_tables
 
 
 def search_result(post, when, text="ada", fetched="2024-03-09", favorites=0):
@@ -64,7 +64,7 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, output):
 
 def test_a_batch_applied_in_pieces_and_again_is_stored_once(spark, awkward_tables, output):
     inputs, store = Inputs(spark, awkward_tables), FeedStore(spark, f"{output}/feeds")
-    store.load(inputs.posts())
+    store.start_with(inputs.posts())
     loaded = set(store.read().inputFiles())
     official = collection.timeline_since(inputs.table("timeline_posts"), inputs.table("tracked_accounts"))
     store.append_new(collection.new_post_batch(official))
@@ -77,11 +77,29 @@ def test_a_batch_applied_in_pieces_and_again_is_stored_once(spark, awkward_table
     assert stored.where("(clean_text IS NULL) != (full_text IS NULL)").isEmpty()
 
 
+def test_an_append_reads_only_the_days_whose_ids_it_could_repeat(spark, tmp_path, output, caplog):
+    caplog.set_level(logging.INFO, "postlens")
+    stored = [stored_post(post, "stored", when=f"2024-03-0{post}") for post in (1, 2)]
+    results = [search_result(2, "2024-03-08"), search_result(3, "2024-03-08")]
+    inputs = Inputs(
+        spark, write_tables(tmp_path, stored_posts=stored, public_posts=results, candidates=[("ada", "ada")])
+    )
+    store = FeedStore(spark, f"{output}/feeds")
+    store.start_with(inputs.posts())
+    # The first day's file is corrupted on purpose: reading it would fail the job.
+    (first_day,) = (file for file in data_files(output) if "day=2024-03-01" in file.parts)
+    first_day.write_text("unreadable")
+
+    added = storage.collect_into_store(spark, inputs, output, None).read(["2024-03-08"])
+    assert rows_of(added.select("str_id")) == [("id_3",)]
+    assert "1 new public posts for ada" in caplog.text
+
+
 def test_an_upsert_rewrites_only_the_days_that_change(spark, tmp_path, output):
     stored = [stored_post(post, "stored text", when=f"2024-03-0{post}", counts=(5, 0)) for post in (1, 2)]
     results = [search_result(1, "2024-03-01", favorites=None), search_result(2, "2024-03-08", favorites=4)]
     tables = write_tables(tmp_path, stored_posts=stored, public_posts=results, candidates=[("ada", "ada")])
-    with stopped_at(FeedStore, "_report_new"):
+    with stopped_at(FeedStore, "_account_for"):
         storage.upsert_engagement(spark, tables, output)
     untouched = FeedStore(spark, f"{output}/feeds").read(["2024-03-01"]).inputFiles()
 

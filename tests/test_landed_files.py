@@ -35,7 +35,8 @@ def tiny_splits(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_files_are_cut_into_their_records(spark, tmp_path, tiny_splits, line_end):
-    names = ["a b+c.csv", "d.csv"]
+    names = ["a b+c%41.csv", "older/a b+c%41.csv"]
+    (tmp_path / "older").mkdir()
     for name in [*names, "ignored.txt"]:
         (tmp_path / name).write_bytes(line_end.join([*RECORDS, ""]).encode())
     found = [row[1:] for row in rows_of(read_csv_records(spark, str(tmp_path)))]

@@ -43,7 +43,8 @@ def test_appending_keeps_the_rows_and_commits_the_notes(spark, output, table, ro
 
 def test_rows_that_fail_their_check_are_never_seen(spark, output, table, rows):
     with pytest.raises(DataCheckError, match="expected 5 rows, found 1"):
-        table.replace(rows((FIRST, "x", 9)), check=lambda written: require_count("test", 5, written.count()))
+        with table.replacing(rows((FIRST, "x", 9))) as draft:
+            require_count("test", 5, draft.read().count())
     assert Table(spark, output).read().count() == 2
 
 

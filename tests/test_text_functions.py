@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from postlens.functions import tokens
 from postlens.functions.cleaning import clean_text, squeeze_repeats
 from postlens.functions.posts import day_bounds, minute_of, prefixed_id, wall_clock, week_of
+from postlens.operators.annotation import annotate, english_stop_words
+from postlens.operators.dictionary import Dictionary
 from tests.support import at, frame
 
 # A text, cleaned with the repaired link trim, and cleaned with the legacy one.
@@ -84,6 +86,14 @@ def test_phrases_come_by_length_then_position(spark, text, expected):
     assert words.select(tokens.cumulative_ngrams("words")).first()[0] == expected
 
 
+def test_the_chain_lists_each_content_word_twice_and_each_stop_word_once(spark):
+    forms = frame(spark, [("votes", "vote"), ("counted", "count")], "form string, lemma string")
+    posts = frame(spark, [("The votes counted",)], "full_text string")
+    post = annotate(posts, Dictionary(forms, "form", "lemma"), english_stop_words(spark)).first()
+    assert (post.unigrams, post.text_length) == (["vote", "count"], 2)
+    assert post.terms == ["vote", "count", "the", "vote", "count", "the_vote", "vote_count", "the_vote_count"]
+
+
 def test_ids_lose_no_digit(spark):
     assert spark.range(1).select(prefixed_id(F.lit(1300000000000000001))).first()[0] == "id_1300000000000000001"
 
