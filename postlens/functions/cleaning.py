@@ -22,16 +22,20 @@ def strip_mentions(text: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, RETWEET_MARKER, ""), MENTION, "")
 
 
-def strip_links(text: Column | str, legacy_trim: bool = True) -> Column:
-    """Delete links, then the link marker at either end.
+def strip_links(text: Column | str) -> Column:
+    """Delete web links, then shortened ones."""
+    return F.regexp_replace(F.regexp_replace(text, WEB_LINK, ""), SHORT_LINK, "")
+
+
+def trim_link_marker(text: Column | str, legacy_trim: bool = True) -> Column:
+    """Delete the link marker at either end.
 
     The legacy trim, with which existing feeds were cleaned, strips the marker's *characters*, so a
     final "win" becomes "w". Without it only a whole marker is removed.
     """
-    unlinked = F.regexp_replace(F.regexp_replace(text, WEB_LINK, ""), SHORT_LINK, "")
     if legacy_trim:
-        return F.btrim(unlinked, F.lit(LINK_MARKER))
-    return F.regexp_replace(unlinked, rf"\A\Q{LINK_MARKER}\E|\Q{LINK_MARKER}\E\z", "")
+        return F.btrim(text, F.lit(LINK_MARKER))
+    return F.regexp_replace(text, rf"\A\Q{LINK_MARKER}\E|\Q{LINK_MARKER}\E\z", "")
 
 
 def unwrap_hashtags(text: Column | str) -> Column:
@@ -45,8 +49,8 @@ def blank_punctuation(text: Column | str) -> Column:
 
 
 def collapse_spaces(text: Column | str) -> Column:
-    """Replace each run of white space by one space, without trimming."""
-    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+    """Replace each run of white space that is not just one space by one, without trimming."""
+    return F.regexp_replace(text, f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))", " ")
 
 
 def strip_digits(text: Column | str) -> Column:
@@ -55,8 +59,14 @@ def strip_digits(text: Column | str) -> Column:
 
 
 def lower_prose(text: Column | str, legacy_trim: bool = True) -> Column:
-    """What the author wrote, without mentions and links, in lower case."""
-    return F.lower(strip_links(strip_mentions(text), legacy_trim))
+    """What the author wrote, without mentions and links, in lower case.
+
+    A plain search, which costs far less than a pattern, spares most posts most of the patterns.
+    """
+    raw = F.col(text) if isinstance(text, str) else text
+    unnamed = F.when(raw.contains("@"), strip_mentions(raw)).otherwise(raw)
+    unlinked = F.when(raw.contains("http") | raw.contains("/"), strip_links(unnamed)).otherwise(unnamed)
+    return F.lower(trim_link_marker(unlinked, legacy_trim))
 
 
 def clean_text(text: Column | str, legacy_trim: bool = True) -> Column:

@@ -15,8 +15,9 @@ def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
 
 
 def _letters_between(text: Column | str, separators: str) -> Column:
-    """Split at the separators, keep only the letters of each piece and drop the empty pieces."""
-    return _matches(F.regexp_replace(text, rf"[^\p{{L}}{separators}]+", ""), f"[^{separators}]+")
+    """Split at the separators, which are no letters, and keep the letters of each piece that has any."""
+    # Looking behind tests only the few non-letters against the long class of separators.
+    return _matches(F.regexp_replace(text, rf"\P{{L}}(?<![{separators}])", ""), r"\p{L}+")
 
 
 def tokenize(text: Column | str) -> Column:
@@ -36,7 +37,7 @@ def raw_words(text: Column | str) -> Column:
 
 def cleaned_words(cleaned: Column | str) -> Column:
     """The normalized tokens of text that is cleaned already."""
-    return F.array_remove(F.split(F.regexp_replace(cleaned, r"[^\p{L} ]+", ""), " "), "")
+    return F.array_remove(F.split(F.regexp_replace(cleaned, r"\P{L}(?<! )", ""), " "), "")
 
 
 def post_words(text: Column | str) -> Column:
@@ -44,7 +45,10 @@ def post_words(text: Column | str) -> Column:
 
     Hashtag marks and digits are no letters, so they need no pass of their own.
     """
-    return _letters_between(lower_prose(text), PUNCTUATION + WHITE_SPACE)
+    prose = lower_prose(text)
+    for letter in filter(str.isalpha, PUNCTUATION):
+        prose = F.replace(prose, F.lit(letter), F.lit(" "))
+    return _letters_between(prose, PUNCTUATION + WHITE_SPACE)
 
 
 def search_words(text: Column | str) -> Column:

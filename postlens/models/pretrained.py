@@ -7,11 +7,11 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.files import Files
 from postlens.functions.labels import LABELS
 from postlens.models import network_task
 from postlens.models.classifier import with_probabilities
 from postlens.models.network_task import NetworkTask
-from postlens.sources.files import Files
 
 # The task's code travels with the query, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(network_task)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.operators.annotation import DEFAULT_TAG
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import Lookup
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 # What the tagger sees of a lemma. A feature is a template's name, '=' and the value, such as "before=the".
 TEMPLATES = {
@@ -49,7 +49,8 @@ class ContextTagger:
         totals = summarize(counts, ["template", "tag"], "sum(n) AS n_tag", "count(*) AS n_values").selectExpr(
             "*", "sum(n_tag) OVER (PARTITION BY template) AS n_tokens"
         )
-        evidence = Lookup.computed(totals).join(counts, ["template", "tag"]).selectExpr(
+        in_proportion = Lookup.computed(totals).join(counts, ["template", "tag"])
+        evidence = in_proportion.selectExpr(
             "feature", "tag", "ln(1 + n / sum(n) OVER (PARTITION BY feature) * n_tokens / n_values) AS weight"
         )
         biases = summarize(totals, ["tag"], "ln(max(n_tag)) + sum(ln(n_values / (n_tag + n_values))) AS weight")

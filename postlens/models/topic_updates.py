@@ -18,8 +18,8 @@ from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import Lookup
 from postlens.operators.ranking import top_k
 from postlens.runtime import in_parallel
+from postlens.scratch import stage
 from postlens.sources.published import Table
-from postlens.sources.scratch import stage
 from postlens.sources.tables import no_rows
 
 # Weight of the old counts after one more day: they halve in about two weeks.
@@ -27,6 +27,8 @@ DAILY_RETENTION = 0.95
 # Count that every term is credited with in every topic, so that no topic rules a term out.
 TERM_PRIOR = 0.01
 FOLD_IN_ITERATIONS = 10
+# Now and then a fit merges two themes, and no update would part them, so the better of two is kept.
+RANDOM_STARTS = 2
 
 _SUMMED_USES = f"array({', '.join(f'sum(uses[{topic}])' for topic in range(N_TOPICS))})"
 _EVEN_MIX = f"array_repeat(1D / {N_TOPICS}, {N_TOPICS})"
@@ -88,7 +90,8 @@ class TopicTracker:
 
     def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
         def fit(corpus: Corpus) -> DataFrame:
-            terms = TopicModel.fit(corpus, seed=self._seed).top_terms(corpus.vocabulary_size)
+            fits = [TopicModel.fit(corpus, seed=self._seed + start) for start in range(RANDOM_STARTS)]
+            terms = max(fits, key=lambda model: model.log_likelihood(corpus)).top_terms(corpus.vocabulary_size)
             counts = terms.selectExpr("term", "topic", f"weight * {corpus.n_tokens} / {N_TOPICS} AS uses")
             uses = summarize(counts, ["term"], "sort_array(collect_list(struct(topic, uses))).uses AS uses")
             return uses.select(F.lit(corpus.name).alias("subject"), "term", "uses")

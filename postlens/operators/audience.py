@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from postlens.functions.labels import label_counts, polarity
 from postlens.functions.posts import day_of, week_of
 from postlens.operators.grouping import summarize
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 AUTHOR_SUBJECT = ["author_id", "subject"]
 

@@ -13,7 +13,7 @@ from postlens.operators.accounts import of_tracked_accounts
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import latest, summarize, unnest
 from postlens.operators.ranking import leading_rows, top_k
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 SEARCH_LANGUAGE = "en"
 DAILY_SEARCH_LIMIT = 10_000

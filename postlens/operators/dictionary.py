@@ -8,11 +8,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.operators.grouping import summarize
 from postlens.operators.joins import Lookup
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 MAX_INLINE_ENTRIES = 50_000
 MAX_INLINE_BYTES = 4 * 1024 * 1024
-ENTRIES_PER_SLOT = 3
+ENTRIES_PER_SLOT = 2
 
 
 class Dictionary:

@@ -11,7 +11,7 @@ from postlens.functions.tokens import hashtags, mentions
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import ROWS_PER_SHARD, Lookup, every_shard, own_shard, shard_count
 from postlens.operators.layout import shuffle_partitions
-from postlens.sources.scratch import checkpoint, stage
+from postlens.scratch import checkpoint, stage
 
 ITERATIONS_PER_STAGING = 5
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.operators.grouping import summarize
 from postlens.operators.joins import Lookup, with_group_value
 from postlens.operators.layout import in_ranges
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 Order = Sequence[Column | str]
 

@@ -31,7 +31,14 @@ def analyse_posts(
 ) -> DataFrame:
     """Add ``clean_text``, ``text_length`` and ``label`` to every post, in one pass over its text."""
     require_columns(posts, [text_col])
-    worded = with_clean_text(posts, text_col).withColumn("words", cleaned_words("clean_text"))
+    return analyse_cleaned(with_clean_text(posts, text_col), model, lemmas, stop_words, text_col)
+
+
+def analyse_cleaned(
+    posts: DataFrame, model: SentimentModel, lemmas: Dictionary, stop_words: Dictionary, text_col: str = "full_text"
+) -> DataFrame:
+    """``analyse_posts`` for posts that have their ``clean_text`` already, as those in the feed store do."""
+    worded = posts.withColumn("words", cleaned_words("clean_text"))
     measured = remove_stopwords(lemmatize(worded, lemmas), stop_words).drop("lemmas", "unigrams")
     return model.score(measured, text_col).drop("words")
 

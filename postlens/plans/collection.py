@@ -10,10 +10,10 @@ from postlens.operators import collection
 from postlens.operators.annotation import with_clean_text
 from postlens.operators.layout import in_ranges
 from postlens.plans.inputs import Inputs
+from postlens.scratch import output_folder, stage
 from postlens.sources.cursors import Cursors
 from postlens.sources.feed_store import FeedStore
 from postlens.sources.published import Table
-from postlens.sources.scratch import output_folder, stage
 
 
 def collect_timelines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from postlens.operators import estimates
 from postlens.operators.grouping import summarize
 from postlens.operators.sentiment import score_sentiment
 from postlens.plans.inputs import Inputs
+from postlens.scratch import output_folder
 from postlens.sources.published import publish
-from postlens.sources.scratch import output_folder
 
 
 def approx_audience_size(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

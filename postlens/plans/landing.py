@@ -11,10 +11,10 @@ from postlens.operators.ranking import number_rows
 from postlens.operators.sentiment import sentiment_columns
 from postlens.plans.inputs import Inputs
 from postlens.runtime import in_parallel, require_count
+from postlens.scratch import output_folder, stage
 from postlens.sources.landed import read_csv_records, read_json_lines
 from postlens.sources.published import Table, publish
 from postlens.sources.records import parse_exports, parse_statuses
-from postlens.sources.scratch import output_folder, stage
 from postlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)

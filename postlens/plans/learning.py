@@ -9,8 +9,8 @@ from postlens.operators import ratings
 from postlens.operators.annotation import with_words
 from postlens.operators.sentiment import SentimentModel, score_sentiment
 from postlens.plans.inputs import Inputs
+from postlens.scratch import output_folder, stage
 from postlens.sources.published import Release, publish
-from postlens.sources.scratch import output_folder, stage
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from postlens.operators.ranking import number_rows
 from postlens.operators.sentiment import SentimentModel
 from postlens.plans.inputs import Inputs
 from postlens.runtime import require_columns, require_count
+from postlens.scratch import output_folder, stage
 from postlens.sources.published import Table, publish
-from postlens.sources.scratch import output_folder, stage
 from postlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)

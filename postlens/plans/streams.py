@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.feeds import PUBLIC
 from postlens.plans.inputs import Inputs
-from postlens.sources.scratch import output_folder
+from postlens.scratch import output_folder
 from postlens.sources.tables import SCHEMAS, table_path
 from postlens.streaming import accounts, posts, sentiment
 from postlens.streaming.batches import landed_stream

@@ -8,8 +8,8 @@ from postlens.models.tagger import ContextTagger
 from postlens.operators import annotation
 from postlens.operators.vocabulary import TermEncoder, as_arrays, heaviest_terms, learn_vocabulary, with_rarity
 from postlens.plans.inputs import Inputs
+from postlens.scratch import output_folder, stage
 from postlens.sources.published import Table, publish
-from postlens.sources.scratch import output_folder, stage
 
 
 def clean_posts(spark: SparkSession, tables: str, legacy_trim: bool = True) -> DataFrame:

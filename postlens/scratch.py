@@ -8,8 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postlens.files import Files
 from postlens.runtime import runs_in_one_process
-from postlens.sources.files import Files
 
 log = logging.getLogger(__name__)
 

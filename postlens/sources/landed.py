@@ -6,10 +6,10 @@ Files are read line by line, so one huge file is split across tasks like any oth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.files import Files
 from postlens.operators.grouping import running, summarize
 from postlens.operators.ranking import close_gaps
-from postlens.sources.files import Files
-from postlens.sources.scratch import stage
+from postlens.scratch import stage
 
 # A CSV field by RFC 4180. The quantifiers never backtrack, so a long text needs no deep recursion.
 QUOTED_TEXT = '(?:[^"]++|"")*+'

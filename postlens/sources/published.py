@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.sources.files import Files
+from postlens.files import Files
 from postlens.sources.tables import no_rows
 
 COMMITS = "_commits"

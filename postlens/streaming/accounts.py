@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import minute_of
 from postlens.operators.collection import exclude_retweets
 from postlens.operators.grouping import latest, summarize
+from postlens.scratch import stage
 from postlens.sources.published import Table
-from postlens.sources.scratch import stage
 from postlens.streaming.batches import has_taken, id_range, merge_batch, run_available, unseen
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.files import Files
+from postlens.files import Files
 from postlens.sources.published import Release, Table
 
 # Post ids rise with time, and those that agree above this bit span about three days.

@@ -9,8 +9,8 @@ from postlens.functions.posts import ID_PREFIX, week_of
 from postlens.operators.activity import first_rows
 from postlens.operators.grouping import latest, summarize
 from postlens.operators.sentiment import SentimentModel, score_sentiment
+from postlens.scratch import stage
 from postlens.sources.published import Table
-from postlens.sources.scratch import stage
 from postlens.streaming.batches import id_range, merge_batch, run_available
 
 

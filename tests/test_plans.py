@@ -49,7 +49,7 @@ def test_work_on_single_posts_needs_no_shuffle_and_no_python(plan, job):
 @pytest.mark.parametrize("job", [*RANKING_JOBS, *SUMMARY_JOBS, "lemmatize_and_tag", "score_sentiment_lexicon"])
 def test_text_is_cleaned_once_and_nothing_is_joined_without_a_key(plan, job):
     text = plan(job)
-    assert text.count("RT[") == 1
+    assert text.count("[link]") == 1
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from postlens import scratch
 from postlens.runtime import DataCheckError, require_count
-from postlens.sources import scratch
 from postlens.sources.published import Release, Table
 from tests.support import data_files, frame, rows_of
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postlens.functions import tokens
+from postlens.functions import cleaning, tokens
 from postlens.functions.cleaning import clean_text, squeeze_repeats
 from postlens.functions.posts import day_bounds, minute_of, prefixed_id, wall_clock, week_of
 from postlens.operators.annotation import annotate, english_stop_words
@@ -66,6 +66,15 @@ def test_shortcuts_find_the_same_words_as_the_plain_rule(spark, values):
         assert light == letters(text.lower().split())
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(texts)
+def test_skipping_patterns_changes_no_text(spark, values):
+    every_pattern = F.lower(cleaning.trim_link_marker(cleaning.strip_links(cleaning.strip_mentions("text"))))
+    joined_by_deletion = ["bit.ly@ab/x", "bit@ab.ly/x", "ht@abRT @cd tp:x", "httpRT @ab:x"]
+    results = apply(spark, [*values, *joined_by_deletion], cleaning.lower_prose("text"), every_pattern)
+    assert all(skipping == plain for skipping, plain in results)
+
+
 def test_squeezing_counts_code_points_and_spares_line_feeds(spark):
     cases = {
         "sooooo goood!!!! aa": "soo good!! aa",
