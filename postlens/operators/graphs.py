@@ -103,7 +103,7 @@ def hashtag_positivity(scored: DataFrame, iterations: int = 10, rows_per_shard:
         ["hashtag"],
         "sum(n) AS n_posts",
         "sum(n - n_neutral) AS n_polar",
-        "sum(n_positive) / sum(n) AS fixed_part",
+        "sum(n_positive) AS fixed_total",
         "sum(n_positive + n_neutral / 2) / sum(n) AS positivity",
         "count_if(n_neutral > 0) AS n_sets",
     )
@@ -112,11 +112,11 @@ def hashtag_positivity(scored: DataFrame, iterations: int = 10, rows_per_shard:
         Lookup.stored(tags)
         .join(uses.where("n_neutral > 0"), ["hashtag"])
         .withColumn("shard", own_shard("set_id", "n_shards"))
-        .selectExpr("set_id", "hashtag", "shard", "n_shards", "fixed_part", "n_neutral / n_posts AS share")
+        .select("set_id", "n_neutral", "hashtag", "shard", "n_shards", "fixed_total", "n_posts")
     )
     moving = _propagate(tags.where("n_sets > 0"), stage(memberships), iterations - 1)
     return tags.join(moving.selectExpr("hashtag", "positivity AS moved"), "hashtag", "left").selectExpr(
-        "hashtag", "n_posts", "n_polar", "least(coalesce(moved, positivity), 1) AS positivity"
+        "hashtag", "n_posts", "n_polar", "coalesce(moved, positivity) AS positivity"
     )
 
 
@@ -127,7 +127,8 @@ def _propagate(tags: DataFrame, memberships: DataFrame, iterations: int) -> Data
         sets = memberships.join(values, ["hashtag", "shard"]).selectExpr(
             "*", "avg(positivity) OVER (PARTITION BY set_id) AS set_value"
         )
-        tags = summarize(sets, ["hashtag", "n_shards"], "max(fixed_part) + sum(share * set_value) AS positivity")
+        mean = "(max(fixed_total) + sum(n_neutral * set_value)) / max(n_posts)"
+        tags = summarize(sets, ["hashtag", "n_shards"], f"{mean} AS positivity")
         if iteration % ITERATIONS_PER_STAGING == 0:
             tags = stage(tags)
     return tags

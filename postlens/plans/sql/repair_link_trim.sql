@@ -2,7 +2,7 @@ WITH repaired AS (
     SELECT row_id,
            lower(regexp_replace(regexp_replace(${unlinked_text}, '^\[link\]', ''), '\[link\]$', ''))
                .regexp_replace('#([^\t-\r\x1c-\x20\x85\p{Z}]+)', '\1', 'g')
-               .regexp_replace('[\x21\x22\x24-\x2f\x3a-\x40\x5b\x5d-\x60\x7b-\x7e•â]+', ' ', 'g')
+               .regexp_replace('[!"$%&''()*+,\-./:;<=>?@\[\]^_`{|}~•â]+', ' ', 'g')
                .regexp_replace('[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')
                .regexp_replace('[0-9]+', '', 'g') AS clean_text
     FROM stored_posts

@@ -35,7 +35,7 @@ TEXTS = [
     "line one\r\nline two\nthree\rfour\n\n\n\n",
     "bare\rreturn",
     "  outer spaces  ",
-    "sooooo goood!!!! 😀😀😀😀 aa 🤦\u200d♀️ 𝒜𝒷𝒸 𐐀𐐀𐐀",
+    "sooooo goood!!!! 😀😀😀😀 aa 🤦\u200d♀\ufe0f 𝒜𝒷𝒸 𐐀𐐀𐐀",
     "donâ€™t • château e\u0301 ПРИВЕТ ネけ ２０２４ Straße a\x1cb\x85c",
     "big tax plan tax plan quickly walking walked the votes was",
     "Ada Quill and Bo Ürn on taxes; bo urn",

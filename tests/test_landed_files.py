@@ -1,16 +1,18 @@
 """Loading folders of files, and exporting them. The corrupted records are made up for the tests."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
 
 from postlens.plans.landing import read_csv_exports, read_json_statuses, score_csv_exports
+from postlens.plans.master import publish_master_files
 from postlens.plans.storage import export_feeds_csv
 from postlens.sources.landed import read_csv_records
 from postlens.sources.published import Release, Table
 from tests.awkward_tables import JSON_BODIES
-from tests.support import in_file_order, query, rows_of
+from tests.support import in_file_order, query, rows_of, stored_post, write_tables
 
 RECORDS = [
     ",str_id,created_at,full_text,favorite_count,retweet_count",
@@ -81,3 +83,13 @@ def test_an_export_is_ordinary_csv_in_row_order_and_replaces_the_last(spark, sma
 
     loaded = read_csv_exports(spark, awkward_tables, files=str(folder)).where("status != 'header'")
     assert rows_of(loaded.select("row_index", "full_text")) == expected
+
+
+def test_every_mix_of_troublesome_characters_survives_csv(spark, tmp_path):
+    characters = ["", "a", ",", '"', "\\", " ", "\n", "\r", "\0", "#", "\ufeff", "\x85", "\u2028"]
+    texts = sorted({"".join(mix) for mix in itertools.product(characters, repeat=3)})
+    tables = write_tables(tmp_path, stored_posts=[stored_post(-row_id, text) for row_id, text in enumerate(texts)])
+    exported = rows_of(export_feeds_csv(spark, tables).select("row_index", "full_text"))
+    assert [text for _, text in exported] == [text or None for text in texts]
+    published = rows_of(publish_master_files(spark, tables, file_format="csv").selectExpr("-row_id", "full_text"))
+    assert [text for _, text in published] == texts

@@ -28,15 +28,15 @@ CLEANING_CASES = [
     ("Top 10 of 2020", "top  of ", "top  of "),
     ("mail bob@example.com @a @9z", "mail bob com a z", "mail bob com a z"),
     ("a\\b [c] château • don’t", "a\\b c ch teau don’t", "a\\b c ch teau don’t"),
-    ("A  B\nC", "a b c", "a b c"),
+    ("A\u00a0\u00a0B\nC", "a b c", "a b c"),
     ("Q&amp;A", "q amp a", "q amp a"),
     ("LINK 😀", "link 😀", "link 😀"),
-    ("ΟΔΟΣ İZ", "οδος i̇z", "οδος i̇z"),
+    ("ΟΔΟΣ İZ", "οδος i\u0307z", "οδος i\u0307z"),
     ("", "", ""),
     (None, None, None),
 ]
 
-PIECES = [*string.punctuation, *" \n ​\x1cabinZ7âÉ•’😀𝒜́", "RT ", "@ab", "http", "bit.ly/", "[link]"]
+PIECES = [*string.punctuation, *" \n\u00a0\u200b\x1cabinZ7âÉ•’😀𝒜\u0301", "RT ", "@ab", "http", "bit.ly/", "[link]"]
 texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=40, max_size=40)
 
 
