@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlens.feeds import FEED, OFFICIAL, POST_FIELDS, POST_KEY, PUBLIC
 from postlens.functions.posts import day_bounds, day_of, minute_of, prefixed_id
 from postlens.functions.tokens import search_words
-from postlens.operators.accounts import of_tracked_accounts
+from postlens.operators.accounts import TrackedAccounts
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import latest, summarize, unnest
 from postlens.operators.ranking import leading_rows, top_k
@@ -43,9 +43,18 @@ def exclude_retweets(posts: DataFrame) -> DataFrame:
 
 
 def timeline_since(fetches: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each tracked account's original posts beyond its ``since_id``, as they were last fetched."""
-    posts = exclude_retweets(conform_timeline(latest(fetches, ["id"], "fetched_at")))
-    return of_tracked_accounts(posts, accounts).where("since_id IS NULL OR id > since_id")
+    """Each tracked account's original posts beyond its ``since_id``, as they were last fetched.
+
+    A pass over ids and handles finds the least id that may be wanted. No text below it is shuffled,
+    so a daily run moves what is new and not all that has ever landed.
+    """
+    tracked = TrackedAccounts(accounts)
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return tracked.pair_with(exclude_retweets(rows)).where("since_id IS NULL OR id > since_id")
+
+    (least_id,) = wanted(fetches).selectExpr("min(id)").collect()[0]
+    return conform_timeline(wanted(latest(fetches.where(F.col("id") >= least_id), ["id"], "fetched_at")))
 
 
 def high_water_marks(accounts: DataFrame, new_posts: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def top_hashtags(scored: DataFrame, k: int = 10) -> DataFrame:
 def pasted_slogans(worded: DataFrame, k: int = 10) -> DataFrame:
     """Per subject, the ``k`` sequences of ``words`` that most different authors have posted, at least two."""
     posts = worded.where("author_id IS NOT NULL")
+    # Going through a generator keeps the optimizer from splitting every text again for the filter below.
     said = unnest(posts, ["subject", "author_id", "created_at"], F.array(F.array_join("words", " ")), "slogan")
     slogans = summarize(
         said.where("slogan != ''"),

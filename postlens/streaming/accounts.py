@@ -4,6 +4,8 @@ Where posts must be counted once, their keys go into a ``seen`` table. It is wri
 batch that is repeated after a stop finds the same posts new as the first time.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,42 +86,47 @@ def follow_sessions(fetches: DataFrame, root: str, pause_minutes: int = 30) -> D
     """
     sessions = Table(fetches.sparkSession, f"{root}/sessions", ["end_day"])
     seen = Table(fetches.sparkSession, f"{root}/seen", ["day"])
-    pause = f"INTERVAL {pause_minutes} MINUTES"
-
-    def unite(spans: DataFrame) -> DataFrame:
-        by_start = "PARTITION BY author_id ORDER BY session_start"
-        reached = f"max(session_end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        numbered = spans.selectExpr("*", f"session_start > {reached} + {pause} AS after_pause").selectExpr(
-            "*", f"count_if(after_pause) OVER ({by_start}) AS session"
-        )
-        return summarize(
-            numbered,
-            ["author_id", "session"],
-            "min(session_start) AS session_start",
-            "max(session_end) AS session_end",
-            "sum(n_posts) AS n_posts",
-            "max(end_day) AS end_day",
-        ).drop("session")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_taken(seen, batch_id):
             return
         posts = batch.selectExpr("author_id", "id", "posted_at", "date(posted_at) AS day")
         new_posts = stage(unseen(seen, posts.where("author_id IS NOT NULL")))
-        # Posts within one slot of a pause's length are in one session, so even the busiest account
-        # brings no more than a few dozen spans a day to the window that unites them.
-        spans = summarize(
-            new_posts,
-            ["author_id", F.floor(minute_of("posted_at") / pause_minutes).alias("slot")],
-            "min(posted_at) AS session_start",
-            "max(posted_at) AS session_end",
-            "count(*) AS n_posts",
-            "max(day) AS end_day",
-        ).drop("slot")
-        (first_day,) = new_posts.selectExpr(f"string(date(min(posted_at) - {pause}))").collect()[0]
-        within_reach = [day for day in sessions.parts if first_day and day >= first_day]
-        merge_batch(sessions, spans, unite, batch_id, within_reach)
+        (first_day,) = new_posts.selectExpr(f"date(min(posted_at) - INTERVAL {pause_minutes} MINUTES)").collect()[0]
+        within_reach = [day for day in sessions.parts if first_day and day >= first_day.isoformat()]
+        unite = partial(_unite_spans, pause_minutes=pause_minutes)
+        merge_batch(sessions, _spans(new_posts, pause_minutes), unite, batch_id, within_reach)
         seen.append(new_posts, batch_id=batch_id)
 
     run_available(fetches, root, handle)
     return sessions.read().drop("end_day")
+
+
+def _spans(posts: DataFrame, pause_minutes: int) -> DataFrame:
+    """An author's posts per slot of one pause's length, which are sure to be in the same session.
+
+    So even the busiest account brings only a few dozen rows a day to the window that unites them.
+    """
+    return summarize(
+        posts,
+        ["author_id", F.floor(minute_of("posted_at") / pause_minutes).alias("slot")],
+        "min(posted_at) AS session_start",
+        "max(posted_at) AS session_end",
+        "count(*) AS n_posts",
+        "max(day) AS end_day",
+    ).drop("slot")
+
+
+def _unite_spans(spans: DataFrame, pause_minutes: int) -> DataFrame:
+    """Merge an author's spans that overlap or lie no more than one pause apart."""
+    by_start = "PARTITION BY author_id ORDER BY session_start"
+    reached = f"max(session_end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = spans.selectExpr("*", f"session_start > {reached} + INTERVAL {pause_minutes} MINUTES AS after_pause")
+    return summarize(
+        marked.selectExpr("*", f"count_if(after_pause) OVER ({by_start}) AS session"),
+        ["author_id", "session"],
+        "min(session_start) AS session_start",
+        "max(session_end) AS session_end",
+        "sum(n_posts) AS n_posts",
+        "max(end_day) AS end_day",
+    ).drop("session")

@@ -24,29 +24,32 @@ def follow_daily_sentiment(posts: DataFrame, model: SentimentModel, root: str) -
     days = Table(posts.sparkSession, f"{root}/daily_sentiment", ["day"])
     post_id = F.expr(f"coalesce(try_cast(substr(str_id, {len(ID_PREFIX) + 1}) AS bigint), 0)")
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return summarize(counts, [*FEED, "day"], *summed_label_counts()).where("n_posts > 0")
-
-    def as_counts(rows: DataFrame, step: int) -> DataFrame:
-        labels = [f"IF(label = '{label}', {step}L, 0) AS n_{label}" for label in LABELS]
-        return rows.selectExpr(*FEED, "date(created_at) AS day", f"{step}L AS n_posts", *labels)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = score_sentiment(batch, model).select(*POST_KEY, "row_id", "created_at", "label", id_range(post_id))
         arrivals = stage(first_rows(labelled))
         touched = scored.parts_of(arrivals)
-        changes = as_counts(arrivals, 1)
+        changes = _as_counts(arrivals, 1)
         if scored.exists:
             # Of a post that is both stored and in the batch, the row with the larger id gives way.
             rivals = latest(scored.read(touched).unionByName(arrivals), POST_KEY, "row_id", "count(*) AS n_rows")
-            changes = changes.unionByName(as_counts(rivals.where("n_rows > 1"), -1))
-        merge_batch(days, stage(summarize(changes, [*FEED, "day"], *summed_label_counts())), add_up, batch_id)
+            changes = changes.unionByName(_as_counts(rivals.where("n_rows > 1"), -1))
+        merge_batch(days, stage(_by_day(changes)), lambda counts: _by_day(counts).where("n_posts > 0"), batch_id)
         merge_batch(scored, arrivals, first_rows, batch_id, touched)
 
     run_available(posts, root, handle)
     return days.read().withColumn("net_sentiment", net_sentiment())
 
 
+def _as_counts(posts: DataFrame, step: int) -> DataFrame:
+    """Each labelled post as what it adds to its day's counts, or with a ``step`` of -1 takes from them."""
+    labels = [f"IF(label = '{label}', {step}L, 0) AS n_{label}" for label in LABELS]
+    return posts.selectExpr(*FEED, "date(created_at) AS day", f"{step}L AS n_posts", *labels)
+
+
+def _by_day(counts: DataFrame) -> DataFrame:
+    return summarize(counts, [*FEED, "day"], *summed_label_counts())
+
+
 def follow_sliding_volume(posts: DataFrame, model: SentimentModel, root: str, hours: int = 6) -> DataFrame:
     """Keep label counts per subject in windows that start on every full hour, rewriting only changed weeks.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postlens.operators import dictionary, graphs, joins, ranking
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import latest, running
+from postlens.operators.layout import in_ranges
 from postlens.plans.catalog import JOBS
 from postlens.plans.inputs import Inputs
 from postlens.plans.sql import statement
@@ -24,6 +25,11 @@ def skewed(spark):
     return frame(spark, [*rows, (400, "single", 1, None)], "key bigint, team string, level bigint, amount bigint")
 
 
+def test_a_hot_group_is_cut_into_even_ranges(skewed):
+    sizes = [n for _, n in rows_of(in_ranges(skewed, "team", "level", "key").groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and max(sizes) < 1.3 * min(sizes)
+
+
 @pytest.mark.parametrize("within", [[], ["team"], ["amount"]])
 def test_numbering_agrees_with_a_window(skewed, within):
     order = [F.desc("level"), "key"]

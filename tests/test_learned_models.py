@@ -6,11 +6,13 @@ from collections import Counter
 
 import pytest
 
+from postlens.models.classifier import LearnedModel
 from postlens.models.tagger import ContextTagger
 from postlens.operators.annotation import tag_pos
 from postlens.operators.dictionary import Dictionary
 from postlens.plans.inputs import Inputs
 from postlens.plans.learning import score_sentiment_learned, train_sentiment_classifier
+from postlens.plans.scoring import sentiment_table
 from postlens.plans.sql import statement
 from postlens.plans.text import tag_pos_in_context
 from postlens.sources.published import Release, Table
@@ -33,6 +35,9 @@ def test_the_saved_classifier_beats_the_commonest_label_on_held_out_posts(spark,
     versions = Table(spark, f"{output}/scores").read().select("model_version").distinct()
     assert rows_of(versions) == [(Release(spark, f"{output}/model").name,)]
 
+    table = sentiment_table(spark, medium_tables, model=LearnedModel.load(Release(spark, f"{output}/model").folder))
+    assert dict(rows_of(table.select("row_id", "sentiment_score"))) == labels
+
 
 def test_only_the_text_decides_a_learned_score(spark, awkward_tables):
     texts, by_text = dict(rows_of(query(awkward_tables, "SELECT row_id, full_text FROM stored_posts"))), {}

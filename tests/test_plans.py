@@ -58,6 +58,10 @@ def test_rankings_cut_each_group_before_the_shuffle(plan, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan(job))
 
 
+def test_cursors_reach_the_scan_of_landed_timelines(plan):
+    assert "GreaterThanOrEqual(id," in plan("high_water_marks")
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("daily_official_sentiment")
     assert "EqualTo(channel,official)" in text
