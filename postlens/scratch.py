@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from postlens.files import Files
 from postlens.runtime import runs_in_one_process
@@ -41,7 +40,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a DataFrame once into the shared folder and return it as read from there.
 
     This cuts the lineage in a way that survives the loss of executors, lets each later reader prune
@@ -51,4 +50,6 @@ def stage(df: DataFrame, partition_by: Sequence[str] = (), read_as: StructType |
     root, name = shared_folder(spark), f"staged-{uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
     Files(spark, root).remove_at_exit(name)
-    return spark.read.schema(read_as or df.schema).parquet(f"{root}/{name}")
+    staged = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+    # Partition values must not be null, since Spark reads empty text back that way.
+    return staged.fillna("", list(partition_by)) if partition_by else staged

@@ -77,7 +77,9 @@ def test_sheets_equal_their_jobs_and_a_report_that_disagrees_is_not_published(
         assert_same(spark.read.parquet(f"{folder}/{sheet}"), query(awkward_tables, statement(job)))
 
 
-def test_a_csv_master_replaces_the_last_one_and_outlives_a_publish_that_stops(spark, small_tables, awkward_tables, output):
+def test_a_csv_master_replaces_the_last_one_and_outlives_a_publish_that_stops(
+    spark, small_tables, awkward_tables, output
+):
     master.publish_master_files(spark, small_tables, output)
     master.publish_master_files(spark, awkward_tables, output, file_format="csv")
     with stopped_at(master, "require_count"):

@@ -17,7 +17,7 @@ def results(spark, request):
         return JOBS[job](spark, tables).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
         for case in cases
