@@ -23,6 +23,11 @@ class Files:
         """Whether the root, which must exist, is a folder."""
         return self._system.getFileStatus(self._path("")).isDirectory()
 
+    def stamp(self) -> list[int]:
+        """The length and the time of the last change of the root, which must exist."""
+        status = self._system.getFileStatus(self._path(""))
+        return [status.getLen(), status.getModificationTime()]
+
     def count(self) -> int:
         """The number of entries in the root, without fetching their names."""
         return len(self._system.listStatus(self._path("")))
@@ -61,5 +66,10 @@ class Files:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
 
+    def remove_early(self, folder: str) -> None:
+        """Remove a folder now, but only if ``remove_at_exit`` was called for it."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def _path(self, relative: str):
         return self._new_path(f"{self._root}/{relative}")

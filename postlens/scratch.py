@@ -2,7 +2,9 @@
 
 import logging
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from postlens.runtime import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
+_temporary: ContextVar[list[tuple[Files, str]]] = ContextVar("temporary_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -49,7 +53,22 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     root, name = shared_folder(spark), f"staged-{uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
-    Files(spark, root).remove_at_exit(name)
+    files = Files(spark, root)
+    files.remove_at_exit(name)
+    _temporary.get([]).append((files, name))
     staged = spark.read.schema(df.schema).parquet(f"{root}/{name}")
     # Partition values must not be null, since Spark reads empty text back that way.
     return staged.fillna("", list(partition_by)) if partition_by else staged
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what this thread stages within the block as soon as the block ends."""
+    staged: list[tuple[Files, str]] = []
+    outer = _temporary.set(staged)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for files, name in staged:
+            files.remove_early(name)

@@ -5,6 +5,10 @@ midway loses both. Here every write goes to a new folder and becomes visible onl
 numbered file under ``_commits`` names it. Earlier folders are never changed or removed, so running
 readers are not disturbed; ``superseded()`` lists those that a retention policy may expire.
 
+The folders lie under ``_versions``, which Spark, Hive and Arrow skip, so a plain read of an output
+cannot unite its versions. Any program finds the current data in the last file under ``_commits``:
+its JSON field ``folders`` lists them, relative to the output.
+
 A handle keeps showing the state in which it was opened, plus its own writes. An output has one
 writer at a time: a handle that has fallen behind fails on its next write.
 """
@@ -13,7 +17,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.files import Files
+from postlens.sources import csv_files
 from postlens.sources.tables import no_rows
 
 COMMITS = "_commits"
+VERSIONS = "_versions"
 UNPARTITIONED = ""
 
+WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
+READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
+
 Parts = dict[str, list[str]]
 
 
@@ -35,6 +44,7 @@ class _Published:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions = f"{self.root}/{VERSIONS}"
         self._files = Files(spark, self.root)
         commits = self._files.names(COMMITS)
         self._state: dict[str, Any] = {"version": 0, "parts": {}, "notes": {}}
@@ -56,8 +66,8 @@ class _Published:
         used = {folder.split("/")[0] for folders in self._state["parts"].values() for folder in folders}
         next_write = self._write_prefix()
         return [
-            f"{self.root}/{name}"
-            for name in self._files.names()
+            f"{self._versions}/{name}"
+            for name in self._files.names(VERSIONS)
             if name.startswith("write=") and name < next_write and name not in used
         ]
 
@@ -73,7 +83,8 @@ class _Published:
 
     def _commit(self, parts: Parts, notes: dict[str, Any], **details: Any) -> None:
         version = self._state["version"] + 1
-        state = {"version": version, "parts": parts, "notes": {**self.notes, **notes}, **details}
+        folders = sorted(f"{VERSIONS}/{folder}" for own in parts.values() for folder in own)
+        state = {"version": version, "folders": folders, "parts": parts, "notes": {**self.notes, **notes}, **details}
         pending = f"{COMMITS}/.{uuid4().hex}"
         self._files.write(pending, json.dumps(state).encode())
         self._files.rename(pending, f"{COMMITS}/{version:08d}.json")
@@ -87,9 +98,14 @@ class Release(_Published):
     def draft(self, **notes: Any) -> Iterator[str]:
         """Give a new folder to fill. It becomes the current one if the block ends without an error."""
         write = self._new_write()
-        yield f"{self.root}/{write}"
+        yield f"{self._versions}/{write}"
         self._commit({UNPARTITIONED: [write]}, notes)
 
+    def annotate(self, **notes: Any) -> None:
+        """Change the notes and keep the folder."""
+        self._require_published()
+        self._commit(self._state["parts"], notes)
+
     @property
     def name(self) -> str:
         """A name that tells the current content from every other, such as ``v00000003-5f1c09ab``."""
@@ -99,7 +115,7 @@ class Release(_Published):
     @property
     def folder(self) -> str:
         """The current folder."""
-        return f"{self.root}/write={self.name}"
+        return f"{self._versions}/write={self.name}"
 
 
 @dataclass(frozen=True)
@@ -110,16 +126,28 @@ class Draft:
     notes: dict[str, Any]
 
 
+class _Layout(NamedTuple):
+    partition_by: list[str]
+    file_format: str
+
+
 class Table(_Published):
-    """A Parquet table that can be read, appended to and replaced part by part.
+    """A table of Parquet or CSV files that can be read, appended to and replaced part by part.
 
     A *part* is the rows that share a value of the first partition column, a date or a number. Rows
     are written by the tasks that hold them; ``layout.in_ranges`` keeps the number of files down.
+    A layout that is not given is that of the stored table. Only replacing everything can change it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_by: Sequence[str] | None = None, file_format: str | None = None
+    ):
         super().__init__(spark, root)
-        self._partition_by = self._state.get("partition_by", list(partition_by))
+        stored = self._stored_layout
+        self._partition_by = stored.partition_by if partition_by is None else list(partition_by)
+        self._layout = _Layout(self._partition_by, file_format or stored.file_format)
+        if self._layout.file_format not in WRITE_OPTIONS:
+            raise ValueError(f"file_format must be one of {', '.join(WRITE_OPTIONS)}")
 
     def parts_of(self, df: DataFrame) -> list[str]:
         """The parts that a DataFrame's rows belong to."""
@@ -128,17 +156,26 @@ class Table(_Published):
         values = df.select(F.col(self._partition_by[0]).cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 
+    def in_few_files(self, df: DataFrame) -> DataFrame:
+        """Deal rows so that a small part becomes one file and a large one several."""
+        return df.hint("rebalance", *self._partition_by) if self._partition_by else df
+
     @property
     def parts(self) -> list[str]:
         """The parts that hold rows."""
         return sorted(self._state["parts"])
 
+    @property
+    def part_versions(self) -> dict[str, str]:
+        """For each part, a name that changes whenever its rows are added to or replaced."""
+        return {part: folders[-1].split("/")[0] for part, folders in self._state["parts"].items()}
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows. Parts other than the given ones are not even listed."""
         self._require_published()
         current = self._state["parts"]
         folders = [folder for part in (current if parts is None else parts) for folder in current.get(part, [])]
-        return self._load(folders, StructType.fromJson(self._state["schema"]))
+        return self._load(folders, StructType.fromJson(self._state["schema"]), self._stored_layout)
 
     def append(self, df: DataFrame, **notes: Any) -> "Table":
         """Add rows. No existing file is touched."""
@@ -155,30 +192,37 @@ class Table(_Published):
     def replacing(self, df: DataFrame, parts: Sequence[str] | None = None) -> Iterator[Draft]:
         """``replace`` with a block in which to check the written rows. An error in it leaves the table as it was."""
         written = self._write(df)
-        draft = Draft(read=lambda: self._load(list(written.values()), df.schema), notes={})
+        draft = Draft(read=lambda: self._load(list(written.values()), df.schema, self._layout), notes={})
         yield draft
         current = self._state["parts"]
         kept = {} if parts is None else {part: current[part] for part in current if part not in parts}
         self._publish(df, kept, written, draft.notes)
 
+    @property
+    def _stored_layout(self) -> _Layout:
+        return _Layout(self._state.get("partition_by", []), self._state.get("file_format", "parquet"))
+
     def _publish(self, df: DataFrame, kept: Parts, written: dict[str, str], notes: dict[str, Any]) -> None:
+        if kept and self._layout != self._stored_layout:
+            raise ValueError(f"{self.root} has another layout, so it can only be replaced as a whole")
         parts = kept | {part: [*kept.get(part, []), folder] for part, folder in written.items()}
-        self._commit(parts, notes, schema=df.schema.jsonValue(), partition_by=self._partition_by)
+        self._commit(parts, notes, schema=df.schema.jsonValue(), **self._layout._asdict())
 
     def _write(self, df: DataFrame) -> dict[str, str]:
-        write = self._new_write()
-        df.write.partitionBy(*self._partition_by).parquet(f"{self.root}/{write}")
-        if not self._partition_by:
+        write, (partition_by, file_format) = self._new_write(), self._layout
+        df.write.partitionBy(*partition_by).save(f"{self._versions}/{write}", file_format, **WRITE_OPTIONS[file_format])
+        if not partition_by:
             return {UNPARTITIONED: write}
-        return {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(write)}
+        return {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(f"{VERSIONS}/{write}")}
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _load(self, folders: list[str], schema: StructType, layout: _Layout) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*schema.names)
+        paths, options = [f"{self._versions}/{folder}" for folder in folders], READ_OPTIONS[layout.file_format]
+        rows = self.spark.read.load(paths, layout.file_format, schema, basePath=self._versions, **options)
+        rows = rows.select(*schema.names)
         # Partition values are never null, but Spark reads empty text back that way.
-        return rows.fillna("", self._partition_by[1:]) if self._partition_by[1:] else rows
+        return rows.fillna("", layout.partition_by[1:]) if layout.partition_by[1:] else rows
 
 
 def publish(df: DataFrame, root: str) -> DataFrame:

@@ -77,6 +77,22 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert all(scratch.shared_folder(spark) in file for file in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_temporary_stages_go_with_their_block_and_others_stay(spark):
+    lasting = scratch.stage(spark.range(3))
+    with scratch.temporary_stages():
+        passing = [Path(file.removeprefix("file:")) for file in scratch.stage(spark.range(3)).inputFiles()]
+        assert passing and all(file.exists() for file in passing)
+    assert not any(file.exists() for file in passing) and lasting.count() == 3
+
+
+def test_a_layout_changes_only_with_the_whole_table(spark, output, table, rows):
+    flat = Table(spark, output, [], "csv")
+    with pytest.raises(ValueError, match="another layout"):
+        flat.append(rows((FIRST, "x", 9)))
+    flat.replace(flat.read())
+    assert rows_of(Table(spark, output).read()) == rows_of(table.read())
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
