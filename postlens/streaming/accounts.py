@@ -14,27 +14,26 @@ from postlens.operators.collection import exclude_retweets
 from postlens.operators.grouping import latest, summarize
 from postlens.scratch import stage
 from postlens.sources.published import Table
-from postlens.streaming.batches import has_taken, id_range, merge_batch, run_available, unseen
+from postlens.streaming.batches import append_batch, has_taken, id_range, merge_batch, run_available, unseen
 
 
-def follow_profiles(snapshots: DataFrame, root: str, buckets: int = 16) -> DataFrame:
+def follow_profiles(snapshots: DataFrame, root: str) -> DataFrame:
     """Keep each account's latest snapshot, with when it was first seen and its most followers.
 
-    A batch rewrites the buckets of its accounts. Their number must stay the same for a table's life.
+    A batch names accounts from all over the table, so it is appended and merged with the rest on reading.
     """
-    profiles = Table(snapshots.sparkSession, f"{root}/profiles", ["bucket"])
+    profiles = Table(snapshots.sparkSession, f"{root}/profiles")
 
     def combine(rows: DataFrame) -> DataFrame:
         extremes = ["min(first_seen) AS first_seen", "max(peak_followers) AS peak_followers"]
         return latest(rows, ["author_id"], "fetched_at", *extremes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bucket = f"pmod(hash(author_id), {buckets}) AS bucket"
-        updates = batch.selectExpr("*", "fetched_at AS first_seen", "followers_count AS peak_followers", bucket)
-        merge_batch(profiles, updates, combine, batch_id)
+        updates = batch.selectExpr("*", "fetched_at AS first_seen", "followers_count AS peak_followers")
+        append_batch(profiles, updates, combine, batch_id)
 
     run_available(snapshots, root, handle)
-    return profiles.read().drop("bucket")
+    return combine(profiles.read())
 
 
 def follow_cursors(fetches: DataFrame, root: str) -> DataFrame:
@@ -65,7 +64,7 @@ def follow_cursors(fetches: DataFrame, root: str) -> DataFrame:
         )
         updates = fetched.unionByName(new_posts.selectExpr("author_id", "1L AS n_posts"), allowMissingColumns=True)
         merge_batch(cursors, updates, combine, batch_id)
-        seen.append(new_posts, batch_id=batch_id)
+        seen.append(seen.in_few_files(new_posts), batch_id=batch_id)
 
     run_available(fetches, root, handle)
     return cursors.read().selectExpr(
@@ -96,7 +95,7 @@ def follow_sessions(fetches: DataFrame, root: str, pause_minutes: int = 30) -> D
         within_reach = [day for day in sessions.parts if first_day and day >= first_day.isoformat()]
         unite = partial(_unite_spans, pause_minutes=pause_minutes)
         merge_batch(sessions, _spans(new_posts, pause_minutes), unite, batch_id, within_reach)
-        seen.append(new_posts, batch_id=batch_id)
+        seen.append(seen.in_few_files(new_posts), batch_id=batch_id)
 
     run_available(fetches, root, handle)
     return sessions.read().drop("end_day")

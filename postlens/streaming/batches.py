@@ -12,44 +12,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.files import Files
+from postlens.scratch import stage, temporary_stages
 from postlens.sources.published import Release, Table
 
 # Post ids rise with time, and those that agree above this bit span about three days.
 ID_RANGE_BITS = 50
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+MAX_APPENDS = 500
 
 
 def landed_stream(spark: SparkSession, path: str, schema: str, arrival_col: str, workspace: str) -> DataFrame:
     """A Parquet table as a stream of several batches.
 
     A folder is followed where it lies, so a later run picks up the files that have landed since. A
-    stream cannot split a single file, so that is copied once into ``workspace`` as several files in
-    order of ``arrival_col``.
+    stream cannot split a single file, so that is copied into ``workspace`` as several files in order of
+    ``arrival_col``. If the file has changed by a later run, the rows that it has gained are copied too.
     """
-    if not Files(spark, path).is_folder():
-        replay = Release(spark, workspace)
-        if not replay.exists:
-            with replay.draft() as folder:
-                _land_in_order(spark.read.schema(schema).parquet(path), arrival_col, folder)
-        path = replay.folder
+    source = Files(spark, path)
+    if not source.is_folder():
+        path = _replay(spark.read.schema(schema).parquet(path), source.stamp(), arrival_col, Release(spark, workspace))
     files_per_batch = min(max(round(Files(spark, path).count() / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _land_in_order(table: DataFrame, arrival_col: str, folder: str) -> None:
-    spark = table.sparkSession
-    table.repartitionByRange(REPLAY_BATCHES * spark.sparkContext.defaultParallelism, arrival_col).write.parquet(folder)
-    # A file stream takes the oldest files first.
+def _replay(table: DataFrame, stamp: list[int], arrival_col: str, copy: Release) -> str:
+    if not copy.exists:
+        with copy.draft(stamp=stamp) as folder:
+            _land_in_order(table, arrival_col, folder)
+    elif copy.notes["stamp"] != stamp:
+        copied = table.sparkSession.read.schema(table.schema).parquet(copy.folder)
+        _land_in_order(stage(table.exceptAll(copied)), arrival_col, copy.folder)
+        copy.annotate(stamp=stamp)
+    return copy.folder
+
+
+def _land_in_order(rows: DataFrame, arrival_col: str, folder: str) -> None:
+    spark = rows.sparkSession
     files, now = Files(spark, folder), int(time.time())
-    for age, name in enumerate(reversed(files.names())):
+    earlier = set(files.names())
+    ordered = rows.repartitionByRange(REPLAY_BATCHES * spark.sparkContext.defaultParallelism, arrival_col)
+    ordered.write.parquet(folder, "append")
+    # A file stream takes the oldest files first.
+    for age, name in enumerate(sorted(set(files.names()) - earlier, reverse=True)):
         files.set_modified(name, (now - age) * 1000)
 
 
 def run_available(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch that has landed since the last run to ``handle``, then stop."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages():
+            handle(batch, batch_id)
+
     writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start().awaitTermination()
 
 
 def has_taken(table: Table, batch_id: int) -> bool:
@@ -70,7 +87,22 @@ def merge_batch(
     if table.exists:
         parts = table.parts_of(updates) if parts is None else parts
         updates = table.read(parts).unionByName(updates)
-    table.replace(combine(updates), parts, batch_id=batch_id)
+    table.replace(table.in_few_files(combine(updates)), parts, batch_id=batch_id)
+
+
+def append_batch(table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Append ``combine`` of a batch, for readers that ``combine`` all rows. This suits keys that no layout can cluster.
+
+    The table is compacted once it has doubled or holds ``MAX_APPENDS`` appends, so on average a batch
+    writes in proportion to its own size.
+    """
+    if has_taken(table, batch_id):
+        return
+    sizes = table.notes.get("sizes", [])
+    compact = len(sizes) > 1 and (len(sizes) > MAX_APPENDS or sum(sizes[1:]) >= sizes[0])
+    rows = combine(table.read().unionByName(updates) if compact else updates)
+    with table.replacing(rows, None if compact else []) as draft:
+        draft.notes.update(batch_id=batch_id, sizes=[*([] if compact else sizes), draft.read().count()])
 
 
 def unseen(seen: Table, rows: DataFrame) -> DataFrame:

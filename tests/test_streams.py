@@ -3,14 +3,16 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from postlens.plans.catalog import JOBS
 from postlens.plans.sql import statement
+from postlens.scratch import shared_folder
 from postlens.sources.published import Table
 from tests.awkward_tables import AWKWARD_ROWS
-from tests.support import assert_same, at, query, rows_of, write_rows
+from tests.support import assert_same, at, data_files, query, rows_of, write_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_search_feed": "public_posts",
@@ -68,3 +70,32 @@ def test_a_late_post_unites_two_sessions_across_midnight(spark, tmp_path, output
     land(tmp_path, "public_posts", [post(2, "2024-03-02 00:10")], 1)
     sessions = JOBS["stream_author_sessions"](spark, str(tmp_path), output)
     assert rows_of(sessions) == [(7, at("2024-03-01 23:40"), at("2024-03-02 00:40"), 3)]
+
+
+def snapshots(authors, followers=1, fetched="2024-03-01"):
+    return [(author, f"user{author}", None, None, 0, 0, followers, at(fetched)) for author in authors]
+
+
+def test_a_single_file_that_has_grown_is_taken_in_without_doubling_rows(spark, tmp_path, output):
+    for n_rows in (30, 60, 60):
+        tables = write_tables(tmp_path, timeline_posts=AWKWARD_ROWS["timeline_posts"][:n_rows])
+        cursors = JOBS["stream_timeline_cursors"](spark, tables, output)
+        assert_same(cursors, query(tables, statement("stream_timeline_cursors")))
+
+
+def test_a_small_batch_of_snapshots_writes_only_its_own_rows(spark, tmp_path, output):
+    land(tmp_path, "account_snapshots", snapshots(range(2000)), 1)
+    JOBS["stream_latest_profiles"](spark, str(tmp_path), output)
+    before = data_files(output)
+    land(tmp_path, "account_snapshots", snapshots(range(0, 2000, 100), 5, "2024-03-02"), 1)
+    profiles = JOBS["stream_latest_profiles"](spark, str(tmp_path), output)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output) - before) == 20
+    assert rows_of(profiles.groupBy("followers_count").count()) == [(1, 1980), (5, 20)]
+
+
+def test_a_batch_leaves_nothing_staged(spark, tmp_path, output):
+    land(tmp_path, "timeline_posts", AWKWARD_ROWS["timeline_posts"], 1)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("staged-*"))
+    JOBS["stream_timeline_cursors"](spark, str(tmp_path), output)
+    assert set(scratch.glob("staged-*")) == before
