@@ -25,10 +25,11 @@ EXPORT_FIELDS = {
 }
 EXPORT_HEADER_START = ",str_id,"
 
-# The fields of a JSON status. Variants keep the written type, which a typed field would coerce.
-STATUS_SCHEMA = """struct<
-    id: variant, created_at: variant, full_text: variant, favorite_count: variant, retweet_count: variant,
-    user: variant, retweeted_status: variant>"""
+# A JSON status is parsed twice. Variants keep the written type, which a typed field would coerce. But a
+# variant is null for an object that repeats a key, so only a field read as text shows whether it is there.
+VALUE_FIELDS = ("id", "created_at", "full_text", "favorite_count", "retweet_count")
+STATUS_SCHEMA = ", ".join([*(f"{name}: variant" for name in VALUE_FIELDS), "user: struct<screen_name: string>"])
+STATUS_AS_TEXT = ", ".join(f"{name}: string" for name in (*VALUE_FIELDS, "user", "retweeted_status"))
 STATUS_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -68,9 +69,12 @@ def parse_statuses(records: DataFrame) -> DataFrame:
     # The JSON parser ignores whatever follows the first value. So the body is parsed as the first item
     # of a list whose second item, which the body cannot forge, must be reached as well.
     listed = F.expr("""concat('[', body, ',{"id":', xxhash64(body), '}]')""")
-    parsed = records.withColumn("_items", F.from_json(listed, f"array<{STATUS_SCHEMA}>", STRICT_JSON))
+    parsed = records.withColumn("_items", F.from_json(listed, f"array<struct<{STATUS_SCHEMA}>>", STRICT_JSON))
     alone = "array_size(_items) = 2 AND try_cast(get(_items, 1).id AS bigint) = xxhash64(body)"
     parsed = parsed.withColumn("_post", F.expr(f"IF({alone}, get(_items, 0), NULL)"))
+    parsed = parsed.withColumn("_raw", F.from_json("body", f"struct<{STATUS_AS_TEXT}>", STRICT_JSON))
+    user = "IF(_post.user.screen_name IS NULL, NULL, from_json(_raw.user, 'screen_name variant'))"
+    parsed = parsed.withColumn("_user", F.expr(user))
 
     written_time = _written_as("_post.created_at", "STRING")
     values = {
@@ -79,8 +83,8 @@ def parse_statuses(records: DataFrame) -> DataFrame:
         "full_text": _written_as("_post.full_text", "STRING"),
         "favorite_count": _written_as("_post.favorite_count", "BIGINT"),
         "retweet_count": _written_as("_post.retweet_count", "BIGINT"),
-        "screen_name": _written_as("try_variant_get(_post.user, '$.screen_name')", "STRING"),
-        "is_retweet": _present("_post.retweeted_status"),
+        "screen_name": _written_as("_user.screen_name", "STRING"),
+        "is_retweet": F.expr("_raw.retweeted_status IS NOT NULL"),
     }
     checks = {
         "not one JSON object": F.expr("_post IS NOT NULL"),
@@ -88,18 +92,14 @@ def parse_statuses(records: DataFrame) -> DataFrame:
         "bad created_at": F.expr("created_at IS NOT NULL"),
     }
     for name in ("full_text", "favorite_count", "retweet_count"):
-        checks[f"bad {name}"] = F.expr(f"{name} IS NOT NULL") | ~_present(f"_post.{name}")
-    return _judge(parsed, values, checks).drop("_items", "_post")
+        checks[f"bad {name}"] = F.expr(f"{name} IS NOT NULL OR _raw.{name} IS NULL")
+    return _judge(parsed, values, checks).drop("_items", "_post", "_raw", "_user")
 
 
 def _written_as(variant: str, kind: str) -> Column:
     return F.expr(f"IF(schema_of_variant({variant}) = '{kind}', try_cast({variant} AS {kind}), NULL)")
 
 
-def _present(variant: str) -> Column:
-    return F.expr(f"{variant} IS NOT NULL AND NOT is_variant_null({variant})")
-
-
 def _judge(records: DataFrame, values: Mapping[str, Column], checks: Mapping[str, Column]) -> DataFrame:
     """Add the values, and reject each record for the first check that it fails."""
     failures = [F.when(~passed, reason) for reason, passed in checks.items()]

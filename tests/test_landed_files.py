@@ -62,6 +62,23 @@ def test_a_folder_of_json_lines_gives_the_same_as_its_landed_records(spark, tmp_
     assert [row[1:] for row in from_files] == [row[1:] for row in rows_of(read_json_statuses(spark, awkward_tables))]
 
 
+def test_keys_that_repeat_in_nested_objects_hide_nothing(spark, tmp_path):
+    cases = {
+        '"retweeted_status":{"a":1,"a":2}': ("ok", None, True),
+        '"retweeted_status":{"b":{"a":1,"a":2},"id":"x"}': ("ok", None, True),
+        '"user":{"screen_name":"a","x":1,"x":2}': ("ok", "a", False),
+        '"user":{"screen_name":{"x":1,"x":2}}': ("ok", None, False),
+        r'"user":"{\"screen_name\":\"a\"}"': ("ok", None, False),
+        '"full_text":{"a":1,"a":2}': ("rejected", None, None),
+        '"full_text":{"b":{"a":1,"a":2},"full_text":"x"}': ("rejected", None, None),
+        '"favorite_count":{"a":1,"a":2}': ("rejected", None, None),
+    }
+    bodies = [f'{{"id":1,{fields},"created_at":"2024-02-09T07:05:00Z"}}' for fields in cases]
+    tables = write_tables(tmp_path, landed_records=[(number, "a.jsonl", body) for number, body in enumerate(bodies)])
+    found = rows_of(read_json_statuses(spark, tables).select("record_id", "status", "screen_name", "is_retweet"))
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_scored_exports_are_written_in_row_order(spark, small_tables):
     places = [(row["file_name"], row["row_order"]) for row in in_file_order(score_csv_exports(spark, small_tables))]
     assert places == sorted(places)
