@@ -1,5 +1,6 @@
 """From landed timelines and search results, one row per fetch, to the new posts of each feed."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.feeds import FEED, OFFICIAL, POST_FIELDS, POST_KEY, PUBLIC
-from postlens.functions.posts import day_bounds, day_of, minute_of, prefixed_id
+from postlens.functions.posts import day_of, minute_of, prefixed_id
 from postlens.functions.tokens import search_words
 from postlens.operators.accounts import TrackedAccounts
 from postlens.operators.dictionary import Dictionary
@@ -96,17 +97,16 @@ class SearchPhrases:
 
 
 def match_posts(
-    fetches: DataFrame, phrases: SearchPhrases, carry: tuple[str, ...] = (), run_date: date | None = None
+    fetches: DataFrame, phrases: SearchPhrases, carry: tuple[str, ...] = (), days: Sequence[date] | None = None
 ) -> DataFrame:
     """One row per ``subject`` and post whose last fetch matches it, with ``first_fetched_at``.
 
     Matching comes before the shuffle, so beyond ids and times only the ``carry`` columns of matching
-    fetches are moved. With ``run_date``, only posts of the day before it are returned.
+    fetches are moved. With ``days``, only posts of those days are returned.
     """
     in_scope = F.lit(True)
-    if run_date:
-        since, until = day_bounds(run_date)
-        in_scope = F.expr(f"posted_at >= TIMESTAMP_NTZ '{since}' AND posted_at < TIMESTAMP_NTZ '{until}'")
+    if days is not None:
+        in_scope = day_of("posted_at").isin(list(days))
         # Ids rise with time, so their range skips other days' files yet keeps every fetch of these posts.
         lowest, highest = fetches.where(in_scope).selectExpr("min(id)", "max(id)").collect()[0]
         fetches = fetches.where(F.col("id").between(lowest, highest))
@@ -118,13 +118,13 @@ def match_posts(
 
 
 def search_posts(
-    fetches: DataFrame, phrases: SearchPhrases, run_date: date | None = None, limit: int = DAILY_SEARCH_LIMIT
+    fetches: DataFrame, phrases: SearchPhrases, days: Sequence[date] | None = None, limit: int = DAILY_SEARCH_LIMIT
 ) -> DataFrame:
     """What daily searches return: the newest ``limit`` matches of each subject and day, in the post schema."""
-    matches = match_posts(fetches, phrases, ("author_id", "text", "favorites", "retweets"), run_date)
-    days = stage(matches.withColumn("day", day_of("posted_at")))
+    matches = match_posts(fetches, phrases, ("author_id", "text", "favorites", "retweets"), days)
+    dated = stage(matches.withColumn("day", day_of("posted_at")))
     newest_first = [F.desc("posted_at"), F.desc("id")]
-    return conform_search(leading_rows(days, ["subject", "day"], newest_first, minute_of("posted_at"), limit, "place"))
+    return conform_search(leading_rows(dated, ["subject", "day"], newest_first, minute_of("posted_at"), limit, "place"))
 
 
 def new_post_batch(official: DataFrame, *public: DataFrame) -> DataFrame:

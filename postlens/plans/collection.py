@@ -45,8 +45,9 @@ def collect_search_posts(
     """
     inputs, output = Inputs(spark, tables), output_folder(spark, output, "collect_search_posts")
     feeds = Table(spark, f"{output}/public_feeds", ["day", "subject"])
-    posts = collection.search_posts(inputs.search_results(), inputs.phrases, run_date, limit)
-    days = [day_bounds(run_date)[0].isoformat()] if run_date else feeds.parts_of(posts)
+    covered = [day_bounds(run_date)[0]] if run_date else None
+    posts = collection.search_posts(inputs.search_results(), inputs.phrases, covered, limit)
+    days = list(map(str, covered)) if covered else feeds.parts_of(posts)
     rows = in_ranges(posts.select("day", "subject", *POST_FIELDS), "day", "subject", "str_id")
     feeds.replace(with_clean_text(rows), days)
     return feeds.read(days).drop("day")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -62,6 +63,20 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, output):
     assert rows_of(Table(spark, f"{output}/public_feeds").read().select("str_id")) == [("id_1",), ("id_3",)]
 
 
+def test_a_post_that_lands_late_is_stored_under_its_own_day_by_the_next_dated_run(spark, tmp_path, output):
+    def run(results, day):
+        tables = write_tables(tmp_path / str(day), public_posts=results, candidates=[("ada", "ada")])
+        with patch.object(collection, "search_posts", wraps=collection.search_posts) as search:
+            counts = storage.update_feed_store(spark, tables, output, date(2024, 3, day))
+        return [searched.day for searched in search.call_args.args[2]], {row[2].day: row[4] for row in rows_of(counts)}
+
+    landed = [search_result(10 * day, f"2024-03-0{day}", fetched=f"2024-03-0{day}") for day in (1, 2, 3)]
+    assert run(landed, 3) == ([1, 2], {1: 1, 2: 1})
+    landed.append(search_result(11, "2024-03-01", fetched="2024-03-03 12:00"))
+    assert run(landed, 4) == ([1, 3], {1: 2, 2: 1, 3: 1})
+    assert run(landed, 5) == ([], {1: 2, 2: 1, 3: 1})
+
+
 def test_a_batch_applied_in_pieces_and_again_is_stored_once(spark, awkward_tables, output):
     inputs, store = Inputs(spark, awkward_tables), FeedStore(spark, f"{output}/feeds")
     store.start_with(inputs.posts())
