@@ -6,11 +6,12 @@ posts are folded in by one step of online expectation-maximization. Topic 0 stay
 words join the topics of the posts that they appear in.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.models.topics import N_TOPICS, TOP_TERMS, Corpus, TopicModel, build_corpora, topic_words
@@ -18,7 +19,7 @@ from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import Lookup
 from postlens.operators.ranking import top_k
 from postlens.runtime import in_parallel
-from postlens.scratch import stage
+from postlens.scratch import stage, temporary_stages
 from postlens.sources.published import Table
 from postlens.sources.tables import no_rows
 
@@ -29,6 +30,9 @@ TERM_PRIOR = 0.01
 FOLD_IN_ITERATIONS = 10
 # Now and then a fit merges two themes, and no update would part them, so the better of two is kept.
 RANDOM_STARTS = 2
+DAYS_PER_COMMIT = 30
+
+TOPICS_SCHEMA = "subject string, term string, uses array<double>"
 
 _SUMMED_USES = f"array({', '.join(f'sum(uses[{topic}])' for topic in range(N_TOPICS))})"
 _EVEN_MIX = f"array_repeat(1D / {N_TOPICS}, {N_TOPICS})"
@@ -37,7 +41,7 @@ _EVEN_MIX = f"array_repeat(1D / {N_TOPICS}, {N_TOPICS})"
 class TopicTracker:
     """Each subject's saved ``topics``, and the ``history`` of their top words after every day.
 
-    A day's history is written before its topics are committed, so a stopped update can be repeated.
+    The history of some days is written before their topics are committed, so a stopped update can be repeated.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: int = 42):
@@ -46,47 +50,49 @@ class TopicTracker:
         self._topics = Table(spark, f"{root}/topics")
         self._history = Table(spark, f"{root}/history", ["day"])
 
-    def update(self, posts: DataFrame, recent_days: int) -> None:
+    def update(self, posts: DataFrame, first_day: date | None = None) -> None:
         """Take in, day by day, those of the posts (``row_id``, ``subject``, ``day``, ``unigrams``) that are new.
 
-        The first update fits topics to all but the last ``recent_days`` days at once. A post that was
-        appended late for a day that is done already counts towards the last such day.
+        Posts from before ``first_day`` count towards that day, which gives the first fit more to learn from.
+        Likewise, a post that was appended late for a day that is done counts towards the last such day.
         """
         if self._topics.exists:
-            last_day = F.lit(self._last_day)
-            posts = posts.where((F.col("day") > last_day) | (F.col("row_id") > self._topics.notes["last_row_id"]))
-            posts = posts.withColumn("day", F.greatest("day", last_day))
+            first_day = date.fromisoformat(self._topics.notes["last_day"])
+            posts = posts.where((F.col("day") > first_day) | (F.col("row_id") > self._topics.notes["last_row_id"]))
+        posts = posts.withColumn("day", F.greatest("day", F.lit(first_day).cast("date")))
         posts = stage(posts).where("array_size(unigrams) > 0")
         days = sorted(summarize(posts, ["day"], "collect_set(subject) AS subjects", "max(row_id) AS row_id").collect())
-        if not days:
-            return
-        last_row_id = max(self._topics.notes.get("last_row_id", days[0].row_id), *(day.row_id for day in days))
-        n_together = 1 if self._topics.exists else max(len(days) - recent_days, 1)
-        for period in [days[:n_together], *([day] for day in days[n_together:])]:
-            subjects = {subject for day in period for subject in day.subjects}
-            first, last = period[0].day, period[-1].day
-            self._take_in(posts.where(F.col("day").between(first, last)).drop("day"), subjects, last, last_row_id)
+        if days:
+            last_row_id = max(self._topics.notes.get("last_row_id", days[0].row_id), *(day.row_id for day in days))
+            for period in batched(days, DAYS_PER_COMMIT):
+                with temporary_stages():
+                    self._take_in(posts, period, last_row_id)
 
     def history(self) -> DataFrame:
         """Each subject's and topic's top ``words`` after each ``day``."""
         if self._history.exists:
             return self._history.read()
-        return no_rows(self._spark, "subject string, topic int, words array<string>, day date")
-
-    @property
-    def _last_day(self) -> date:
-        return date.fromisoformat(self._topics.notes["last_day"])
-
-    def _take_in(self, posts: DataFrame, subjects: Collection[str], day: date, last_row_id: int) -> None:
-        known = self._topics.notes.get("subjects", [])
-        newcomers = sorted(set(subjects) - set(known))
-        parts = self._first_topics(posts.where(F.col("subject").isin(newcomers))) if newcomers else []
-        if known:
-            retention = DAILY_RETENTION ** (day - self._last_day).days
-            parts.append(fold_in(self._topics.read(), posts.where(F.col("subject").isin(known)), retention))
-        with self._topics.replacing(reduce(DataFrame.unionByName, parts)) as draft:
-            self._history.replace(_top_words(draft.read()).withColumn("day", F.lit(day)), [day.isoformat()])
-            draft.notes.update(last_day=day.isoformat(), last_row_id=last_row_id, subjects=known + newcomers)
+        return no_rows(self._spark, "subject string, day date, topic int, words array<string>")
+
+    def _take_in(self, posts: DataFrame, days: Sequence[Row], last_row_id: int) -> None:
+        notes = self._topics.notes
+        known, last_day = notes.get("subjects", []), date.fromisoformat(notes.get("last_day", str(days[0].day)))
+        topics = Lookup.stored(self._topics.read() if known else no_rows(self._spark, TOPICS_SCHEMA))
+        states = []
+        for day, subjects, _ in days:
+            todays = posts.where(F.col("day") == day).drop("day")
+            faded = F.expr(f"transform(uses, n -> n * {DAILY_RETENTION ** (day - last_day).days}D)")
+            carried, guide = topics.table.withColumn("uses", faded), topics
+            if newcomers := sorted(set(subjects) - set(known)):
+                # A first fit only guides its day's posts, so terms beyond its vocabulary are counted too.
+                fits = self._first_topics(todays.where(F.col("subject").isin(newcomers)))
+                guide = Lookup.computed(reduce(DataFrame.unionByName, fits, topics.table))
+            uses = carried.unionByName(expected_uses(guide, todays))
+            topics = Lookup.computed(summarize(uses, ["subject", "term"], f"{_SUMMED_USES} AS uses"))
+            states.append(topics.table.withColumn("day", F.lit(day)))
+            known, last_day = known + newcomers, day
+        self._history.replace(_top_words(reduce(DataFrame.unionByName, states)), [str(row.day) for row in days])
+        self._topics.replace(topics.table, last_day=str(last_day), last_row_id=last_row_id, subjects=known)
 
     def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
         def fit(corpus: Corpus) -> DataFrame:
@@ -99,17 +105,16 @@ class TopicTracker:
         return in_parallel(self._spark, fit, build_corpora(posts, "unigrams", by="subject"))
 
 
-def fold_in(topics: DataFrame, posts: DataFrame, retention: float) -> DataFrame:
-    """The topics' faded counts plus those of new posts, given by ``row_id``, ``subject`` and ``unigrams``."""
-    totals = summarize(topics, ["subject"], f"{_SUMMED_USES} AS totals")
-    likelihoods = Lookup.computed(totals).join(topics, ["subject"]).selectExpr(
-        "subject", "term", f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1)) AS likelihood"
-    )
+def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
+    """One row for each of the posts' ``unigrams``: its ``subject``, ``term`` and share of ``uses`` in each topic."""
+    # One row per subject, and the subjects are few enough to be listed in every commit.
+    totals = F.broadcast(summarize(topics.table, ["subject"], f"{_SUMMED_USES} AS totals"))
+    likelihood = f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1))"
     terms = unnest(posts, ["row_id", "subject"], "unigrams", "term")
     documents = summarize(
-        Lookup.computed(likelihoods).join(terms, ["subject", "term"], "left"),
+        topics.join(terms, ["subject", "term"], "left").join(totals, "subject"),
         ["row_id", "subject"],
-        f"sort_array(collect_list(struct(term, coalesce(likelihood, {_EVEN_MIX}) AS likelihood))) AS entries",
+        f"sort_array(collect_list(struct(term, coalesce({likelihood}, {_EVEN_MIX}) AS likelihood))) AS entries",
     )
     # An entry is shared among the topics by its likelihoods and its post's mix, which in turn is the
     # prior plus the shares of all the post's entries.
@@ -118,14 +123,12 @@ def fold_in(topics: DataFrame, posts: DataFrame, retention: float) -> DataFrame:
     shares = f"array({', '.join(f'{claim} / ({all_claims})' for claim in claims)})"
     mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {_EVEN_MIX}, (mix, iteration) ->
         aggregate(entries, {_EVEN_MIX}, (total, entry) -> zip_with(total, {shares}, (a, b) -> a + b)))"""
-    gained = documents.selectExpr("subject", "entries", f"{mix} AS mix").selectExpr(
+    return documents.selectExpr("subject", "entries", f"{mix} AS mix").selectExpr(
         "subject", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
     )
-    faded = topics.selectExpr("subject", "term", f"transform(uses, n -> n * {retention}D) AS uses")
-    return summarize(faded.unionByName(gained), ["subject", "term"], f"{_SUMMED_USES} AS uses")
 
 
 def _top_words(topics: DataFrame) -> DataFrame:
-    uses = topics.selectExpr("subject", "term", "posexplode(uses) AS (topic, n_uses)")
-    leaders = top_k(uses, ["subject", "topic"], [F.desc("n_uses"), "term"], TOP_TERMS, "term_rank")
-    return topic_words(leaders, ["subject"])
+    uses = topics.selectExpr("subject", "day", "term", "posexplode(uses) AS (topic, n_uses)")
+    leaders = top_k(uses, ["subject", "day", "topic"], [F.desc("n_uses"), "term"], TOP_TERMS, "term_rank")
+    return topic_words(leaders, ["subject", "day"])
