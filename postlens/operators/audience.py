@@ -50,6 +50,31 @@ def stance_shifts(scored: DataFrame) -> DataFrame:
     return summarize(stances, ["subject", "day", "previous_stance", "stance"], "count(*) AS n_authors")
 
 
+def head_to_head(scored: DataFrame) -> DataFrame:
+    """Per week and two subjects, which one the authors who post about both speak of in the better tone.
+
+    ``z_score`` is the sign test of that lead. An author's week is one row, with an entry per subject.
+    """
+    opinions = _opinions(scored).withColumns({"week": week_of(), "polarity": polarity()})
+    tones = summarize(opinions, [*AUTHOR_SUBJECT, "week"], "sum(polarity) / count(*) AS tone")
+    weeks = summarize(tones, ["author_id", "week"], "collect_list(struct(subject, tone)) AS tones")
+    duels = weeks.selectExpr("week", "tones", "explode(tones) AS a").selectExpr(
+        "week", "a", "explode(filter(tones, other -> other.subject > a.subject)) AS b"
+    )
+    return summarize(
+        duels.selectExpr("*", "a.subject AS subject_a", "b.subject AS subject_b"),
+        ["week", "subject_a", "subject_b"],
+        "count(*) AS n_authors",
+        "count_if(a.tone > b.tone) AS n_for_a",
+        "count_if(a.tone < b.tone) AS n_for_b",
+        "count_if(a.tone = b.tone) AS n_even",
+    ).selectExpr(
+        "*",
+        "(n_for_a - n_for_b) / n_authors AS lead_share",
+        "try_divide(n_for_a - n_for_b, sqrt(n_for_a + n_for_b)) AS z_score",
+    )
+
+
 def audience_overlap(posts: DataFrame) -> DataFrame:
     """For every two subjects, the sizes of their audiences and of what these share.
 

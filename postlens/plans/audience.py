@@ -17,6 +17,11 @@ def author_sentiment_shifts(spark: SparkSession, tables: str) -> DataFrame:
     return audience.stance_shifts(Inputs(spark, tables).scored(PUBLIC))
 
 
+def head_to_head(spark: SparkSession, tables: str) -> DataFrame:
+    """Show week by week which of two candidates the users who post about both prefer, and how surely."""
+    return audience.head_to_head(Inputs(spark, tables).scored(PUBLIC))
+
+
 def audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Show how far the people who post about two candidates are the same people."""
     return audience.audience_overlap(Inputs(spark, tables).posts(PUBLIC))
