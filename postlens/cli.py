@@ -17,12 +17,14 @@ OPTIONS = {
     "output": (str, "folder that the job writes its tables to"),
     "files": (str, "folder of landed files to read in place of the table landed_records"),
     "model_folder": (str, "folder of the saved model"),
-    "run_date": (date.fromisoformat, "cover only the public posts of the day before this one"),
+    "run_date": (date.fromisoformat, "the day of the run; public posts from this day on are left for later"),
+    "first_day": (date.fromisoformat, "fit the first topics to all days up to this one"),
+    "channel": (str, "official or public"),
     "text_col": (str, "column that holds the text"),
     "file_format": (str, "parquet or csv"),
     "limit": (int, "most posts per candidate and day"),
     "size": (int, "rows to draw from each feed"),
-    "times": (int, "how often to load or publish"),
+    "max_terms": (int, "most words in the vocabulary"),
     "seed": (int, "seed of the random choices"),
 }
 
@@ -48,6 +50,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "connection" in parameters:
         command.add_argument("--database-url", help=f"JDBC address; the password is ${Connection.password_variable}")
         command.add_argument("--database-user")
+        command.add_argument(
+            "--database-writers", type=int, default=Connection.max_writers, help="tasks that load one table at once"
+        )
+    if "skip_database" in parameters:
+        command.add_argument("--skip-database", action="store_true", help="publish to files only")
     command.add_argument("--master", help="Spark master, if not given to spark-submit")
     command.add_argument("--save-result", metavar="FOLDER", help="write the result to a new Parquet folder")
 
@@ -58,9 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
 
-    settings = {name: value for name, value in given.items() if name in OPTIONS}
+    settings = {name: value for name, value in given.items() if name in OPTIONS or name == "skip_database"}
     if given.get("database_url"):
-        settings["connection"] = Connection(given["database_url"], given["database_user"])
+        settings["connection"] = Connection(
+            given["database_url"], given["database_user"], max_writers=given["database_writers"]
+        )
     result = JOBS[given["job"]](build_session(given["master"]), **settings)
     if given["save_result"]:
         result.write.parquet(given["save_result"])

@@ -1,28 +1,34 @@
 """A folder of input tables, in the forms that jobs use them."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.models.classifier import LearnedModel
 from postlens.models.lexicon import LexiconModel
 from postlens.operators.annotation import annotate, annotate_light, lemmatize, with_words
 from postlens.operators.collection import SearchPhrases
 from postlens.operators.dictionary import Dictionary
 from postlens.operators.layout import spread
 from postlens.operators.sentiment import SentimentModel, analyse_posts, score_sentiment
+from postlens.sources.published import Release
 from postlens.sources.tables import read_table
 
 
 class Inputs:
-    """Reads a table only when a job asks for it, and each dictionary once."""
+    """Reads a table only when a job asks for it, and each dictionary once.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    Posts are labelled by the classifier that is saved in ``model_folder``, or else by the lexicon.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str | None = None):
+        self.spark = spark
         self._folder = folder
+        self._saved_model = Release(spark, model_folder) if model_folder else None
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
-        return read_table(self._spark, self._folder, name)
+        return read_table(self.spark, self._folder, name)
 
     def posts(self, channel: str | None = None) -> DataFrame:
         """The stored posts of one channel or of all."""
@@ -37,8 +43,8 @@ class Inputs:
         return spread(self.table("public_posts"))
 
     def scored(self, channel: str | None = None) -> DataFrame:
-        """The stored posts with the lexicon's ``label``."""
-        return score_sentiment(self.texts(channel), self.lexicon)
+        """The stored posts with their ``label``."""
+        return score_sentiment(self.texts(channel), self.model)
 
     def lemmatized(self) -> DataFrame:
         """The stored posts with ``words`` and ``lemmas``."""
@@ -53,8 +59,29 @@ class Inputs:
         return annotate_light(self.texts(channel), self.stop_words)
 
     def analyse(self, posts: DataFrame, model: SentimentModel | None = None, text_col: str = "full_text") -> DataFrame:
-        """Any posts with ``clean_text``, ``text_length`` and ``label``, by the lexicon unless a model is given."""
-        return analyse_posts(posts, model or self.lexicon, self.lemmas, self.stop_words, text_col)
+        """Any posts with ``clean_text``, ``text_length`` and ``label``, by another ``model`` if given."""
+        return analyse_posts(posts, model or self.model, self.lemmas, self.stop_words, text_col)
+
+    def listed_words(self) -> DataFrame:
+        """Every ``word`` that some dictionary holds, perhaps more than once."""
+        lists = [self.table(name).select("word") for name in ("word_tags", "lexicon", "stop_words")]
+        return reduce(DataFrame.union, lists, self.table("lemmas").selectExpr("explode(array(form, lemma)) AS word"))
+
+    def digest(self, *names: str) -> str:
+        """A short name for the content of some tables, whatever the order of their rows."""
+        hashes = [self.table(name).selectExpr(f"xxhash64('{name}', *) AS hash") for name in names]
+        (total,) = reduce(DataFrame.union, hashes).selectExpr("sum(CAST(hash AS decimal(38)))").first()
+        return f"{int(total or 0) % 2**64:016x}"
+
+    @cached_property
+    def model(self) -> SentimentModel:
+        """The model that labels the posts."""
+        return LearnedModel.load(self._saved_model.folder) if self._saved_model else self.lexicon
+
+    @cached_property
+    def model_version(self) -> str:
+        """A name for ``model`` that changes whenever its labels might."""
+        return self._saved_model.name if self._saved_model else f"lexicon-{self.digest('lexicon')}"
 
     @cached_property
     def lexicon(self) -> LexiconModel:

@@ -66,15 +66,21 @@ def score_sentiment_learned(
     also names the version of the model.
     """
     inputs, output = Inputs(spark, tables), output_folder(spark, output, "score_sentiment_learned")
-    saved = Release(spark, model_folder or f"{output}/model")
-    if not saved.exists:
-        _train(inputs, saved)
+    saved = trained_model(inputs, model_folder or f"{output}/model")
     model, version = (LearnedModel.load(saved.folder), saved.name) if saved.exists else (UntrainedModel(), "untrained")
     scored = model.score(inputs.texts(), "full_text")
     scores = scored.selectExpr("row_id", "str_id", *SCORE_COLUMNS, f"'{version}' AS model_version")
     return publish(scores, f"{output}/scores").drop("model_version")
 
 
+def trained_model(inputs: Inputs, folder: str) -> Release:
+    """The classifier that is saved in a folder. If there is none and there are examples, it is trained first."""
+    saved = Release(inputs.spark, folder)
+    if not saved.exists:
+        _train(inputs, saved)
+    return saved
+
+
 def _examples(inputs: Inputs) -> DataFrame:
     return ratings.rated_posts(inputs.texts().select("row_id", "full_text"), inputs.table("post_labels"))
 

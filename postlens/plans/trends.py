@@ -1,4 +1,7 @@
-"""Jobs that follow sentiment over time. Repeated rows count each time, and null text has no label."""
+"""Jobs that follow sentiment over time. Repeated rows count each time, and null text has no label.
+
+Posts are labelled by the lexicon, or by the trained classifier that is saved in ``model_folder``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,37 +10,38 @@ from postlens.operators import trends
 from postlens.plans.inputs import Inputs
 
 
-def daily_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def daily_sentiment(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Show day by day the sentiment of what each candidate posts and of what the public posts about them."""
-    return trends.daily_sentiment(Inputs(spark, tables).scored())
+    return trends.daily_sentiment(Inputs(spark, tables, model_folder).scored())
 
 
-def daily_official_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def daily_official_sentiment(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Show day by day the sentiment that each candidate's own posts carry."""
-    return trends.daily_sentiment(Inputs(spark, tables).scored(OFFICIAL))
+    return trends.daily_sentiment(Inputs(spark, tables, model_folder).scored(OFFICIAL))
 
 
-def daily_public_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def daily_public_sentiment(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Show day by day how the public feels about each candidate, counted by post and by author."""
-    return trends.daily_sentiment_with_authors(Inputs(spark, tables).scored(PUBLIC))
+    return trends.daily_sentiment_with_authors(Inputs(spark, tables, model_folder).scored(PUBLIC))
 
 
-def rolling_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def rolling_sentiment(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Smooth each feed's sentiment over seven days and since its start, on a calendar without holes."""
-    return trends.rolling_sentiment(daily_sentiment(spark, tables))
+    return trends.rolling_sentiment(daily_sentiment(spark, tables, model_folder))
 
 
-def sentiment_swings(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_swings(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Measure how sharply each day's share of negative public posts departs from the week before."""
-    return trends.sentiment_swings(trends.daily_sentiment(Inputs(spark, tables).scored(PUBLIC))).drop("channel")
+    days = trends.daily_sentiment(Inputs(spark, tables, model_folder).scored(PUBLIC))
+    return trends.sentiment_swings(days).drop("channel")
 
 
-def official_public_correlation(spark: SparkSession, tables: str) -> DataFrame:
+def official_public_correlation(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Test whether public sentiment follows the tone of a candidate's own posts, up to three days later."""
-    return trends.lagged_correlation(daily_sentiment(spark, tables))
+    return trends.lagged_correlation(daily_sentiment(spark, tables, model_folder))
 
 
-def public_response(spark: SparkSession, tables: str) -> DataFrame:
+def public_response(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Compare public volume and sentiment in the hour before and the hour after each official post."""
-    inputs = Inputs(spark, tables)
+    inputs = Inputs(spark, tables, model_folder)
     return trends.public_response(inputs.posts(OFFICIAL), inputs.scored(PUBLIC))

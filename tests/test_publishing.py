@@ -1,23 +1,35 @@
 """The sentiment table, the report, the master dataset and the daily run."""
 
+import json
 import logging
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postlens.cli import build_parser, main
 from postlens.operators import activity
-from postlens.plans import daily, master, report, scoring
+from postlens.plans import daily, learning, master, report, scoring, trends
 from postlens.plans.catalog import JOBS
 from postlens.plans.inputs import Inputs
 from postlens.plans.sql import statement
 from postlens.runtime import DataCheckError
 from postlens.sources.cursors import Cursors
 from postlens.sources.database import DatabaseTable, embedded_database
-from postlens.sources.published import Release
-from tests.support import assert_same, in_file_order, query, rows_of, stopped_at, stored_post, write_tables
+from postlens.sources.feed_store import FeedStore
+from postlens.sources.published import Release, Table
+from tests.support import assert_same, at, in_file_order, query, rows_of, stopped_at, stored_post, write_tables
+
+SHEET_JOBS = {
+    "candidate_days": "daily_official_sentiment",
+    "public_days": "daily_public_sentiment",
+    "audiences": "compare_accounts",
+    "metadata": "feed_metadata",
+    "top_three": "top_posts",
+}
 
 
 class Optimist:
@@ -66,14 +78,7 @@ def test_sheets_equal_their_jobs_and_a_report_that_disagrees_is_not_published(
         report.build_report(spark, awkward_tables, output)
 
     folder = Release(spark, f"{output}/report").folder
-    jobs = {
-        "candidate_days": "daily_official_sentiment",
-        "public_days": "daily_public_sentiment",
-        "audiences": "compare_accounts",
-        "metadata": "feed_metadata",
-        "top_three": "top_posts",
-    }
-    for sheet, job in jobs.items():
+    for sheet, job in SHEET_JOBS.items():
         assert_same(spark.read.parquet(f"{folder}/{sheet}"), query(awkward_tables, statement(job)))
 
 
@@ -88,6 +93,92 @@ def test_a_csv_master_replaces_the_last_one_and_outlives_a_publish_that_stops(
     assert_same(published, query(awkward_tables, statement("publish_master_files")))
 
 
+def test_a_reader_outside_the_library_cannot_unite_versions(spark, awkward_tables, output):
+    for _ in range(2):
+        n_rows = master.publish_master_files(spark, awkward_tables, output).count()
+    root = Path(output, "master")
+    with pytest.raises(AnalysisException):
+        spark.read.option("recursiveFileLookup", "true").parquet(str(root))
+    assert pq.read_table(root).num_rows == 0
+    folders = json.loads(max(root.glob("_commits/*.json")).read_text())["folders"]
+    assert sum(pq.read_table(root / folder).num_rows for folder in folders) == n_rows
+
+
+def test_a_daily_run_scores_only_changed_days_and_equals_a_full_rebuild(spark, tmp_path, output):
+    texts = {1: "good day", 2: "bad day", 3: "fine day"}
+    stored = [stored_post(n, texts[n], when=f"2024-03-0{n}", channel="official") for n in texts]
+    stored += [stored_post(10 + n, texts[n], when=f"2024-03-0{n}") for n in texts]
+    late = [(n, 1, at(f"2024-03-0{n % 10}"), "ada is fine, not bad", "en", 0, 0, at("2024-03-05")) for n in (52, 54)]
+
+    def run(name, public_posts, lexicon):
+        """The days that were scored, after checking every output against the SQL over the whole store."""
+        given = {"stored_posts": stored, "public_posts": public_posts, "candidates": [("ada", "ada")]}
+        tables = write_tables(tmp_path / name, **given, lexicon=lexicon)
+        with patch.object(daily, "analyse_cleaned", wraps=daily.analyse_cleaned) as analyse:
+            assert_same(daily.daily_run(spark, tables, output), query(tables, statement("daily_run")))
+        store = FeedStore(spark, f"{output}/store/feeds").read().select(*Inputs(spark, tables).posts().columns)
+        whole = write_tables(tmp_path / f"whole-{name}", stored_posts=rows_of(store), lexicon=lexicon)
+        in_database = master.master_table(spark, embedded_database(spark, f"{output}/database")).read()
+        for published in (master.read_master_files(spark, f"{output}/master"), in_database):
+            assert_same(published, query(whole, statement("publish_master_files")))
+        for sheet, job in SHEET_JOBS.items():
+            assert_same(report.Report(spark, f"{output}/report").sheet(sheet), query(whole, statement(job)))
+        return {day.day for (day,) in rows_of(analyse.call_args.args[0].select("day"))}
+
+    def files_of_quiet_days():
+        return Table(spark, f"{output}/master").read(["2024-03-01", "2024-03-03"]).inputFiles()
+
+    weights = [("good", 1), ("bad", -1)]
+    assert run("first", [], weights) == {1, 2, 3}
+    untouched = files_of_quiet_days()
+    assert run("new-posts", late, weights) == {2, 4}
+    assert run("nothing-new", late, weights[::-1]) == set()
+    assert files_of_quiet_days() == untouched
+    assert run("new-lexicon", late, [*weights, ("fine", -5)]) == {1, 2, 3, 4}
+
+
+def test_a_cluster_run_skips_the_database_only_when_told_to(spark, empty_tables, output, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="embedded"):
+        daily.daily_run(spark, empty_tables, output)
+    assert not Path(output).exists()
+
+
+def test_a_switch_of_model_relabels_history_and_later_runs_keep_the_model(spark, small_tables, output):
+    days = master.switch_sentiment_model(spark, small_tables, output)
+    version, model_folder = Release(spark, f"{output}/model").name, f"{output}/model"
+    learned = learning.score_sentiment_learned(spark, small_tables, model_folder=model_folder).select("row_id", "label")
+    by_lexicon = dict(rows_of(scoring.score_sentiment_lexicon(spark, small_tables).select("row_id", "label")))
+    n_changed = sum(label != by_lexicon[row_id] for row_id, label in rows_of(learned))
+    assert days.agg(F.sum("n_changed")).first()[0] == n_changed > 0
+    assert_same(
+        days.select("subject", "channel", "day", F.col("lexicon_net").alias("net_sentiment")),
+        query(small_tables, statement("daily_sentiment")).select(["subject", "channel", "day", "net_sentiment"]),
+    )
+    by_model = trends.daily_sentiment(spark, small_tables, model_folder)
+    assert_same(days.select(*by_model.columns), by_model)
+
+    def assert_published_by_model():
+        published = master.read_master_files(spark, f"{output}/master").join(learned, "row_id", "left_semi")
+        assert rows_of(published.select("row_id", "sentiment_score")) == rows_of(learned)
+        assert {Release(spark, f"{output}/{name}").notes["model_version"] for name in ("master", "report")} == {version}
+
+    assert_published_by_model()
+    main(["daily_run", "--tables", small_tables, "--output", output, "--model-folder", model_folder, "--skip-database"])
+    assert_published_by_model()
+    assert not Path(output, "database").exists()
+
+
+def test_without_examples_a_switch_keeps_the_lexicon_and_sheets_that_disagree_stop_it(spark, tmp_path, output):
+    tables = write_tables(tmp_path, stored_posts=[stored_post(1, "good"), stored_post(2, None)], lexicon=[("good", 1)])
+    (day,) = rows_of(master.switch_sentiment_model(spark, tables, output))
+    assert day[3:] == (2, 1, 1, 0, 0, 0, 1.0, 1.0)
+    with patch.object(master, "labelled_sheets", lambda posts: report.labelled_sheets(posts.where("row_id = 1"))):
+        with pytest.raises(DataCheckError, match="differ"):
+            master.switch_sentiment_model(spark, tables, output)
+    assert all(len(list(Path(output, name).glob("_commits/*.json"))) == 1 for name in ("master", "report"))
+
+
 def test_a_daily_run_that_stops_is_simply_started_again(spark, awkward_tables, tmp_path, output, caplog):
     store, result = str(tmp_path / "store"), str(tmp_path / "result")
     for stop in ((Cursors, "save"), (DatabaseTable, "replace")):
@@ -97,7 +188,7 @@ def test_a_daily_run_that_stops_is_simply_started_again(spark, awkward_tables, t
 
     assert_same(spark.read.parquet(result), query(awkward_tables, statement("daily_run")))
     in_database = master.master_table(spark, embedded_database(spark, f"{output}/database")).read()
-    assert_same(in_database, spark.read.parquet(Release(spark, f"{output}/master").folder))
+    assert_same(in_database, master.read_master_files(spark, f"{output}/master"))
     assert "sheet topics: finished" in caplog.text and "publish master database: finished" in caplog.text
 
 
