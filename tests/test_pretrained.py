@@ -1,15 +1,15 @@
-"""Batch inference through ONNX Runtime equals the stand-in network worked out by hand."""
+"""Batch inference through ONNX Runtime equals a tiny network worked out by hand."""
 
 import math
 import re
 
 import pytest
 
-from _checks.plans.stand_in_network import score_sentiment_pretrained, write_network
 from postlens.models.pretrained import PretrainedModel
-from postlens.plans.scoring import sentiment_table
+from postlens.plans.scoring import score_sentiment_pretrained, sentiment_table
 from postlens.sources.tables import read_table
 from tests.support import frame, rows_of
+from tests.tiny_network import write_network
 
 
 def softmax(*logits):
@@ -21,7 +21,7 @@ def test_every_post_is_scored(spark, request, folder):
     tables = request.getfixturevalue(folder)
     weights = dict(rows_of(read_table(spark, tables, "lexicon")))
     texts = rows_of(read_table(spark, tables, "stored_posts").select("row_id", "full_text"))
-    scores = rows_of(score_sentiment_pretrained(spark, tables))
+    scores = rows_of(score_sentiment_pretrained(spark, tables, write_network(spark, weights)))
     for (row_id, text), (scored_id, _, label, *shares) in zip(texts, scores, strict=True):
         assert row_id == scored_id and (label is None) == (text is None)
         if text is not None and text.isascii() and len(text) < 512:

@@ -1,36 +1,22 @@
-"""A stand-in for the pretrained network that the test tables lack.
+"""A tiny network, made up for the tests, as a real ONNX file with a real tokenizer.
 
-No pretrained sentiment model can be fetched here. To give the library's batch inference something to
-apply, this builds a small embedding-bag network from the ``lexicon`` table and writes it as a real
-ONNX file with a real tokenizer. The ``onnx`` package is not installed, so the few protobuf messages
-are encoded by hand; the field numbers are those of the public ONNX format.
+The few protobuf messages are encoded by hand; the field numbers are those of the public ONNX format.
 """
 
 from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from postlens.files import Files
-from postlens.plans import scoring
 from postlens.scratch import shared_folder
-from postlens.sources.tables import read_table
 
-VOCABULARY_SIZE = 50_000
 FLOAT, INT64 = 1, 7
 
 
-def score_sentiment_pretrained(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label every stored post with the stand-in network, shipped from the shared folder."""
-    words = read_table(spark, sf_dir, "lexicon").selectExpr("word", "weight", "-abs(weight) AS weakness")
-    weights = {row.word: row.weight for row in words.orderBy("weakness", "word").take(VOCABULARY_SIZE)}
-    return scoring.score_sentiment_pretrained(spark, sf_dir, write_network(spark, weights))
-
-
 def write_network(spark: SparkSession, weights: dict[str, int]) -> str:
     """Write a network whose logits are (sum of weights, minus that sum, 0.5), and return its folder."""
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
-
     vocabulary = {word: index for index, word in enumerate(["[UNK]", *weights])}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
