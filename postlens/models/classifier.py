@@ -2,18 +2,16 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import LABELS
 from postlens.models.lexicon import NEGATORS
-from postlens.operators.vocabulary import TermEncoder, learn_vocabulary
 
 # A word that is not part of a mention, hashtag or link, together with a negator just before it; or an emoji.
 FEATURE_PATTERN = rf"(?<![\p{{L}}\p{{N}}_@#/])(?:(?:{'|'.join(NEGATORS)}) )?\p{{L}}+|\p{{So}}"
-MAX_FEATURES = 50_000
 
 SCORE_COLUMNS = ["label", *(f"p_{label}" for label in LABELS)]
 
@@ -33,15 +31,22 @@ class LearnedModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, text_col: str = "full_text", penalty: float = 0.01, iterations: int = 20
+        cls,
+        examples: DataFrame,
+        text_col: str = "full_text",
+        penalty: float = 0.01,
+        iterations: int = 20,
+        hash_bits: int = 17,
     ) -> "LearnedModel":
-        """Learn ``rated`` from the text. Nothing is drawn at random, so the same examples give the same model."""
+        """Learn ``rated`` from the text. Nothing is drawn at random, so the same examples give the same model.
+
+        Words are hashed to ``hash_bits`` bits, so every word counts and the model's size is fixed.
+        """
         classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
         target = F.expr(f"double(array_position(array{LABELS}, rated) - 1)").alias("_class", metadata=classes)
         tokenizer = RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=FEATURE_PATTERN, gaps=False)
         tokenized = tokenizer.transform(examples.select(F.col(text_col).alias("_text"), target))
-        vocabulary = learn_vocabulary(tokenized, "_terms", max_terms=MAX_FEATURES).where("doc_count > 1")
-        vectorizer = TermEncoder(vocabulary).vectorizer("_terms", "_features").setBinary(True)
+        vectorizer = HashingTF(numFeatures=2**hash_bits, binary=True, inputCol="_terms", outputCol="_features")
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_class",

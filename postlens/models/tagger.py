@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.annotation import DEFAULT_TAG
+from postlens.operators.dictionary import Dictionary
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import Lookup
 from postlens.scratch import stage
@@ -12,17 +13,17 @@ from postlens.scratch import stage
 TEMPLATES = {
     "lemma": "lemma",
     "ending": "right(lemma, 3)",
-    "before": "coalesce(before, '^')",
-    "after": "coalesce(after, '$')",
+    "before": "coalesce(get(lemmas, i - 1), '^')",
+    "after": "coalesce(get(lemmas, i + 1), '$')",
 }
 BIAS = "bias"
 
+_FEATURES = [f"concat('{name}=', {value})" for name, value in TEMPLATES.items()]
 
-def _in_context(posts: DataFrame, keep: list[str], *fields: str) -> DataFrame:
-    """One row for each of a post's ``lemmas``, with its ``word_index`` and its neighbours."""
-    neighbours = ["get(lemmas, i - 1) AS before", "get(lemmas, i + 1) AS after"]
-    members = ["i AS word_index", "lemma AS lemma", *neighbours, *fields]
-    tokens = F.expr(f"transform(lemmas, (lemma, i) -> struct({', '.join(members)}))")
+
+def _tokens(posts: DataFrame, keep: list[str], *fields: str) -> DataFrame:
+    """One row for each ``lemma`` of a post, with fields that may use its index ``i``."""
+    tokens = F.expr(f"transform(lemmas, (lemma, i) -> struct({', '.join(fields)}))")
     return unnest(posts, keep, tokens, "token").select(*keep, "token.*")
 
 
@@ -42,9 +43,8 @@ class ContextTagger:
         Witten-Bell smoothing lets a tag that is seen with many different values, such as a noun's,
         claim unseen ones more readily than a closed class does.
         """
-        tokens = _in_context(posts, [], f"`{tags_col}`[i] AS tag").where("tag IS NOT NULL")
-        features = ", ".join(f"'{name}', concat('{name}=', {value})" for name, value in TEMPLATES.items())
-        seen = tokens.selectExpr("tag", f"stack({len(TEMPLATES)}, {features}) AS (template, feature)")
+        tokens = _tokens(posts, [], f"`{tags_col}`[i] AS tag", f"array({', '.join(_FEATURES)}) AS features")
+        seen = tokens.where("tag IS NOT NULL").selectExpr("tag", "posexplode(features) AS (template, feature)")
         counts = stage(summarize(seen, ["template", "feature", "tag"], "count(*) AS n"))
         totals = summarize(counts, ["template", "tag"], "sum(n) AS n_tag", "count(*) AS n_values").selectExpr(
             "*", "sum(n_tag) OVER (PARTITION BY template) AS n_tokens"
@@ -56,20 +56,23 @@ class ContextTagger:
         biases = summarize(totals, ["tag"], "ln(max(n_tag)) + sum(ln(n_values / (n_tag + n_values))) AS weight")
         return cls(evidence.unionByName(biases.withColumn("feature", F.lit(BIAS))))
 
-    def tag(self, posts: DataFrame, key: str = "row_id") -> DataFrame:
-        """One row per post and lemma: the key, ``word_index``, ``lemma``, ``tag`` and its ``confidence``."""
+    def tag(self, posts: DataFrame, key: str = "row_id", known_col: str | None = None) -> DataFrame:
+        """One row per post and lemma: the key, ``word_index``, ``lemma``, ``tag`` and its ``confidence``.
+
+        Lemmas that have a tag in the array ``known_col`` are left out. All features of a post are looked up at once.
+        """
         biases = dict(summarize(self.weights, ["tag"], f"sum(IF(feature = '{BIAS}', weight, 0D))").collect())
         tags = sorted(biases) or [DEFAULT_TAG]
         by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("by_tag")
         in_tag_order = F.transform(F.lit(tags), lambda tag: F.coalesce(F.col("by_tag")[tag], F.lit(0.0)))
-        vectors = summarize(self.weights, ["feature"], by_tag).select("feature", in_tag_order.alias("weights"))
-        known = Lookup.computed(vectors)
+        vectors = Dictionary(summarize(self.weights, ["feature"], by_tag), "feature", in_tag_order)
 
-        tokens = _in_context(posts, [key])
-        for name, value in TEMPLATES.items():
-            featured = tokens.withColumn("feature", F.expr(f"concat('{name}=', {value})"))
-            tokens = known.renamed("feature", f"{name}_weights").join(featured, ["feature"], "left")
-        evidence = " + ".join(f"coalesce({name}_weights[i], 0)" for name in TEMPLATES)
+        features = f"flatten(transform(lemmas, (lemma, i) -> array({', '.join(_FEATURES)})))"
+        weighted = vectors.look_up(posts.withColumn("_features", F.expr(features)), "_features", "_weights")
+        own = f"slice(_weights, i * {len(TEMPLATES)} + 1, {len(TEMPLATES)}) AS weights"
+        wanted = f"`{known_col}`[i] IS NULL AS wanted" if known_col else "true AS wanted"
+        tokens = _tokens(weighted, [key], "i AS word_index", "lemma AS lemma", own, wanted).where("wanted")
+        evidence = " + ".join(f"coalesce(weights[{template}][i], 0)" for template in range(len(TEMPLATES)))
         scored = tokens.withColumns({"tags": F.lit(tags), "biases": F.lit([biases.get(tag, 0.0) for tag in tags])})
         scored = scored.withColumn("scores", F.expr(f"transform(biases, (bias, i) -> bias + {evidence})"))
         return scored.selectExpr("*", "array_max(scores) AS best").selectExpr(

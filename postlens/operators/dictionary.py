@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.operators.grouping import summarize
-from postlens.operators.joins import Lookup
+from postlens.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, Lookup
 from postlens.scratch import stage
 
-MAX_INLINE_ENTRIES = 50_000
-MAX_INLINE_BYTES = 4 * 1024 * 1024
-ENTRIES_PER_SLOT = 2
+MAX_INLINE_ENTRIES = MAX_BROADCAST_ROWS
+MAX_INLINE_BYTES = MAX_BROADCAST_BYTES
+ENTRIES_PER_SLOT = 4
 
 
 class Dictionary:
     """A table from words to values. A word that is listed twice must have the same value both times.
 
-    One that is measured to be small travels with the query as a constant, so a lookup moves no post.
+    One that fits the limits of a broadcast travels with the query as a constant, so a lookup moves no post.
     A larger one is joined. Both ways give the same result.
     """
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import cleaning, tokens
 from postlens.models.tagger import ContextTagger
-from postlens.operators import annotation
+from postlens.operators import annotation, spelling
 from postlens.operators.vocabulary import TermEncoder, as_arrays, heaviest_terms, learn_vocabulary, with_rarity
 from postlens.plans.inputs import Inputs
 from postlens.scratch import output_folder, stage
@@ -42,20 +42,35 @@ def lemmatize_and_tag(spark: SparkSession, tables: str) -> DataFrame:
     return words.selectExpr("row_id", "word_index", "entry.words AS word", "entry.lemmas AS lemma", "entry.pos AS tag")
 
 
-def tag_pos_in_context(
-    spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None
-) -> DataFrame:
-    """Tag every lemma with its word class from the words around it, with the tagger's confidence.
+def tag_unlisted_words(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Give the lemmas that the dictionary lacks a word class from their ending and their neighbours.
 
-    ``model_folder`` holds a saved table of weights. If it holds none, they are first learned from
-    the contexts in which the posts use the lemmas of ``word_tags``, and saved there.
+    The table ``tagger`` holds the weights, learned from the contexts of the lemmas that it does list.
     """
-    inputs = Inputs(spark, tables)
-    weights = Table(spark, model_folder or f"{output_folder(spark, output, 'tag_pos_in_context')}/tagger")
-    if not weights.exists:
-        partly_tagged = inputs.word_tags.look_up(inputs.lemmatized(), "lemmas", "listed_tags")
-        weights.replace(ContextTagger.fit(partly_tagged, "listed_tags").weights)
-    return ContextTagger(weights.read()).tag(inputs.lemmatized())
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "tag_unlisted_words")
+    partly_tagged = inputs.word_tags.look_up(inputs.lemmatized(), "lemmas", "listed_tags")
+    weights = publish(ContextTagger.fit(partly_tagged, "listed_tags").weights, f"{output}/tagger")
+    return ContextTagger(weights).tag(partly_tagged, known_col="listed_tags")
+
+
+def tag_pos_in_context(spark: SparkSession, tables: str, model_folder: str) -> DataFrame:
+    """Tag every lemma with its word class from the words around it, by the saved weights in ``model_folder``."""
+    return ContextTagger(Table(spark, model_folder).read()).tag(Inputs(spark, tables).lemmatized())
+
+
+def correct_spelling(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Mend typos and stretched words from the posts' own usage, and show which sentiment labels change.
+
+    The table ``corrections`` lists each mended word with what it becomes.
+    """
+    inputs, output = Inputs(spark, tables), output_folder(spark, output, "correct_spelling")
+    posts = annotation.with_words(inputs.texts()).select("row_id", "words")
+    corrections = publish(spelling.learn_corrections(posts, inputs.listed_words()), f"{output}/corrections")
+    before = inputs.lexicon.score(posts).selectExpr("row_id", "words", "label AS old_label")
+    after = inputs.lexicon.score(spelling.correct(before, corrections))
+    return after.selectExpr(
+        "row_id", "array_join(words, ' ') AS corrected_text", "n_corrected", "old_label", "label AS new_label"
+    )
 
 
 def annotate_posts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from postlens.plans.inputs import Inputs
 from postlens.plans.learning import score_sentiment_learned, train_sentiment_classifier
 from postlens.plans.scoring import sentiment_table
 from postlens.plans.sql import statement
-from postlens.plans.text import tag_pos_in_context
+from postlens.plans.text import tag_pos_in_context, tag_unlisted_words
 from postlens.sources.published import Release, Table
 from tests.support import assert_same, frame, query, rows_of, stored_post, write_tables
 
@@ -68,6 +68,11 @@ def test_training_on_no_or_one_example(spark, tmp_path, training, predicted):
     assert [row[2] for row in rows_of(score_sentiment_learned(spark, tables))] == [predicted] * 2
 
 
+def test_a_word_that_was_rated_once_counts(spark):
+    examples = frame(spark, [("lovely", "positive"), ("awful", "negative")], "full_text string, rated string")
+    assert LearnedModel.fit(examples).score(examples).where("label = rated").count() == 2
+
+
 def test_supplied_weights_tag_one_word_by_its_neighbours(spark):
     weights = [("bias", "NN", 1.0), ("lemma=to", "TO", 5.0), ("before=to", "VB", 2.0)]
     tagger = ContextTagger(frame(spark, weights, "feature string, tag string, weight double"))
@@ -93,8 +98,10 @@ def test_context_tags_unlisted_words_better_than_their_endings_do(spark, medium_
 
 
 @pytest.mark.parametrize("folder", ["awkward_tables", "empty_tables"])
-def test_every_lemma_is_tagged_once(spark, request, folder):
-    tables = request.getfixturevalue(folder)
-    tagged = tag_pos_in_context(spark, tables).where("tag IS NOT NULL AND confidence BETWEEN 0 AND 1")
-    lemmas = query(tables, statement("lemmatize_and_tag")).select(["row_id", "word_index", "lemma"])
-    assert_same(tagged.drop("tag", "confidence"), lemmas)
+def test_unlisted_lemmas_are_tagged_once_and_the_saved_weights_tag_all(spark, request, output, folder):
+    tables, is_tagged = request.getfixturevalue(folder), "tag IS NOT NULL AND confidence BETWEEN 0 AND 1"
+    lemmas = f"SELECT row_id, word_index, lemma FROM ({statement('lemmatize_and_tag')})"
+    unlisted = tag_unlisted_words(spark, tables, output).where(is_tagged)
+    assert_same(unlisted.drop("tag", "confidence"), query(tables, f"{lemmas} ANTI JOIN word_tags t ON t.word = lemma"))
+    tagged = tag_pos_in_context(spark, tables, f"{output}/tagger").where(is_tagged)
+    assert_same(tagged.drop("tag", "confidence"), query(tables, lemmas))

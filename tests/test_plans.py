@@ -7,6 +7,7 @@ import pytest
 
 from postlens.operators import layout
 from postlens.plans.catalog import JOBS
+from postlens.plans.inputs import Inputs
 from tests.support import plan_of, stored_post, write_tables
 
 PER_POST_JOBS = [
@@ -58,6 +59,15 @@ def test_rankings_cut_each_group_before_the_shuffle(plan, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan(job))
 
 
+def test_a_lemma_table_of_300_000_entries_moves_no_post(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "SMALLEST_SPLIT_BYTES", 0)
+    lemmas = [(f"form{number}", f"lemma{number}") for number in range(300_000)] + [("went", "go")]
+    tables = write_tables(tmp_path, stored_posts=[stored_post(1, "We went")], lemmas=lemmas)
+    result = Inputs(spark, tables).lemmatized().select("lemmas")
+    assert not re.search("Exchange|Join|staged-", plan_of(result, "simple"))
+    assert result.collect()[0].lemmas == ["we", "go"]
+
+
 def test_cursors_reach_the_scan_of_landed_timelines(plan):
     assert "GreaterThanOrEqual(id," in plan("high_water_marks")
 
@@ -69,7 +79,7 @@ def test_filters_and_columns_reach_the_scan(plan):
 
 
 @pytest.mark.parametrize(
-    "job", ["sentiment_table", "sentiment_drivers", "key_phrases", "post_keywords", "tag_pos_in_context"]
+    "job", ["sentiment_table", "sentiment_drivers", "key_phrases", "post_keywords", "tag_unlisted_words"]
 )
 def test_time_grows_with_a_text_and_not_with_its_square(spark, tmp_path, job):
     words = ("".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(40_000))
