@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from postlens.plans.catalog import JOBS
@@ -29,11 +29,11 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="postlens", description="Analytics over social posts, on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -59,9 +59,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--save-result", metavar="FOLDER", help="write the result to a new Parquet folder")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then save its result or show the first rows."""
-    given = vars(build_parser().parse_args(arguments))
+    given = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
 
@@ -70,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings["connection"] = Connection(
             given["database_url"], given["database_user"], max_writers=given["database_writers"]
         )
-    result = JOBS[given["job"]](build_session(given["master"]), **settings)
+    result = jobs[given["job"]](build_session(given["master"]), **settings)
     if given["save_result"]:
         result.write.parquet(given["save_result"])
     else:
