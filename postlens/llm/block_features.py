@@ -30,8 +30,11 @@ _NOTICE_PHRASES = ("©", "advertisement", "all rights reserved", "cookies", "pri
 
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _PROSE_GROUPS = frozenset("blockquote dd dl li ol table tbody thead tr ul".split())
+_PAGE_TAGS = ("", "html", "body")
+_LISTING_TAGS = ("pre", "td", "th")
 _FULL_LENGTH = 400
 _LEAD_BLOCKS = 3
+_MENU_LINKS = 3
 
 
 class BlockFeatures(NamedTuple):
@@ -47,6 +50,7 @@ class BlockFeatures(NamedTuple):
     in_body: float
     in_article: float
     in_main: float
+    in_inset: float
     in_furniture: float
 
 
@@ -61,24 +65,26 @@ def block_features(page: Page) -> list[BlockFeatures]:
     marked = {element for element in page.elements if _is_furniture(element)}
     headline = _headline(page, _within(page, marked))
     furniture = _within(page, marked - _wrappers(page, marked, headline))
-    body = _body(page, furniture, headline)
-    in_body = _within(page, {element for element in page.elements if element is body or _continues(element, body)})
+    containers = _containers(page)
+    body = _body(page, containers, furniture, headline)
+    parts = _body_parts(page, containers, body, furniture, headline)
+    in_body, in_inset = _within(page, parts), _within(page, _insets(page, containers, parts, headline))
     in_article, in_main = (_within(page, {_nearest(body, test)}) for test in (_is_article, _is_main))
 
     def measure(block: Block) -> BlockFeatures:
         text, element = block.text, block.element
-        wording = text.lower() if len(text) < _FULL_LENGTH else ""
         return BlockFeatures(
             constant=1,
             length=math.log1p(min(len(text), _FULL_LENGTH) / 20),
             links=block.link_share**2,
             ends_sentence=text[-1] in ".!?。！？",
             prose_tag=element.box.tag in _PROSE_TAGS,
-            notice_wording=any(phrase in wording for phrase in _NOTICE_PHRASES),
+            notice_wording=_sounds_like_a_notice(text),
             headline=block is headline,
             in_body=element in in_body,
             in_article=element in in_article,
             in_main=element in in_main,
+            in_inset=element in in_inset and element.box.tag not in _LISTING_TAGS,
             in_furniture=element in furniture and block is not headline,
         )
 
@@ -89,9 +95,9 @@ def _is_furniture(element: Element) -> bool:
     value = element.attributes.get
     if element.tag in _FURNITURE_TAGS or value("role") in _FURNITURE_ROLES:
         return True
-    if not element.attributes or element.tag in ("html", "body", "main"):
+    if not element.attributes or element.tag in (*_PAGE_TAGS, "main"):
         return False
-    # The id of a heading or section usually repeats its wording.
+    # The id of a heading usually repeats its wording.
     names = f"{value('class', '')} {'' if element.tag in HEADINGS else value('id', '')}"
     words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
     return any(_FURNITURE_WORD.fullmatch(word.lower()) for word in words)
@@ -120,21 +126,26 @@ def _nearest(element: Element | None, test: Callable[[Element], bool]) -> Elemen
     return element
 
 
+def _sounds_like_a_notice(text: str) -> bool:
+    return len(text) < _FULL_LENGTH and any(map(text.lower().__contains__, _NOTICE_PHRASES))
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
 def _headline(page: Page, furniture: set[Element]) -> Block | None:
-    """The heading that makes up most of the title, or else the first top heading outside the furniture."""
+    """The best heading with two of three claims: it is outside the furniture, most of the title, or an ``h1``."""
     in_article = _within(page, set(filter(_is_article, page.elements)))
 
-    def claim(block: Block) -> int:
-        named = block.text in page.title and 2 * len(block.text) >= len(page.title)
-        placed = block.element not in furniture or block.element in in_article
-        return 2 * placed + named + (block.element.box.tag == "h1")
+    def claims(block: Block) -> tuple[bool, bool, bool]:
+        shorter, longer = sorted((block.text, page.title), key=len)
+        is_named = shorter in longer and 2 * len(shorter) >= len(longer)
+        is_placed = block.element not in furniture or block.element in in_article
+        return is_placed, is_named, block.element.box.tag == "h1" and (is_named or block.link_share < 1)
 
-    headings = [block for block in page.blocks if block.element.box.tag in HEADINGS and claim(block) > 2]
-    return max(headings, key=lambda block: (claim(block), block.element in in_article), default=None)
+    headings = [block for block in page.blocks if block.element.box.tag in HEADINGS and sum(claims(block)) > 1]
+    return max(headings, key=lambda block: (*claims(block), block.element in in_article), default=None)
 
 
 def _wrappers(page: Page, marked: set[Element], headline: Block | None) -> set[Element]:
@@ -161,12 +172,17 @@ def _wrappers(page: Page, marked: set[Element], headline: Block | None) -> set[E
     return set(filter(wraps, marked))
 
 
-def _body(page: Page, furniture: set[Element], headline: Block | None) -> Element:
-    """Each block credits its prose to its container and half to the one above. Prose after the headline counts more."""
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element, the nearest box at or above it that is no paragraph, list or table."""
     containers = {}
     for element in page.elements:
-        is_container = not element.parent or (element.box is element and element.tag not in _PROSE_TAGS | _PROSE_GROUPS)
-        containers[element] = element if is_container else containers[element.parent]
+        is_prose = element.box is not element or element.tag in _PROSE_TAGS or element.tag in _PROSE_GROUPS
+        containers[element] = containers[element.parent] if is_prose else element
+    return containers
+
+
+def _body(page: Page, containers: dict[Element, Element], furniture: set[Element], headline: Block | None) -> Element:
+    """Each block credits its prose to its container and half to the one above. Prose after the headline counts more."""
     lines = Counter(block.element.box for block in page.blocks)
 
     credit, lead, after_headline = Counter(), [], False
@@ -176,19 +192,50 @@ def _body(page: Page, furniture: set[Element], headline: Block | None) -> Elemen
         if block is headline:
             after_headline = True
         elif block.element not in furniture:
-            credit[container] += _prose(block)
+            prose = _prose(block) / (4 if _sounds_like_a_notice(block.text) else 1)
+            credit[container] += prose
             if container.parent:
-                credit[containers[container.parent]] += _prose(block) / 2
+                credit[containers[container.parent]] += prose / 2
             if after_headline and len(lead) < _LEAD_BLOCKS:
                 lead.append(container)
     for position, container in enumerate(dict.fromkeys(lead)):
         credit[container] *= 1 + _LEAD_BLOCKS / 2**position
-    return max(credit, key=credit.get, default=page.elements[0])
-
-
-def _continues(element: Element, body: Element) -> bool:
-    """Whether an element is a further part of the body: a sibling section, or a sibling of the same class."""
-    if element.parent is not body.parent or element.tag != body.tag:
-        return False
-    kind = body.attributes.get("class")
-    return element.attributes.get("class") == kind and (bool(kind) or body.tag == "section")
+    body = max(credit, key=credit.get, default=page.elements[0])
+    while body.tag == "section" == body.parent.tag:
+        body = body.parent
+    return body
+
+
+def _body_parts(
+    page: Page, containers: dict[Element, Element], body: Element, furniture: set[Element], headline: Block | None
+) -> set[Element]:
+    """The body with its like siblings, and the box around it if that adds the headline but no menu."""
+    kind, parts = body.attributes.get("class"), {body}
+    if kind or body.tag == "section":
+        siblings = (element for element in page.elements if element.parent is body.parent and element.tag == body.tag)
+        parts.update(element for element in siblings if element.attributes.get("class") == kind)
+    if headline and body.parent and (frame := containers[body.parent]).tag not in _PAGE_TAGS:
+        around = _within(page, {frame}) - _within(page, parts)
+        links = [block for block in page.blocks if block.element in around and block.link_share == 1]
+        if headline.element in around and sum(block.element not in furniture for block in links) < _MENU_LINKS:
+            parts.add(frame)
+    return parts
+
+
+def _insets(
+    page: Page, containers: dict[Element, Element], parts: set[Element], headline: Block | None
+) -> set[Element]:
+    """The boxes set among the body's own paragraphs that are built unlike them, as adverts and threads are."""
+    tops, unlike, has_paragraphs = {}, set(), False
+    for element in page.elements[1:]:
+        if element.parent in tops:
+            tops[element] = tops[element.parent]
+        elif element.tag == "div" and element not in parts and containers[element.parent] in parts:
+            tops[element] = element
+    for block in page.blocks:
+        box, top = block.element.box, tops.get(block.element)
+        if top is None:
+            has_paragraphs |= box.tag == "p" and containers[box] in parts
+        elif containers[box] is not top or (box is top and top.attributes):
+            unlike.add(top)
+    return unlike - {headline and tops.get(headline.element)} if has_paragraphs else set()

@@ -32,6 +32,7 @@ PRIOR_WEIGHTS = BlockFeatures(
     in_body=4.2,
     in_article=3.5,
     in_main=0.5,
+    in_inset=-5.5,
     in_furniture=-14.0,
 )
 SMOOTHNESS = 2.0

@@ -27,6 +27,13 @@ LAYOUTS = {
         <h1>{title}</h1><div class="k5">{first}{rest}</div></div><div class="k6"><h3>More</h3>{menu}<p>{other}</p></div>
         </div><div class="k7"><div class="k8"><b>ann</b><p>{other}</p></div>
         <div class="k8"><b>bo</b><p>{other}</p></div></div><div class="k9">{other}</div>""",
+    "insets": """<div class="k1"><h1><a href="/">Site</a></h1>{menu}</div><div class="k2"><div class="post-header">
+        <h1>{title}</h1></div>{first}<div class="k3">{other}</div><div>{rest}</div><div class="k4"><h3>3 replies</h3>
+        <div><b>ann</b><p>{other}</p></div><div><b>bo</b><p>{other}</p></div></div></div>""",
+    "unlike_parts": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1><div class="k3">{first}</div>
+        <div class="k4">{other}</div><div class="k5">{rest}</div></div><div class="k6"><p>{other}</p></div>""",
+    "listed_comments": """<div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div><div><h3>Replies</h3><ul>
+        <li><b>ann</b><p>{other}<li><b>bo</b><p>{other}<li><b>cy</b><p>{other}</ul></div></div>""",
     "divs_only": """<div>{menu}</div><div><div><h2>{title}</h2>{divs}</div><div><div>{other}</div>{menu}</div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{broken}<td><p>{other}<tr><td colspan=3>{other}</table>""",
     "page_in_a_form": """<form id="all"><div class="menu">{menu}</div>
