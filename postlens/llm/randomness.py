@@ -23,6 +23,7 @@ ENCODINGS = {
     "base62": ("[A-Za-z0-9]+", [digits, ascii_uppercase, ascii_lowercase]),
     "base64": ("[A-Za-z0-9+/]+", ["+/" + digits, ascii_uppercase, ascii_lowercase]),
 }
+STRETCH = 4096
 
 # A token of surprise s has a p-value of at most 2 ** (-s / STEPS_PER_BIT).
 STEPS_PER_BIT = 8
@@ -33,20 +34,24 @@ _LEAST_P = 1e-30
 def assess(token: Column) -> Column:
     """A struct of the token's ``stratum``, which is its encoding and length class, and its ``p_value``.
 
-    The token has two or more base64 or base64url symbols, and perhaps padding.
+    The token has two or more base64 or base64url symbols, and perhaps padding. A long one is tested in
+    stretches of about ``STRETCH`` symbols, which bounds the memory, and fails if any stretch does.
     """
 
-    def verdict(symbols: Column, encoding: Column) -> Column:
-        alphabet = F.array_join(encoding["classes"], "")
-        characters = F.split(symbols, "")
-        p_values = [
+    def battery(symbols: Column, classes: Column) -> Column:
+        alphabet, characters = F.array_join(classes, ""), F.split(symbols, "")
+        return F.array(
             _symbol_uniformity(symbols, alphabet),
-            _class_uniformity(symbols, encoding["classes"], alphabet),
-            _runs(F.transform(characters, lambda symbol: F.element_at(encoding["classes"], -1).contains(symbol))),
+            _class_uniformity(symbols, classes, alphabet),
+            _runs(F.transform(characters, lambda symbol: F.element_at(classes, -1).contains(symbol))),
             let(alphabet, lambda letters: _serial_correlation(characters, letters)),
-        ]
+        )
+
+    def verdict(symbols: Column, encoding: Column) -> Column:
+        stretches = F.regexp_extract_all(symbols, F.lit(f".{{1,{STRETCH}}}(?:.{{1,{STRETCH // 2}}}$)?"), 0)
+        p_values = F.flatten(F.transform(stretches, lambda stretch: battery(stretch, encoding["classes"])))
         stratum = F.concat_ws("/", encoding["name"], F.floor(2 * F.log2(F.length(symbols))))
-        return F.struct(stratum.alias("stratum"), _combined(p_values).alias("p_value"))
+        return F.struct(stratum.alias("stratum"), let(p_values, _combined).alias("p_value"))
 
     plain = F.translate(token, "-_=", "+/")
     return let(plain, lambda symbols: let(_infer_encoding(symbols), lambda encoding: verdict(symbols, encoding)))
@@ -140,10 +145,10 @@ def _serial_correlation(characters: Column, alphabet: Column) -> Column:
     return 2 * _normal_tail(F.abs(products) / ((k * k - 1) / 12 * F.sqrt(F.size(characters) - 1)))
 
 
-def _combined(p_values: list[Column]) -> Column:
+def _combined(p_values: Column) -> Column:
     """The least p-value under Šidák's correction, which also holds for tests that tend to fail together."""
-    least = F.greatest(F.least(*p_values, F.lit(1 - 1e-9)), F.lit(_LEAST_P))
-    return -F.expm1(len(p_values) * F.log1p(-least))
+    least = F.greatest(F.least(F.array_min(p_values), F.lit(1 - 1e-9)), F.lit(_LEAST_P))
+    return -F.expm1(F.size(p_values) * F.log1p(-least))
 
 
 def _chi_squared_tail(statistic: Column, degrees: Column) -> Column:

@@ -67,6 +67,12 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark, keys):
     assert [token for token, spans in zip(ORDINARY, found[len(keys) :]) if spans] == []
 
 
+def test_a_long_token_is_tested_to_its_end(spark):
+    blob = base64.b64encode(random.Random(3).randbytes(30_000)).decode()
+    found = values(scan_secrets(documents(spark, [blob, blob[:-400] + "z" * 400])), "secrets")
+    assert found == [[{"kind": "random", "start": 0, "end": len(blob)}], []]
+
+
 def test_p_values_of_random_keys_are_not_too_small(spark, keys):
     verdicts = documents(spark, keys).select("doc_id", assess(F.col("text"))["p_value"].alias("p"))
     p_values = np.array(values(verdicts, "p"))
