@@ -8,12 +8,15 @@ rule removes them, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.cli import main
+from postlens.llm.batches import free_name
 from postlens.llm.bpe import encode_documents
 from postlens.llm.bpe_codec import Decoder, Encoder
-from postlens.llm.jobs import BPE_FILE, TOXICITY_FOLD, read_documents, training_labels
+from postlens.llm.jobs import BPE_FILE, TOXICITY_FOLD
 from postlens.llm.mixing import mix_sources
 from postlens.llm.near_duplicates import drop_near_duplicates
 from postlens.llm.secret_scan import redact_secrets
+from postlens.llm.tables import read_documents, training_labels
 from postlens.llm.tokenizer_files import tokenizer_path
 from postlens.llm.toxicity import drop_toxic, train_toxicity
 from postlens.runtime import timed
@@ -31,8 +34,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and bring ``n_chars`` up to date. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret by a mask, and adjust ``n_chars`` where that changes the text. No row is dropped."""
+    before = free_name(docs, "length_before")
+    masked = redact_secrets(docs.withColumn(before, F.length("text")))
+    growth = F.coalesce(F.length("text") - F.col(before), F.lit(0))
+    return masked.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with timed(name):
             docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def training_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Filter, deduplicate, redact, mix and tokenize the table ``documents``."""
+    return run(spark, tables)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": training_corpus})
