@@ -1,8 +1,8 @@
 """An inverted index in self-contained shards of bounded size. Building it moves no posting between tasks.
 
 Within a shard, documents are numbered from the longest down, and consecutive numbers form *ranges*.
-The postings of one term in one range are a *block*. Each block notes its largest term count, which
-together with its shortest document bounds its scores under any corpus statistics.
+The postings of one term in one range are a *block*. Shards hold raw counts, so they do not depend on
+each other; scores and block maxima follow from the corpus's statistics when a shard is opened.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,11 +29,10 @@ class Shard(NamedTuple):
     posting_docs: np.ndarray
     posting_counts: np.ndarray
     block_sizes: np.ndarray
-    block_top_counts: np.ndarray
 
 
 # Spark reads the first two arrays of a shard. The others are stored as bytes of these types.
-_PACKED_TYPES = dict(zip(Shard._fields[2:], ["<i8", "<i8", "<u2", "<u4", "<u2", "<u4"]))
+_PACKED_TYPES = dict(zip(Shard._fields[2:], ["<i8", "<i8", "<u2", "<u4", "<u2"]))
 SHARD_SCHEMA = "part int, n_docs bigint, n_words bigint, terms array<bigint>, doc_counts array<bigint>, " + ", ".join(
     f"{name} binary" for name in _PACKED_TYPES
 )
@@ -81,7 +80,6 @@ def _invert(documents: Sequence[_Document]) -> Shard:
         docs,
         counts,
         np.diff(blocks, append=len(terms)),
-        np.maximum.reduceat(counts, blocks),
     )
 
 

@@ -25,7 +25,7 @@ from postlens.operators.ranking import top_k
 from postlens.scratch import stage
 from postlens.sources.tables import no_rows
 
-SHARD_POSTINGS = 1_500_000
+SHARD_POSTINGS = 2_000_000
 BATCH_TERMS = 1_000_000
 WAVE_GROWTH = 8
 

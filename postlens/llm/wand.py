@@ -24,8 +24,7 @@ SCORE_UNIT = 2.0**-30
 # Lists lag while their maxima stay below this share of the threshold. Any share up to 1 is exact; a
 # small one suits long queries, where a jump costs as much as scanning many postings.
 LAGGING_SHARE = 0.2
-FIRST_WINDOW_RANGES = 2
-WINDOW_GROWTH = 5
+WINDOW_GROWTH = 8
 
 
 class Bm25(NamedTuple):
@@ -60,21 +59,21 @@ class ShardSearcher:
     def __init__(self, shard: Shard, vocabulary: np.ndarray, idf: np.ndarray, bm25: Bm25):
         self._shard = shard
         self._n_ranges = ((len(shard.doc_ids) - 1) >> RANGE_BITS) + 1
-        self._damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.doc_lengths / bm25.mean_length)
         self.n_scored = 0
 
         found, lists = find_sorted(shard.terms, vocabulary)
         self._list_of_term = np.full(len(vocabulary), -1)
         self._list_of_term[found] = lists
-        self._list_weights = np.zeros(len(shard.terms))
-        self._list_weights[lists] = idf[found] * (bm25.k1 + 1) / SCORE_UNIT
+        list_idf = np.zeros(len(shard.terms))
+        list_idf[lists] = idf[found]
+        self._impacts = _impacts(shard, list_idf, bm25)
 
-        self._keys = np.repeat(np.arange(len(shard.terms)) << DOC_BITS, shard.doc_counts) | shard.posting_docs
-        self._block_starts = running_offsets(shard.block_sizes)
+        self._keys = np.repeat(np.arange(len(shard.terms)) << DOC_BITS, shard.doc_counts)
+        self._keys |= shard.posting_docs
+        self._block_starts = running_offsets(shard.block_sizes)[:-1]
         self._first_blocks = self._block_starts.searchsorted(running_offsets(shard.doc_counts))
-        shortest = self._block_starts[1:] - 1
-        self._block_ranges = shard.posting_docs[shortest] >> RANGE_BITS
-        self._block_maxima = self._term_scores(shortest, shard.block_top_counts) + SCORE_UNIT
+        self._block_ranges = shard.posting_docs[self._block_starts] >> RANGE_BITS
+        self._block_maxima = np.maximum.reduceat(self._impacts, self._block_starts)
 
     def search(self, terms: np.ndarray, leaders: Leaders) -> None:
         """Offer the leaders every document that can join them. ``terms`` index the vocabulary, commonest first."""
@@ -84,58 +83,73 @@ class ShardSearcher:
             return
         n_blocks = self._first_blocks[lists + 1] - self._first_blocks[lists]
         own = _concatenated_ranges(self._first_blocks[lists], n_blocks)
-        cells = (self._block_ranges[own], np.repeat(np.arange(len(lists)), n_blocks))
-        blocks, maxima = np.zeros((self._n_ranges, len(lists)), np.int64), np.zeros((self._n_ranges, len(lists)))
-        blocks[cells], maxima[cells] = own, self._block_maxima[own]
+        cells = (np.arange(len(lists)) * self._n_ranges).repeat(n_blocks) + self._block_ranges.take(own)
+        blocks, maxima = np.zeros((len(lists), self._n_ranges), np.intp), np.zeros((len(lists), self._n_ranges))
+        blocks.ravel()[cells], maxima.ravel()[cells] = own, self._block_maxima.take(own)
+        bounds = maxima.cumsum(axis=0)
 
-        start, end = 0, FIRST_WINDOW_RANGES
+        # Nothing can be skipped without a threshold, so a search that has none yet begins with small windows.
+        start, end = 0, self._n_ranges if leaders.threshold > SCORE_UNIT else 1
         while start < self._n_ranges:
-            self._search_window(lists, blocks[start:end], maxima[start:end], start, leaders)
+            self._search_window(lists, *(table[:, start:end] for table in (blocks, maxima, bounds)), start, leaders)
             start, end = end, end * WINDOW_GROWTH
 
     def _search_window(
-        self, lists: np.ndarray, blocks: np.ndarray, maxima: np.ndarray, first_range: int, leaders: Leaders
+        self,
+        lists: np.ndarray,
+        blocks: np.ndarray,
+        maxima: np.ndarray,
+        bounds: np.ndarray,
+        start: int,
+        leaders: Leaders,
     ) -> None:
-        """``blocks`` and their ``maxima`` have a row per range of the window and a column per list."""
+        """``blocks``, their ``maxima`` and the running sums of these have a row per list and a column per range."""
         shard, threshold = self._shard, leaders.threshold
-        bounds = maxima.cumsum(axis=1)
-        lags = bounds < LAGGING_SHARE * threshold
-        scanned = blocks[(bounds[:, -1:] >= threshold) & ~lags & (maxima > 0)]
+        leads = bounds >= LAGGING_SHARE * threshold
+        scanned = blocks[leads & (maxima > 0) & (bounds[-1] >= threshold)]
         if not len(scanned):
             return
-        needed = np.full(self._n_ranges, np.inf)
-        needed[first_range : first_range + len(maxima)] = threshold - (maxima * lags).sum(axis=1)
+        n_lagging = leads.argmax(axis=0)
+        at_pivot = (n_lagging, np.arange(len(n_lagging)))
+        needed = np.concatenate([np.full(start, np.inf), threshold - bounds[at_pivot] + maxima[at_pivot]])
         needed = needed.repeat(1 << RANGE_BITS)
 
-        sizes = shard.block_sizes[scanned].astype(np.int64)
-        postings = _concatenated_ranges(self._block_starts[scanned], sizes)
-        docs = shard.posting_docs[postings].astype(np.intp)
-        is_pivot = np.bincount(docs, self._block_maxima[scanned].repeat(sizes), len(needed)) >= needed
+        sizes = shard.block_sizes.take(scanned).astype(np.intp)
+        postings = _concatenated_ranges(self._block_starts.take(scanned), sizes)
+        docs = shard.posting_docs.take(postings).astype(np.intp)
+        is_pivot = np.bincount(docs, self._block_maxima.take(scanned).repeat(sizes), len(needed)) >= needed
         if not is_pivot.any():
             return
 
-        at_pivots = np.flatnonzero(is_pivot[docs])
-        postings = postings[at_pivots]
-        scores = np.bincount(docs[at_pivots], self._term_scores(postings, shard.posting_counts[postings]), len(needed))
+        of_pivots = np.flatnonzero(is_pivot.take(docs))
+        scores = np.bincount(docs.take(of_pivots), self._impacts.take(postings.take(of_pivots)), len(needed))
         contenders = np.flatnonzero(scores >= needed)
         if len(contenders):
-            n_lagging = lags.sum(axis=1)[(contenders >> RANGE_BITS) - first_range]
             self.n_scored += len(contenders)
-            scores = scores[contenders] + self._lagging_scores(lists, contenders, n_lagging)
-            leaders.offer(scores, shard.doc_ids[contenders])
+            rest = self._lagging_scores(lists, contenders, n_lagging[(contenders >> RANGE_BITS) - start])
+            leaders.offer(scores[contenders] + rest, shard.doc_ids[contenders])
 
     def _lagging_scores(self, lists: np.ndarray, docs: np.ndarray, n_lagging: np.ndarray) -> np.ndarray:
         """What the first ``n_lagging`` lists add to each document, found by jumping straight to it."""
-        owners = np.arange(len(docs)).repeat(n_lagging)
-        targets = lists[_concatenated_ranges(np.zeros_like(n_lagging), n_lagging)] << DOC_BITS | docs[owners]
-        found, postings = find_sorted(self._keys, targets)
-        return np.bincount(owners[found], self._term_scores(postings, self._shard.posting_counts[postings]), len(docs))
+        lagging, owners = np.nonzero(np.arange(n_lagging.max())[:, None] < n_lagging)
+        found, postings = find_sorted(self._keys, lists[lagging] << DOC_BITS | docs[owners])
+        return np.bincount(owners[found], self._impacts.take(postings), len(docs))
 
-    def _term_scores(self, postings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        saturation = counts / (counts + self._damping.take(self._shard.posting_docs[postings]))
-        return np.ceil(self._list_weights[self._keys[postings] >> DOC_BITS] * saturation) * SCORE_UNIT
+
+def _impacts(shard: Shard, list_idf: np.ndarray, bm25: Bm25) -> np.ndarray:
+    """What each posting adds to its document's score. It is worked out in place, since shards are large."""
+    damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.doc_lengths / bm25.mean_length)
+    impacts = damping[shard.posting_docs]
+    impacts += shard.posting_counts
+    np.divide(shard.posting_counts, impacts, out=impacts)
+    impacts *= np.repeat(list_idf * (bm25.k1 + 1) / SCORE_UNIT, shard.doc_counts)
+    np.ceil(impacts, out=impacts)
+    impacts *= SCORE_UNIT
+    return impacts
 
 
 def _concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     ends = sizes.cumsum()
-    return (starts - ends + sizes).repeat(sizes) + np.arange(ends[-1])
+    places = (starts - ends + sizes).repeat(sizes)
+    places += np.arange(ends[-1])
+    return places
