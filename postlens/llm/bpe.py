@@ -1,5 +1,6 @@
 """Encoding documents into BPE token ids, and decoding them."""
 
+import io
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +24,9 @@ def encode_documents(
 
     def encode(text: str) -> tuple:
         forth, back = shared.value
-        data = b"".join(forth.encode(text))
+        output = io.BytesIO()
+        output.writelines(forth.encode(text))
+        data = output.getvalue()
         ids = np.frombuffer(data, "<i4")
         columns = (len(ids), data if packed else ids)
         return (*columns, "".join(back.decode(ids))) if back else columns

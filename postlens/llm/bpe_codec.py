@@ -1,13 +1,9 @@
-"""Streaming a text into token ids and back, under a byte-level BPE file of the ``tokenizers`` library.
-
-The file's own normaliser and word pattern prepare the text. Merging and decoding are done here.
-"""
+"""Streaming a text into token ids and back, under a byte-level BPE file of the ``tokenizers`` library."""
 
 import codecs
 import json
 import re
 import struct
-import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,31 +11,21 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from postlens.llm.bpe_transducer import MergeList, Transducer
+from postlens.llm.bpe_words import WINDOW_CHARS, WordSplitter
 from postlens.llm.memo import Memo
 from postlens.llm.tokenizer_files import BYTE_SYMBOLS, symbols_to_bytes
 
-WINDOW_CHARS = 16_384
 WINDOW_TOKENS = 16_384
 
-# Unicode white space is what Python takes for it, less the four separator controls.
-_SPACE, _NOT_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_FRAGMENT = re.compile(f"{_SPACE}*+{_NOT_SPACE}+|{_SPACE}+")
-_FRAGMENT_END = re.compile(f"{_NOT_SPACE}(?={_SPACE})|\\Z")
-
-# A word pattern decides where a word ends from fewer characters than this, as in "'ll".
-_PATTERN_LOOKAHEAD = 4
-# The Hangul vowels and final consonants, which combine with the letter before them.
-_JAMO_TAILS = range(0x1160, 0x1200)
+# No word goes on where white space begins. Unlike Python, Unicode takes the four separator controls for none.
+_WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])|\Z")
 
 
 class Encoder:
-    """Turns text into ids, each packed as a little-endian unsigned 32-bit integer.
-
-    The file's pattern must end a word wherever white space follows other text, as the usual ones do.
-    """
+    """Turns text into ids, each packed as a little-endian unsigned 32-bit integer."""
 
     def __init__(self, path: str):
-        file = _read_byte_level_bpe(path)
+        file = _read_bpe_file(path)
         ids, suffix = file["model"]["vocab"], file["model"]["end_of_word_suffix"] or ""
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in file["model"]["merges"])
         self.merges = MergeList(
@@ -50,12 +36,11 @@ class Encoder:
         self._special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        front = Tokenizer.from_file(path)
-        self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
+        self._splitter = WordSplitter(file, Tokenizer.from_file(path))
         self._known: Memo | None = None
 
     def encode(self, text: str) -> Iterator[bytes]:
-        """The ids of a text, a window at a time. A special token written in the text gets its own id."""
+        """The ids of a text, as they become final. A special token written in the text gets its own id."""
         start = 0
         for special in self._special.finditer(text):
             yield from self._encode_ordinary(text, start, special.start())
@@ -64,36 +49,28 @@ class Encoder:
         yield from self._encode_ordinary(text, start, len(text))
 
     def _encode_ordinary(self, text: str, start: int, end: int) -> Iterator[bytes]:
-        # The transducer is empty wherever white space begins, so its output for a fragment can be reused.
+        # The transducer is empty between words, so its output for a whole word can be reused.
         if self._known is None:
             self._known = Memo(self._transduce)
         while start < end:
-            stop = _FRAGMENT_END.search(text, min(start + WINDOW_CHARS, end), end).end()
-            yield b"".join(map(self._known.__getitem__, _FRAGMENT.findall(text, start, stop)))
-            start = stop
-
-    def _transduce(self, fragment: str) -> bytes:
-        transducer, output = Transducer(self.merges), bytearray()
-        for piece, ends_word in self._word_pieces(fragment):
-            output += _packed(transducer.feed(piece.encode()) + (transducer.end_word() if ends_word else []))
-        return bytes(output)
-
-    def _word_pieces(self, fragment: str) -> Iterator[tuple[str, bool]]:
-        """The normalised words of a fragment, long ones in several pieces, and whether each piece ends its word."""
-        held, start = "", 0
-        while start < len(fragment):
-            stop = _next_starter(fragment, start + WINDOW_CHARS)
-            window, start = fragment[start:stop], stop
-            text = held + (self._normalizer.normalize_str(window) if self._normalizer is not None else window)
-            settled = len(text) - (_PATTERN_LOOKAHEAD if stop < len(fragment) else 0)
-            held = ""
-            for _, (first, last) in self._splitter.pre_tokenize_str(text):
-                if last > settled:
-                    cut = max(first, last - _PATTERN_LOOKAHEAD)
-                    yield text[first:cut], False
-                    held = text[cut:]
-                    break
-                yield text[first:last], True
+            stop = _WORD_END.search(text, min(start + WINDOW_CHARS, end), end).end()
+            window, start = text[start:stop], stop
+            if (words := self._splitter.whole_words(window)) is None:
+                yield from self._transduce_pieces(window)
+            else:
+                yield b"".join(map(self._known.__getitem__, words))
+
+    def _transduce(self, word: str) -> bytes:
+        transducer = Transducer(self.merges)
+        return _packed(transducer.feed(word.encode()) + transducer.end_word())
+
+    def _transduce_pieces(self, text: str) -> Iterator[bytes]:
+        transducer = Transducer(self.merges)
+        for piece, ends_word in self._splitter.pieces(text):
+            if ends_word and not transducer.buffer:
+                yield self._known[piece]
+            else:
+                yield _packed(transducer.feed(piece.encode()) + (transducer.end_word() if ends_word else []))
 
 
 class Decoder:
@@ -103,7 +80,7 @@ class Decoder:
     """
 
     def __init__(self, path: str, readable: bool = False):
-        file = _read_byte_level_bpe(path)
+        file = _read_bpe_file(path)
         suffix = file["model"]["end_of_word_suffix"]
         special = {token["content"]: token["id"] for token in file["added_tokens"]}
         ids = file["model"]["vocab"] | special
@@ -134,23 +111,13 @@ class Decoder:
         yield characters.decode(b"", final=True)
 
 
-def _read_byte_level_bpe(path: str) -> dict:
+def _read_bpe_file(path: str) -> dict:
     file = json.loads(Path(path).read_text(encoding="utf-8"))
-    model, splitter = file["model"], file["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    if model["type"] != "BPE" or last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
-        raise ValueError(f"{path} is not a byte-level BPE tokenizer without a prefix space")
-    if any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")):
-        raise ValueError(f"{path} does not encode by its merges alone")
+    model = file["model"]
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+        raise ValueError(f"{path} does not encode by merges alone")
     return file
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _next_starter(text: str, place: int) -> int:
-    """The first place from here on whose character cannot combine with the one before."""
-    while place < len(text) and (unicodedata.category(text[place])[0] == "M" or ord(text[place]) in _JAMO_TAILS):
-        place += 1
-    return place

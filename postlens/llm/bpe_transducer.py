@@ -6,10 +6,12 @@ length is encoded with a buffer of fixed size.
 """
 
 from collections.abc import Sequence
-from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-LOOKAHEADS_PER_STEP = 4
+BUFFER_LOOKAHEADS = 2
+
+# Stands before the first token of a word and after its last, and merges with nothing.
+_EDGE = -1
 
 
 class MergeList:
@@ -25,7 +27,10 @@ class MergeList:
             if left not in self.sizes or right not in self.sizes or merged in self.sizes:
                 raise ValueError("no lookahead is sufficient unless each token is made once, before it is used")
             self.sizes[merged] = self.sizes[left] + self.sizes[right]
-        self._rules = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(rules)}
+        self._merged = [merged for _, _, merged in rules]
+        self._ranks: dict[int, dict[int, int]] = {token: {} for token in [_EDGE, *self.sizes]}
+        for rank, (left, right, _) in enumerate(rules):
+            self._ranks[left][right] = rank
         self.lookahead = self._sufficient_lookahead(rules)
 
     def _sufficient_lookahead(self, rules: Sequence[tuple[int, int, int]]) -> int:
@@ -42,23 +47,16 @@ class MergeList:
 
     def apply(self, tokens: Sequence[int]) -> list[int]:
         """Merge the most urgent pair, the leftmost of equals, until no rule applies."""
-        rule_for = self._rules.get
-        chain = [None, *tokens, None]
-        before, after = list(range(-1, len(chain))), list(range(1, len(chain)))
-        pending = [(rule, place) for place, rule in enumerate(map(rule_for, pairwise(chain))) if rule]
-        heapify(pending)
-        while pending:
-            rule, place = heappop(pending)
-            right = after[place]
-            if rule_for((chain[place], chain[right])) is not rule:
-                continue
-            chain[place], chain[right] = rule[1], None
-            after[place] = after[right]
-            before[after[place]] = place
-            for left in (before[place], place):
-                if rule := rule_for((chain[left], chain[after[left]])):
-                    heappush(pending, (rule, left))
-        return [token for token in chain if token is not None]
+        ranks, never = self._ranks, len(self._merged)
+        chain = [_EDGE, *tokens, _EDGE]
+        gaps = [ranks[left].get(right, never) for left, right in pairwise(chain)]
+        while (rank := min(gaps)) < never:
+            place = gaps.index(rank)
+            chain[place] = merged = self._merged[rank]
+            del chain[place + 1], gaps[place]
+            gaps[place - 1] = ranks[chain[place - 1]].get(merged, never)
+            gaps[place] = ranks[merged].get(chain[place + 1], never)
+        return chain[1:-1]
 
 
 class Transducer:
@@ -66,16 +64,17 @@ class Transducer:
 
     def __init__(self, merges: MergeList):
         self._merges = merges
-        self._step = LOOKAHEADS_PER_STEP * merges.lookahead
+        self._capacity = BUFFER_LOOKAHEADS * merges.lookahead
         self.buffer = b""
 
     def feed(self, data: bytes) -> list[int]:
         """Continue the word, and return the tokens that nothing can change any more."""
-        final = []
-        for start in range(0, len(data), self._step):
-            self.buffer += data[start : start + self._step]
-            if len(self.buffer) >= self._step:
-                final += self._take_final()
+        final, start = [], 0
+        while (stop := start + self._capacity - len(self.buffer)) < len(data):
+            self.buffer += data[start:stop]
+            final += self._take_final()
+            start = stop
+        self.buffer += data[start:]
         return final
 
     def end_word(self) -> list[int]:

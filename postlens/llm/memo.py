@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 650_000
 MAX_REMEMBERED_LENGTH = 32
 
 

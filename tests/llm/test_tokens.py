@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
-from postlens.llm import bpe_codec, memo
+from postlens.llm import bpe_codec, bpe_words, memo
 from postlens.llm.bpe import decode_documents, encode_documents
 from postlens.llm.bpe_codec import Decoder, Encoder
-from postlens.llm.bpe_transducer import LOOKAHEADS_PER_STEP, MergeList, Transducer
+from postlens.llm.bpe_transducer import BUFFER_LOOKAHEADS, MergeList, Transducer
 from postlens.llm.token_counts import PieceAutomaton, count_tokens
 from postlens.llm.tokenizer_files import symbols_to_bytes, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, values
@@ -78,7 +78,7 @@ def test_the_lookahead_suffices_for_any_merge_list(seed):
     transducer, tokens = Transducer(merges), []
     for start in range(0, len(word), 7):
         tokens += transducer.feed(word[start : start + 7])
-        assert len(transducer.buffer) <= LOOKAHEADS_PER_STEP * merges.lookahead
+        assert len(transducer.buffer) <= BUFFER_LOOKAHEADS * merges.lookahead
     assert tokens + transducer.end_word() == expected
 
 
@@ -97,6 +97,7 @@ def test_ids_and_decoded_text_equal_the_library(codec, window, text):
     encoder, decoder, library = codec
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(bpe_codec, "WINDOW_CHARS", window)
+        patch.setattr(bpe_words, "WINDOW_CHARS", window)
         patch.setattr(bpe_codec, "WINDOW_TOKENS", window)
         patch.setattr(memo, "MAX_REMEMBERED", 5)
         ids = ids_of(encoder, text)
@@ -104,6 +105,13 @@ def test_ids_and_decoded_text_equal_the_library(codec, window, text):
         assert "".join(decoder.decode(ids)) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_every_character_of_the_first_two_planes_is_encoded_as_in_the_library(codec):
+    encoder, _, library = codec
+    texts = [f"A{chr(point)}! {chr(point)}1" for point in [*range(0xD800), *range(0xE000, 0x20000)]]
+    expected = (encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False))
+    assert [text for text, ids in zip(texts, expected) if ids_of(encoder, text).tolist() != ids] == []
+
+
 @settings(max_examples=100, deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 60_000), max_size=20))
 def test_any_ids_decode_as_in_the_library(codec, ids):
