@@ -67,24 +67,37 @@ def hashed_features(texts: pa.Array) -> list[np.ndarray]:
 
 def fit_ftrl(examples: Sequence[np.ndarray], labels: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     """Learn from one example at a time, in a seeded order. The intercept is free of the L1 term."""
-    features = distinct(np.concatenate([np.zeros(0, np.int32), *examples]))
-    slots = [features.searchsorted(example).astype(np.int32) for example in examples]
+    features = np.concatenate([_learnable(examples, kind, settings) for kind in range(len(KIND_VALUES))])
+    feature_values = KIND_VALUES[features >> HASH_BITS]
+    slots = [find_sorted(features, example)[1].astype(np.int32) for example in examples]
     coordinates, intercept = _Coordinates(len(features), settings), _Coordinates(1, settings._replace(l1=0.0))
 
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for index in random.permutation(len(examples)):
-            active, values = slots[index].astype(np.intp), KIND_VALUES[examples[index] >> HASH_BITS]
-            weights, bias = coordinates.weights(active), intercept.weights(0)
+            active = slots[index].astype(np.intp)
+            values, weights, bias = feature_values[active], coordinates.weights(active), intercept.weights(0)
             error = float(logistic(bias + weights @ values) - labels[index])
             coordinates.update(active, weights, error * values)
             intercept.update(0, bias, error)
 
     used = coordinates.nonzero()
-    weights = coordinates.weights(used) * KIND_VALUES[features[used] >> HASH_BITS]
+    weights = coordinates.weights(used) * feature_values[used]
     return ToxicityModel(features[used], weights.astype(np.float64), float(intercept.weights(0)))
 
 
+def _learnable(examples: Sequence[np.ndarray], kind: int, settings: FtrlSettings) -> np.ndarray:
+    """The features of one kind that occur often enough to overcome the L1 term.
+
+    No gradient exceeds a feature's value, so the weights of the others would stay zero and need no memory.
+    """
+    too_few = int(settings.l1 / (settings.epochs * KIND_VALUES[kind]))
+    seen = np.concatenate([np.zeros(0, np.int32), *(example[example >> HASH_BITS == kind] for example in examples)])
+    seen.sort()
+    later = seen[too_few:]
+    return distinct(later[later == seen[: len(later)]])
+
+
 class _Coordinates:
     """The two sums that FTRL-proximal keeps per feature, from which its weight follows in closed form."""
 

@@ -45,10 +45,11 @@ def toxicity_model(spark):
     return train_toxicity(docs, labels(spark, "toxic", marks))
 
 
-def test_ftrl_equals_the_published_recurrence():
+@pytest.mark.parametrize("l1", [0.6, 1.6])
+def test_ftrl_equals_the_published_recurrence(l1):
     chance, marks = random.Random(2), np.arange(30) % 3 == 0
     examples = hashed_features(pa.array([maybe_insulting(chance, mark, 15) for mark in marks]))
-    alpha, beta, l1, l2, epochs, seed = settings = FtrlSettings(alpha=0.5, l1=0.6, l2=0.2, epochs=3)
+    alpha, beta, _, l2, epochs, seed = settings = FtrlSettings(alpha=0.5, l1=l1, l2=0.2, epochs=3)
     z, n, order = {}, {}, np.random.default_rng(seed)
 
     def weight(key):
