@@ -18,7 +18,8 @@ OPTIONS = {
     "files": (str, "folder of landed files to read in place of the table landed_records"),
     "model_folder": (str, "folder of the saved model"),
     "run_date": (date.fromisoformat, "the day of the run; public posts from this day on are left for later"),
-    "first_day": (date.fromisoformat, "fit the first topics to all days up to this one"),
+    "first_day": (date.fromisoformat, "count the posts of all earlier days towards this one"),
+    "days_per_step": (int, "days of a backlog that are assigned under the same topics"),
     "channel": (str, "official or public"),
     "text_col": (str, "column that holds the text"),
     "file_format": (str, "parquet or csv"),

@@ -30,7 +30,7 @@ TERM_PRIOR = 0.01
 FOLD_IN_ITERATIONS = 10
 # Now and then a fit merges two themes, and no update would part them, so the better of two is kept.
 RANDOM_STARTS = 2
-DAYS_PER_COMMIT = 30
+DAYS_PER_STEP = 7
 
 TOPICS_SCHEMA = "subject string, term string, uses array<double>"
 
@@ -50,11 +50,12 @@ class TopicTracker:
         self._topics = Table(spark, f"{root}/topics")
         self._history = Table(spark, f"{root}/history", ["day"])
 
-    def update(self, posts: DataFrame, first_day: date | None = None) -> None:
+    def update(self, posts: DataFrame, first_day: date | None = None, days_per_step: int = DAYS_PER_STEP) -> None:
         """Take in, day by day, those of the posts (``row_id``, ``subject``, ``day``, ``unigrams``) that are new.
 
         Posts from before ``first_day`` count towards that day, which gives the first fit more to learn from.
         Likewise, a post that was appended late for a day that is done counts towards the last such day.
+        A backlog is shared out ``days_per_step`` days at a time, under the topics from before those days.
         """
         if self._topics.exists:
             first_day = date.fromisoformat(self._topics.notes["last_day"])
@@ -64,7 +65,7 @@ class TopicTracker:
         days = sorted(summarize(posts, ["day"], "collect_set(subject) AS subjects", "max(row_id) AS row_id").collect())
         if days:
             last_row_id = max(self._topics.notes.get("last_row_id", days[0].row_id), *(day.row_id for day in days))
-            for period in batched(days, DAYS_PER_COMMIT):
+            for period in batched(days, days_per_step):
                 with temporary_stages():
                     self._take_in(posts, period, last_row_id)
 
@@ -78,21 +79,16 @@ class TopicTracker:
         notes = self._topics.notes
         known, last_day = notes.get("subjects", []), date.fromisoformat(notes.get("last_day", str(days[0].day)))
         topics = Lookup.stored(self._topics.read() if known else no_rows(self._spark, TOPICS_SCHEMA))
-        states = []
-        for day, subjects, _ in days:
-            todays = posts.where(F.col("day") == day).drop("day")
-            faded = F.expr(f"transform(uses, n -> n * {DAILY_RETENTION ** (day - last_day).days}D)")
-            carried, guide = topics.table.withColumn("uses", faded), topics
-            if newcomers := sorted(set(subjects) - set(known)):
-                # A first fit only guides its day's posts, so terms beyond its vocabulary are counted too.
-                fits = self._first_topics(todays.where(F.col("subject").isin(newcomers)))
-                guide = Lookup.computed(reduce(DataFrame.unionByName, fits, topics.table))
-            uses = carried.unionByName(expected_uses(guide, todays))
-            topics = Lookup.computed(summarize(uses, ["subject", "term"], f"{_SUMMED_USES} AS uses"))
-            states.append(topics.table.withColumn("day", F.lit(day)))
-            known, last_day = known + newcomers, day
-        self._history.replace(_top_words(reduce(DataFrame.unionByName, states)), [str(row.day) for row in days])
-        self._topics.replace(topics.table, last_day=str(last_day), last_row_id=last_row_id, subjects=known)
+        posts = posts.where(F.col("day").between(days[0].day, days[-1].day))
+        carried = topics.table.withColumn("day", F.lit(last_day))
+        if newcomers := sorted({subject for row in days for subject in row.subjects} - set(known)):
+            # A first fit only guides how its posts are shared out, so terms beyond its vocabulary count too.
+            fits = self._first_topics(posts.where(F.col("subject").isin(newcomers)))
+            topics = Lookup.computed(reduce(DataFrame.unionByName, fits, topics.table))
+        states = stage(_after_each_day(carried.unionByName(expected_uses(topics, posts)), [row.day for row in days]))
+        self._history.replace(_top_words(states), [str(row.day) for row in days])
+        newest = states.where(F.col("day") == days[-1].day).drop("day")
+        self._topics.replace(newest, last_day=str(days[-1].day), last_row_id=last_row_id, subjects=known + newcomers)
 
     def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
         def fit(corpus: Corpus) -> DataFrame:
@@ -106,14 +102,14 @@ class TopicTracker:
 
 
 def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
-    """One row for each of the posts' ``unigrams``: its ``subject``, ``term`` and share of ``uses`` in each topic."""
+    """Per ``subject``, ``day`` and ``term`` of the posts' ``unigrams``, its expected ``uses`` in each topic."""
     # One row per subject, and the subjects are few enough to be listed in every commit.
     totals = F.broadcast(summarize(topics.table, ["subject"], f"{_SUMMED_USES} AS totals"))
     likelihood = f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1))"
-    terms = unnest(posts, ["row_id", "subject"], "unigrams", "term")
+    terms = unnest(posts, ["row_id", "subject", "day"], "unigrams", "term")
     documents = summarize(
         topics.join(terms, ["subject", "term"], "left").join(totals, "subject"),
-        ["row_id", "subject"],
+        ["row_id", "subject", "day"],
         f"sort_array(collect_list(struct(term, coalesce({likelihood}, {_EVEN_MIX}) AS likelihood))) AS entries",
     )
     # An entry is shared among the topics by its likelihoods and its post's mix, which in turn is the
@@ -123,9 +119,18 @@ def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
     shares = f"array({', '.join(f'{claim} / ({all_claims})' for claim in claims)})"
     mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {_EVEN_MIX}, (mix, iteration) ->
         aggregate(entries, {_EVEN_MIX}, (total, entry) -> zip_with(total, {shares}, (a, b) -> a + b)))"""
-    return documents.selectExpr("subject", "entries", f"{mix} AS mix").selectExpr(
-        "subject", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
+    shared_out = documents.selectExpr("subject", "day", "entries", f"{mix} AS mix").selectExpr(
+        "subject", "day", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
     )
+    return summarize(shared_out, ["subject", "day", "term"], f"{_SUMMED_USES} AS uses")
+
+
+def _after_each_day(uses: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The topics as of each of the days: the uses up to it, faded by their age."""
+    aged = uses.withColumn("as_of", F.explode(F.lit(list(days)))).where("as_of >= day")
+    faded = f"transform(uses, n -> n * pow({DAILY_RETENTION}, datediff(as_of, day))) AS uses"
+    counted = aged.selectExpr("subject", "as_of AS day", "term", faded)
+    return summarize(counted, ["subject", "day", "term"], f"{_SUMMED_USES} AS uses")
 
 
 def _top_words(topics: DataFrame) -> DataFrame:
