@@ -2,10 +2,12 @@
 
 The weights are learned by FTRL-proximal (McMahan et al., 2013). Every feature has its own learning
 rate, and the L1 term holds nearly all weights at exactly zero, so the model that is broadcast is a
-short list of hashes.
+short list of hashes. Features are scaled by how much commoner they are in toxic texts than in clean
+ones (Wang and Manning, 2012), which keeps everyday words out of a model that has few labels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -16,19 +18,24 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import ID, free_name, map_rows, share
 from postlens.llm.training import logistic, sample_examples
-from postlens.llm.words import distinct, find_sorted, gram_hashes, split_terms
+from postlens.llm.words import distinct, find_sorted, gram_hashes, run_starts, split_terms
 
-# What each kind of feature is worth when present: words, their stems, bigrams, and pairs that skip a
-# word. Pairs are worth less, so that a pair gets a weight only where no single word will do.
+# What one occurrence of each kind of feature is worth: words, their stems, bigrams, and pairs that
+# skip a word. Pairs are worth less, so that a pair gets a weight only where no single word will do.
 KIND_VALUES = np.array([1.0, 1.0, 0.25, 0.25], np.float32)
 HASH_BITS = 29
 STEM_LETTERS = 5
+# Further occurrences of a feature add no evidence.
+SATURATION = 4
+# A feature's ratio is taken as if it had also occurred in so many texts of average toxicity.
+PRIOR_TEXTS = 8
+PASSAGE_WORDS = 2_000
 
 
 class FtrlSettings(NamedTuple):
     """A feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 4.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 7.0
     l2: float = 0.01
@@ -37,65 +44,80 @@ class FtrlSettings(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted features whose weight is not zero, what each adds to the log odds, and the log odds without any."""
+    """The sorted features that have a weight, what an occurrence adds to the log odds, and the odds without any."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, features: np.ndarray) -> float:
-        """The probability that a text with these distinct features is toxic."""
+        """The probability that a text with these occurrences of features is toxic."""
         _, places = find_sorted(self.features, features)
         return float(logistic(self.intercept + self.weights[places].sum()))
 
 
 def hashed_features(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's sorted distinct features. The bits above ``HASH_BITS`` tell the kind of a feature.
+    """Each text's sorted features, each as often as it occurs, up to ``SATURATION`` times.
 
-    A stem is the start of a longer word. It lets the inflections of an insult share their evidence.
+    The bits above ``HASH_BITS`` tell the kind of a feature. A stem is the start of a longer word. It lets
+    the inflections of an insult share their evidence.
     """
+    return [_features(words, stems) for words, stems in _words_and_stems(texts)]
 
-    def features(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
-        kinds = (words, stems[stems != words], gram_hashes(words, (0, 1)), gram_hashes(words, (0, 2)))
-        tagged = [hashes >> (64 - HASH_BITS) | kind << HASH_BITS for kind, hashes in enumerate(kinds)]
-        return distinct(np.concatenate(tagged).astype(np.int32))
 
+def _words_and_stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = split_terms(texts)
     stems = words._replace(vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS))
-    return list(map(features, words.hashes(), stems.hashes()))
+    return zip(words.hashes(), stems.hashes())
+
+
+def _features(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    kinds = (words, stems[stems != words], gram_hashes(words, (0, 1)), gram_hashes(words, (0, 2)))
+    tagged = [hashes >> (64 - HASH_BITS) | kind << HASH_BITS for kind, hashes in enumerate(kinds)]
+    ordered = np.sort(np.concatenate(tagged).astype(np.int32))
+    counted = np.ones(len(ordered), bool)
+    counted[SATURATION:] = ordered[SATURATION:] != ordered[:-SATURATION]
+    return ordered[counted]
+
+
+def _passages(n_words: int) -> list[slice]:
+    """Stretches of ``PASSAGE_WORDS`` that cover a text and overlap by half, so that no cut hides a phrase."""
+    step = PASSAGE_WORDS // 2
+    return [slice(start, start + PASSAGE_WORDS) for start in range(0, max(n_words - step, 1), step)]
 
 
 def fit_ftrl(examples: Sequence[np.ndarray], labels: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     """Learn from one example at a time, in a seeded order. The intercept is free of the L1 term."""
-    features = np.concatenate([_learnable(examples, kind, settings) for kind in range(len(KIND_VALUES))])
-    feature_values = KIND_VALUES[features >> HASH_BITS]
-    slots = [find_sorted(features, example)[1].astype(np.int32) for example in examples]
+    features, feature_values = _telling_features(examples, labels == 1)
+    rows = [np.unique(find_sorted(features, example)[1], return_counts=True) for example in examples]
     coordinates, intercept = _Coordinates(len(features), settings), _Coordinates(1, settings._replace(l1=0.0))
 
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for index in random.permutation(len(examples)):
-            active = slots[index].astype(np.intp)
-            values, weights, bias = feature_values[active], coordinates.weights(active), intercept.weights(0)
+            active, counts = rows[index]
+            values, weights, bias = feature_values[active] * counts, coordinates.weights(active), intercept.weights(0)
             error = float(logistic(bias + weights @ values) - labels[index])
             coordinates.update(active, weights, error * values)
             intercept.update(0, bias, error)
 
     used = coordinates.nonzero()
     weights = coordinates.weights(used) * feature_values[used]
-    return ToxicityModel(features[used], weights.astype(np.float64), float(intercept.weights(0)))
+    return ToxicityModel(features[used], weights, float(intercept.weights(0)))
 
 
-def _learnable(examples: Sequence[np.ndarray], kind: int, settings: FtrlSettings) -> np.ndarray:
-    """The features of one kind that occur often enough to overcome the L1 term.
+def _telling_features(examples: Sequence[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that several examples hold, toxic ones more readily, and what an occurrence is worth."""
+    seen = np.sort(np.concatenate([np.zeros(0, np.int32), *map(distinct, compress(examples, toxic))]))
+    starts = run_starts(seen)
+    features, n_toxic, n_clean = seen[starts], np.diff(starts, append=len(seen)), np.zeros(len(starts), np.int32)
+    for example in compress(examples, ~toxic):
+        n_clean[find_sorted(features, distinct(example))[1]] += 1
 
-    No gradient exceeds a feature's value, so the weights of the others would stay zero and need no memory.
-    """
-    too_few = int(settings.l1 / (settings.epochs * KIND_VALUES[kind]))
-    seen = np.concatenate([np.zeros(0, np.int32), *(example[example >> HASH_BITS == kind] for example in examples)])
-    seen.sort()
-    later = seen[too_few:]
-    return distinct(later[later == seen[: len(later)]])
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    log_ratios = np.log1p(n_toxic / (PRIOR_TEXTS * share)) - np.log1p(n_clean / (PRIOR_TEXTS * (1 - share)))
+    telling = (log_ratios > 0) & (n_toxic + n_clean > 1)
+    return features[telling], KIND_VALUES[features[telling] >> HASH_BITS] * log_ratios[telling]
 
 
 class _Coordinates:
@@ -143,13 +165,16 @@ def score_toxicity(
 ) -> DataFrame:
     """Give every row, repeated or not, the probability that its whole text is toxic.
 
-    A null or wordless text gets the model's base rate. A feature counts once however often it occurs,
-    so the length of a text does not dilute an insult in it.
+    A null or wordless text gets the model's base rate. A long text scores as its worst passage, so its
+    length neither dilutes an insult nor adds up harmless words that lie pages apart.
     """
     shared = share(docs.sparkSession, model)
 
+    def worst(words: np.ndarray, stems: np.ndarray) -> float:
+        return max(shared.value.score(_features(words[passage], stems[passage])) for passage in _passages(len(words)))
+
     def kernel(texts: pa.Array) -> list[list[float]]:
-        return [[shared.value.score(features) for features in hashed_features(texts)]]
+        return [[worst(words, stems) for words, stems in _words_and_stems(texts)]]
 
     return map_rows(docs, ["text"], kernel, f"`{score_col}` double", keep)
 

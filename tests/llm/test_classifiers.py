@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,11 @@ from postlens.llm.quality import FEATURES, score_quality, text_features, train_q
 from postlens.llm.toxicity import (
     HASH_BITS,
     KIND_VALUES,
+    PASSAGE_WORDS,
+    PRIOR_TEXTS,
+    SATURATION,
     FtrlSettings,
+    ToxicityModel,
     drop_toxic,
     fit_ftrl,
     hashed_features,
@@ -56,8 +61,15 @@ def test_ftrl_equals_the_published_recurrence(l1):
         excess = max(abs(z.get(key, 0)) - (0 if key == "intercept" else l1), 0)
         return -math.copysign(excess, z.get(key, 0)) / ((beta + math.sqrt(n.get(key, 0))) / alpha + l2)
 
+    def worth(key):
+        holders = Counter(bool(mark) for example, mark in zip(examples, marks) if key in example)
+        share = (sum(marks) + 1) / (len(marks) + 2)
+        odds = (holders[True] + PRIOR_TEXTS * share) / (holders[False] + PRIOR_TEXTS * (1 - share))
+        ratio = max(odds / (share / (1 - share)), 1) if holders.total() > 1 else 1
+        return float(KIND_VALUES[key >> HASH_BITS]) * math.log(ratio)
+
     for index in np.concatenate([order.permutation(len(marks)) for _ in range(epochs)]):
-        x = {"intercept": 1.0} | {key: float(KIND_VALUES[key >> HASH_BITS]) for key in examples[index].tolist()}
+        x = {"intercept": 1.0} | {key: count * worth(key) for key, count in Counter(examples[index].tolist()).items()}
         w = {key: weight(key) for key in x}
         error = 1 / (1 + math.exp(-sum(w[key] * x[key] for key in x))) - marks[index]
         for key, gradient in ((key, error * value) for key, value in x.items()):
@@ -65,8 +77,8 @@ def test_ftrl_equals_the_published_recurrence(l1):
             z[key], n[key] = z.get(key, 0) + gradient - sigma * w[key], n.get(key, 0) + gradient**2
 
     model = fit_ftrl(examples, marks.astype(float), settings)
-    expected = {key: weight(key) * KIND_VALUES[key >> HASH_BITS] for key in z if key != "intercept" and weight(key)}
-    assert dict(zip(model.features.tolist(), model.weights)) == pytest.approx(expected, abs=1e-4)
+    expected = {key: weight(key) * worth(key) for key in z if key != "intercept" and weight(key)}
+    assert expected and dict(zip(model.features.tolist(), model.weights)) == pytest.approx(expected, abs=1e-4)
     assert model.intercept == pytest.approx(weight("intercept"), abs=1e-4)
 
 
@@ -79,6 +91,25 @@ def test_toxicity_is_found_in_held_out_texts_by_few_weights(spark, toxicity_mode
     assert len(toxicity_model.features) < 50
 
 
+def test_repeats_add_evidence_until_it_saturates():
+    texts = [" ".join(["zog"] * count) for count in (1, 2, SATURATION, 50)]
+    counts = [np.count_nonzero(features >> HASH_BITS == 0) for features in hashed_features(pa.array(texts))]
+    assert counts == [1, 2, SATURATION, SATURATION]
+
+
+def test_a_long_text_scores_as_its_worst_passage_wherever_that_lies(spark):
+    toxic_when_repeated = ToxicityModel(hashed_features(pa.array(["zog"]))[0], np.array([2.0]), -3.0)
+    length = 5 * PASSAGE_WORDS + 1
+
+    def text(*places):
+        return " ".join("zog" if place in places else "word" for place in range(length))
+
+    together = [text(place, place + 1) for place in (0, PASSAGE_WORDS // 2 - 1, PASSAGE_WORDS - 1, length - 2)]
+    apart = text(*range(0, length, PASSAGE_WORDS))
+    scores = values(score_toxicity(documents(spark, [*together, apart]), toxic_when_repeated), "score")
+    assert [score >= 0.5 for score in scores] == [True, True, True, True, False]
+
+
 @pytest.mark.parametrize("gap", [0, 1])
 def test_word_order_is_learned_from_bigrams_and_skip_grams(gap):
     chance, marks = random.Random(4), np.arange(800) % 2
