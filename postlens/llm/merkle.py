@@ -1,8 +1,9 @@
 """A Merkle tree of one text: a root over sections, over paragraphs, over sentences.
 
 A paragraph is a line. A section ends at a blank line or after a paragraph whose digest says so, which
-keeps sections short and lets an insertion disturb only its own. A branch hashes its children and the
-white space between them, so roots are equal exactly if texts are.
+keeps sections short and lets an insertion disturb only its own. An overlong sentence is likewise cut
+where its content says, so edits are also located in text without punctuation. A branch hashes its
+children and the white space between them, so roots are equal exactly if texts are.
 """
 
 import re
@@ -12,12 +13,16 @@ from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from itertools import groupby, pairwise
 from typing import NamedTuple
+from zlib import crc32
 
 DIGEST_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
+MAX_LEAF_CHARS = 256
+CUT_CONTEXT_CHARS = 24
 
 _PARAGRAPH_BREAK = re.compile(r"([\r\n]\s*)")
 _SENTENCE_BREAK = re.compile(r"[.!?。！？]((?<![.!?])\s*|\s+)")
+_WORD_BREAK = re.compile(r"\s+")
 _RECORD = f"<{DIGEST_BYTES}sIII"
 
 Span = tuple[int, int]
@@ -43,7 +48,7 @@ class Difference(NamedTuple):
 def build_tree(text: str) -> Node:
     """The root of a text's tree."""
     paragraphs = [
-        _branch(b"paragraph", text, [_sentence(text, *span) for span in _split(text, _SENTENCE_BREAK, start, end)])
+        _branch(b"paragraph", text, list(_leaves(text, _split(text, _SENTENCE_BREAK, start, end))))
         for start, end in _split(text, _PARAGRAPH_BREAK, 0, len(text))
     ]
     sections = [paragraphs[:1]]
@@ -61,7 +66,23 @@ def _split(text: str, separator: re.Pattern, start: int, end: int) -> Iterator[S
     yield start, end
 
 
-def _sentence(text: str, start: int, end: int) -> Node:
+def _leaves(text: str, sentences: Iterator[Span]) -> Iterator[Node]:
+    for start, end in sentences:
+        while end - start > MAX_LEAF_CHARS:
+            cut = _next_cut(text, start)
+            yield _leaf(text, start, cut)
+            start = cut
+        yield _leaf(text, start, end)
+
+
+def _next_cut(text: str, start: int) -> int:
+    """Of the places in reach, between words if there are any, the one whose preceding characters hash lowest."""
+    first, last = start + CUT_CONTEXT_CHARS, start + MAX_LEAF_CHARS
+    places = [gap.end() for gap in _WORD_BREAK.finditer(text, first, last)] or range(first, last + 1)
+    return min(reversed(places), key=lambda place: crc32(text[place - CUT_CONTEXT_CHARS : place].encode()))
+
+
+def _leaf(text: str, start: int, end: int) -> Node:
     return Node(blake2b(text[start:end].encode(), digest_size=DIGEST_BYTES).digest(), start, end)
 
 

@@ -42,7 +42,7 @@ def test_page_texts_are_the_articles(spark, medium_tables):
 
 @pytest.mark.parametrize(
     "job, label, fold, folds, bar",
-    [(jobs.toxicity_scores, "toxic", 0, 5, 0.93), (jobs.quality_scores, "quality", 1, 3, 0.97)],
+    [(jobs.toxicity_scores, "toxic", 0, 5, 0.98), (jobs.quality_scores, "quality", 1, 3, 0.97)],
 )
 def test_classifiers_are_right_without_held_out_labels(spark, medium_tables, tmp_path, job, label, fold, folds, bar):
     rows, labels = by_id(job(spark, medium_tables)), table(medium_tables, "labels").to_pylist()
@@ -88,7 +88,7 @@ def test_token_digests_equal_the_library(spark, small_tables):
         assert row["decoded_sha256"] == sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
-@pytest.mark.parametrize("job", [jobs.word_piece_counts, jobs.source_schedule])
+@pytest.mark.parametrize("job", [jobs.document_fingerprints, jobs.word_piece_counts, jobs.source_schedule])
 def test_every_document_is_reported(spark, small_tables, job):
     assert values(job(spark, small_tables), "doc_id") == table(small_tables, "documents")["doc_id"].to_pylist()
 
