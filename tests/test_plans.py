@@ -68,6 +68,10 @@ def test_a_lemma_table_of_300_000_entries_moves_no_post(spark, tmp_path, monkeyp
     assert result.collect()[0].lemmas == ["we", "go"]
 
 
+def test_the_metadata_sheet_multiplies_no_row_and_reads_no_text(plan):
+    assert not re.search("Expand|full_text", plan("feed_metadata"))
+
+
 def test_cursors_reach_the_scan_of_landed_timelines(plan):
     assert "GreaterThanOrEqual(id," in plan("high_water_marks")
 
