@@ -4,9 +4,11 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from postlens.llm.html_blocks import HEADINGS, Block, Element, Page
+from postlens.llm.page_sections import Outline
 
 # Tags, ARIA roles and words of class names and ids that mark the furniture of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -35,6 +37,7 @@ _LISTING_TAGS = ("pre", "td", "th")
 _FULL_LENGTH = 400
 _LEAD_BLOCKS = 3
 _MENU_LINKS = 3
+_THREAD_CREDIT = 0.02
 
 
 class BlockFeatures(NamedTuple):
@@ -62,12 +65,15 @@ def block_features(page: Page) -> list[BlockFeatures]:
     """
     if not page.blocks:
         return []
-    marked = {element for element in page.elements if _is_furniture(element)}
+    outline = Outline(page)
+    marked = {element for element in page.elements if _is_furniture(element)} | outline.announced_asides()
     headline = _headline(page, _within(page, marked))
     furniture = _within(page, marked - _wrappers(page, marked, headline))
-    containers = _containers(page)
-    body = _body(page, containers, furniture, headline)
-    parts = _body_parts(page, containers, body, furniture, headline)
+    containers, threads = _containers(page), _within(page, outline.threads())
+    body = _body(page, outline, containers, furniture, threads, headline)
+    if body not in threads:
+        furniture |= threads
+    parts = _body_parts(page, outline, containers, body, furniture, headline)
     in_body, in_inset = _within(page, parts), _within(page, _insets(page, containers, parts, headline))
     in_article, in_main = (_within(page, {_nearest(body, test)}) for test in (_is_article, _is_main))
 
@@ -181,21 +187,32 @@ def _containers(page: Page) -> dict[Element, Element]:
     return containers
 
 
-def _body(page: Page, containers: dict[Element, Element], furniture: set[Element], headline: Block | None) -> Element:
+def _body(
+    page: Page,
+    outline: Outline,
+    containers: dict[Element, Element],
+    furniture: set[Element],
+    threads: set[Element],
+    headline: Block | None,
+) -> Element:
     """Each block credits its prose to its container and half to the one above. Prose after the headline counts more."""
-    lines = Counter(block.element.box for block in page.blocks)
+    lines, outermost = Counter(block.element.box for block in page.blocks), cache(outline.outermost)
+    wrappers = outline.paragraph_wrappers(outermost(headline.element.box).parent) if headline else set()
 
     credit, lead, after_headline = Counter(), [], False
     for block in page.blocks:
         box = block.element.box
         container = containers[box if lines[box] > 1 else box.parent or box]
+        if outermost(container) in wrappers:
+            container = containers[outermost(container).parent]
         if block is headline:
             after_headline = True
         elif block.element not in furniture:
             prose = _prose(block) / (4 if _sounds_like_a_notice(block.text) else 1)
+            prose *= _THREAD_CREDIT if block.element in threads else 1
             credit[container] += prose
-            if container.parent:
-                credit[containers[container.parent]] += prose / 2
+            if above := (outermost(container) if outline.n_blocks[container] == 1 else container).parent:
+                credit[containers[above]] += prose / 2
             if after_headline and len(lead) < _LEAD_BLOCKS:
                 lead.append(container)
     for position, container in enumerate(dict.fromkeys(lead)):
@@ -207,13 +224,23 @@ def _body(page: Page, containers: dict[Element, Element], furniture: set[Element
 
 
 def _body_parts(
-    page: Page, containers: dict[Element, Element], body: Element, furniture: set[Element], headline: Block | None
+    page: Page,
+    outline: Outline,
+    containers: dict[Element, Element],
+    body: Element,
+    furniture: set[Element],
+    headline: Block | None,
 ) -> set[Element]:
-    """The body with its like siblings, and the box around it if that adds the headline but no menu."""
-    kind, parts = body.attributes.get("class"), {body}
-    if kind or body.tag == "section":
-        siblings = (element for element in page.elements if element.parent is body.parent and element.tag == body.tag)
-        parts.update(element for element in siblings if element.attributes.get("class") == kind)
+    """The body with its or its wrapper's like siblings, and the box around if that adds the headline but no menu."""
+    parts, wrapper = {body}, outline.outermost(body)
+    if (kind := wrapper.attributes.get("class")) or wrapper.tag == "section":
+        siblings = (element for element in outline.children[wrapper.parent] if element.tag == wrapper.tag)
+        alike = {element for element in siblings if element.attributes.get("class") == kind}
+        inner = {element for element in _within(page, alike) if element.attributes == body.attributes}
+        if wrapper is body:
+            parts |= alike
+        elif body.attributes and len(inner) > 1:
+            parts, body = parts | inner | set(map(outline.outermost, inner)), wrapper
     if headline and body.parent and (frame := containers[body.parent]).tag not in _PAGE_TAGS:
         around = _within(page, {frame}) - _within(page, parts)
         links = [block for block in page.blocks if block.element in around and block.link_share == 1]

@@ -40,6 +40,13 @@ LAYOUTS = {
         <div><h1>{title}</h1>{first}{rest}</div></form>""",
     "split_body": """<nav>{menu}</nav><div><h1>{title}</h1><div class="txt">{first}</div>
         <div class="promo">{other}</div><div class="txt">{rest}</div></div><div><p>{other}</p></div>""",
+    "announced_comments": """<nav>{menu}</nav><main><h1>{title}</h1>{first}<h3>Related articles</h3>{menu}{rest}
+        <h2>Comments (2)</h2><ol><li><b>ann</b><p>{long}<li><b>bo</b><p>{long}</ol></main>""",
+    "thread_in_the_article": """<nav>{menu}</nav><article><h1>{title}</h1>{first}{rest}<section><h2>Voices</h2>
+        <div class="k1"><div>ann, 3 days ago</div><p>{long}</p></div>
+        <div class="k1"><div>bo, today</div><p>{long}</p></div></section></article>""",
+    "wrapped_paragraphs": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1>{wrapped}</div>
+        <div class="k3"><p>{other}</p></div>""",
 }
 SOUP = "<p>,</p>,<div>,</div>,<a href=x>,</a>,<h1>,<td>,<li>,<nav>,<main>,<svg>,<!--,<b x=',&,Some text.".split(",")
 
@@ -53,6 +60,7 @@ def made_page(layout: str, seed: int) -> tuple[str, str]:
         "first": "".join(f"<p>{escape(line)}</p>" for line in lines[:3]),
         "rest": "".join("<p><a href='/x'>{}</a>\n  {}".format(*line.split(" ", 1)) for line in lines[3:]),
         "divs": "".join(f"<div>{escape(line)}</div>" for line in lines),
+        "wrapped": "".join(f"<div class=k8><div class=k9><p>{escape(line)}</p></div></div>" for line in lines),
         "broken": "<br><br>".join(map(escape, lines)),
         "menu": "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in some_words(chance, 6)) + "</ul>",
         "other": prose(chance, 1),
@@ -83,6 +91,11 @@ def test_the_article_comes_out_whole_and_alone(layout):
         assert main_text(html) == article
 
 
+def test_a_chapter_of_the_article_may_be_called_comments():
+    lines = ["A guide", "This sentence opens the guide.", "Comments", "A comment starts with a hash mark."]
+    assert main_text("<article><h1>{}</h1><p>{}<h2>{}</h2><p>{}</article>".format(*lines)) == "\n".join(lines)
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     line = "A sentence that is long enough to be part of the article, and more."
     html = f"<div><p>{line}</p><p>We bake cookies</p><p>{line}</p></div>"
