@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable
-from functools import cache
 from typing import NamedTuple
 
 from postlens.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -196,22 +195,22 @@ def _body(
     headline: Block | None,
 ) -> Element:
     """Each block credits its prose to its container and half to the one above. Prose after the headline counts more."""
-    lines, outermost = Counter(block.element.box for block in page.blocks), cache(outline.outermost)
-    wrappers = outline.paragraph_wrappers(outermost(headline.element.box).parent) if headline else set()
+    lines, outermost = Counter(block.element.box for block in page.blocks), outline.outermost
+    wrappers = outline.paragraph_wrappers(outermost[headline.element.box].parent) if headline else set()
 
     credit, lead, after_headline = Counter(), [], False
     for block in page.blocks:
         box = block.element.box
         container = containers[box if lines[box] > 1 else box.parent or box]
-        if outermost(container) in wrappers:
-            container = containers[outermost(container).parent]
+        if outermost[container] in wrappers:
+            container = containers[outermost[container].parent]
         if block is headline:
             after_headline = True
         elif block.element not in furniture:
             prose = _prose(block) / (4 if _sounds_like_a_notice(block.text) else 1)
             prose *= _THREAD_CREDIT if block.element in threads else 1
             credit[container] += prose
-            if above := (outermost(container) if outline.n_blocks[container] == 1 else container).parent:
+            if above := (outermost[container] if outline.n_blocks[container] == 1 else container).parent:
                 credit[containers[above]] += prose / 2
             if after_headline and len(lead) < _LEAD_BLOCKS:
                 lead.append(container)
@@ -232,7 +231,7 @@ def _body_parts(
     headline: Block | None,
 ) -> set[Element]:
     """The body with its or its wrapper's like siblings, and the box around if that adds the headline but no menu."""
-    parts, wrapper = {body}, outline.outermost(body)
+    parts, wrapper = {body}, outline.outermost[body]
     if (kind := wrapper.attributes.get("class")) or wrapper.tag == "section":
         siblings = (element for element in outline.children[wrapper.parent] if element.tag == wrapper.tag)
         alike = {element for element in siblings if element.attributes.get("class") == kind}
@@ -240,7 +239,7 @@ def _body_parts(
         if wrapper is body:
             parts |= alike
         elif body.attributes and len(inner) > 1:
-            parts, body = parts | inner | set(map(outline.outermost, inner)), wrapper
+            parts, body = parts | inner | set(map(outline.outermost.get, inner)), wrapper
     if headline and body.parent and (frame := containers[body.parent]).tag not in _PAGE_TAGS:
         around = _within(page, {frame}) - _within(page, parts)
         links = [block for block in page.blocks if block.element in around and block.link_share == 1]

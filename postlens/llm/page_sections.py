@@ -22,10 +22,12 @@ _MIN_THREAD_POSTS = 2
 
 
 class Outline:
-    """The elements that hold text, each with its ``children``, its ``n_blocks`` and the ``first`` of these."""
+    """The elements that hold text, each with its ``children``, its ``n_blocks`` and the ``first`` of these.
+
+    An element's ``outermost`` is the last of the ``div`` elements around it that hold nothing else, or itself.
+    """
 
     def __init__(self, page: Page):
-        self._blocks = page.blocks
         self.children: dict[Element, list[Element]] = defaultdict(list)
         self.first: dict[Element, Block] = {}
         for block in page.blocks:
@@ -39,12 +41,11 @@ class Outline:
         for element in reversed(page.elements[1:]):
             self.n_blocks[element.parent] += self.n_blocks[element]
             self._n_headings[element.parent] += self._n_headings[element]
-
-    def outermost(self, element: Element) -> Element:
-        """The element together with the ``div`` elements around it that hold nothing else."""
-        while (parent := element.parent) and parent.tag == "div" and self.n_blocks[parent] == self.n_blocks[element]:
-            element = parent
-        return element
+        self.outermost: dict[Element, Element] = {}
+        for element in page.elements:
+            parent = element.parent
+            is_wrapped = parent and parent.tag == "div" and self.n_blocks[parent] == self.n_blocks[element]
+            self.outermost[element] = self.outermost[parent] if is_wrapped else element
 
     def paragraph_wrappers(self, parent: Element) -> set[Element]:
         """The boxes of one class that each wrap a single block among an element's children."""

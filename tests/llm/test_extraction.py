@@ -136,6 +136,7 @@ def test_odd_pages(spark):
         ("<nav><a href=/>Home</a></nav><article></article><footer>Only a footer is here.</footer>", ""),
         ("Plain text without markup.", "Plain text without markup."),
         ("<div>" * 20_000 + "Deep down.", "Deep down."),
+        ("<div class=box>" * 20_000 + "<h1>Title</h1><p>Deep down.", "Title\nDeep down."),
         ("<article><p>" + long_article.replace("\n", "<p>"), long_article),
     ]
     pages = frame(spark, [(n, None, html) for n, (html, _) in enumerate(cases)], "page_id int, url string, html string")
