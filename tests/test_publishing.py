@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.cli import build_parser, main
 from postlens.operators import activity
-from postlens.plans import daily, learning, master, report, scoring, trends
+from postlens.plans import daily, learning, master, report, scoring, topics, trends
 from postlens.plans.catalog import JOBS
 from postlens.plans.inputs import Inputs
 from postlens.plans.sql import statement
@@ -21,7 +21,7 @@ from postlens.sources.cursors import Cursors
 from postlens.sources.database import DatabaseTable, embedded_database
 from postlens.sources.feed_store import FeedStore
 from postlens.sources.published import Release, Table
-from tests.support import assert_same, at, in_file_order, query, rows_of, stopped_at, stored_post, write_tables
+from tests.support import assert_same, at, frame, in_file_order, query, rows_of, stopped_at, stored_post, write_tables
 
 SHEET_JOBS = {
     "candidate_days": "daily_official_sentiment",
@@ -137,6 +137,43 @@ def test_a_daily_run_scores_only_changed_days_and_equals_a_full_rebuild(spark, t
     assert run("new-lexicon", late, [*weights, ("fine", -5)]) == {1, 2, 3, 4}
 
 
+def test_overall_sheets_build_on_the_last_report_until_a_stored_row_changes(spark, tmp_path, output):
+    stored = [
+        stored_post(n, f"{subject} tax plan", channel="official", subject=subject, post=n // 2, counts=(n, 0))
+        for subject, first in (("ada", 10), ("bo", 30))
+        for n in range(first, first + 8)
+    ]
+    tables = write_tables(tmp_path / "tables", stored_posts=stored)
+
+    def batch(*posts):
+        rows = [("official", "ada", 2, f"id_{n}", at("2024-03-02"), "new roads", likes, 0) for n, likes in posts]
+        names = "channel string, subject string, author_id bigint, str_id string, created_at timestamp_ntz"
+        return frame(spark, rows, f"{names}, full_text string, favorite_count bigint, retweet_count bigint")
+
+    def store():
+        return FeedStore(spark, f"{output}/store/feeds")
+
+    def run(name):
+        """How many posts were ranked and whose topics were fitted, after comparing the sheets with a rebuild."""
+        with (
+            patch.object(activity, "top_posts", wraps=activity.top_posts) as rank,
+            patch.object(report, "topic_sheet", wraps=report.topic_sheet) as fit,
+        ):
+            daily.daily_run(spark, tables, output, skip_database=True)
+        rows = rows_of(store().read().select(*Inputs(spark, tables).posts().columns))
+        whole, sheets = write_tables(tmp_path / name, stored_posts=rows), report.Report(spark, f"{output}/report")
+        for sheet in ("metadata", "top_three"):
+            assert_same(sheets.sheet(sheet), query(whole, statement(SHEET_JOBS[sheet])))
+        assert_same(sheets.sheet("topics"), topics.topic_table_light(spark, whole))
+        return rank.call_args.args[0].count(), {row.subject for row in fit.call_args.args[0].collect()}
+
+    daily.daily_run(spark, tables, output, skip_database=True)
+    store().append_new(batch((8, 99), (50, 15), (51, 0)))
+    assert run("appended") == (2, {"ada"})
+    store().upsert(batch((8, 0)))
+    assert run("revised") == (18, {"ada", "bo"})
+
+
 def test_a_cluster_run_skips_the_database_only_when_told_to(spark, empty_tables, output, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="embedded"):
