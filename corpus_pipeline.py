@@ -42,7 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, and drop what exceeds those shares."""
+    """Interleave the sources by the square roots of their sizes until all are used up. No row is dropped."""
     return mix_sources(docs)
 
 

@@ -7,10 +7,15 @@ from its share.
 
 With whole-number shares the schedule repeats. So one cycle is worked out from the weights alone, and
 every row finds its slot from its block's number.
+
+The slots of a source that has run dry stay empty and the mix passes over them, which spreads its
+weight over the remaining sources in proportion to theirs. The bound of one block counts those slots too.
 """
 
 import heapq
 import math
+import sys
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -33,15 +38,15 @@ class MixSettings(NamedTuple):
 
     ``weights`` are the targets by source; without them a source weighs its size to the power ``exponent``.
     ``size`` measures a row, in tokens say; without it each counts 1. A block holds ``block_size`` of that
-    measure, and a row belongs to the block in which it starts. The mix ends once the sources that have
-    run dry weigh more than ``dry_weight``; until then their slots stay empty. With 0 the first one ends it.
+    measure, and a row belongs to the block in which it starts. The mix ends with the block that fills
+    ``budget``, which is in the same measure. Without a budget it goes on until every source is used up.
     """
 
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
     size: Column | None = None
     block_size: int = 8
-    dry_weight: float = 0.01
+    budget: int | None = None
     seed: int = 0
 
 
@@ -101,7 +106,7 @@ def _schedule(docs: DataFrame, settings: MixSettings, kept: Sequence[str]) -> Da
     weights = _target_weights(sizes, settings)
     shares = whole_shares(list(weights.values()))
     slots, cycle = pfair_cycle(shares), sum(shares)
-    end = _end_of_mix(slots, [-(-sizes[name] // settings.block_size) for name in weights], settings.dry_weight)
+    end = _end_of_mix(slots, [sizes[name] for name in weights], settings)
 
     def small_table(**columns: pa.Array) -> DataFrame:
         return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
@@ -147,11 +152,14 @@ def _target_weights(sizes: Mapping[str | None, int], settings: MixSettings) -> d
     return {name: settings.weights[name] for name, size in sizes.items() if size and settings.weights.get(name, 0) > 0}
 
 
-def _end_of_mix(slots: Sequence[Sequence[int]], n_blocks: Sequence[int], dry_weight: float) -> int:
-    """The first slot at which the sources that have no block left weigh more than ``dry_weight``."""
-    cycle, end, dry = sum(map(len, slots)), 0, 0
-    for end, share in sorted((n // len(own) * cycle + own[n % len(own)], len(own)) for own, n in zip(slots, n_blocks)):
-        dry += share
-        if dry > dry_weight * cycle:
-            break
-    return end
+def _end_of_mix(slots: Sequence[Sequence[int]], sizes: Sequence[int], settings: MixSettings) -> int:
+    """The first slot before which the budget is filled, or one beyond all slots if the budget leaves nothing out."""
+    if settings.budget is None or settings.budget >= sum(sizes):
+        return sys.maxsize
+    cycle = sum(map(len, slots))
+
+    def supplied(end: int) -> int:
+        blocks = (end // cycle * len(own) + bisect_left(own, end % cycle) for own in slots)
+        return sum(min(n * settings.block_size, size) for n, size in zip(blocks, sizes))
+
+    return bisect_left(range(sys.maxsize), settings.budget, key=supplied)

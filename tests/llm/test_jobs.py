@@ -109,13 +109,16 @@ def test_each_stage_takes_effect_on_planted_cases(spark, tmp_path):
         before, docs = docs, stage(step(spark, docs, str(tmp_path)))
         assert docs.dtypes[: len(before.columns)] == before.dtypes and (docs.columns == before.columns or name == "bpe")
         results[name] = {row["doc_id"]: row for row in by_id(docs)}
+        if name == "mixing":
+            order = [row.source for row in step(spark, before, str(tmp_path)).collect()]
 
     assert set(range(len(texts))) - set(results["toxicity"]) == set(range(0, 400, 8))
     assert set(results["toxicity"]) - set(results["near_duplicates"]) == {400, 401, 409}
     changed = {n: row for n, row in results["secrets"].items() if row["text"] != results["near_duplicates"][n]["text"]}
     assert [(row["text"], row["n_chars"]) for row in changed.values()] == [("My password: [REDACTED] is set.", 31)]
-    dropped = [row["source"] for n, row in results["secrets"].items() if n not in results["mixing"]]
-    assert set(dropped) == {"web"} and docs.count() == len(results["mixing"])
+    assert results["mixing"] == results["secrets"] and docs.count() == len(results["mixing"])
+    web, others = order.count("web") ** 0.5, order.count(None) ** 0.5
+    assert order[:160].count("web") == pytest.approx(160 * web / (web + others), abs=8)
     assert results["bpe"][402]["decoded"] == "my password : [ redacted ] is set . "
 
 

@@ -27,6 +27,14 @@ def largest_lag(order, weights):
     return lag
 
 
+def until_dry(rows, source):
+    return rows[: max(index for index, row in enumerate(rows) if row["source"] == source) + 1]
+
+
+def counts(rows):
+    return Counter(row["source"] for row in rows)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_ever_lags_or_leads_by_a_block(shares):
@@ -40,7 +48,7 @@ def test_weights_become_whole_shares():
     assert whole_shares([1, 1e-12]) == [100_000, 1]
 
 
-def test_blocks_run_in_their_windows_until_a_source_is_dry(spark):
+def test_blocks_run_in_their_windows_and_fill_every_slot_until_a_source_is_dry(spark):
     docs = corpus(spark, {"web": 900, "books": 90, None: 200, "spam": 5})
     weights = {"web": Fraction(1, 2), "books": Fraction(3, 10), None: Fraction(1, 5)}
     mix = MixSettings(weights | {"absent": 1.0}, block_size=3)
@@ -51,7 +59,8 @@ def test_blocks_run_in_their_windows_until_a_source_is_dry(spark):
     placed = sorted((row for row in rows if row["source"] != "spam"), key=lambda row: (row["slot"], row["place"]))
     assert len({(row["slot"], row["place"]) for row in placed}) == len(placed)
     assert all(row["release_slot"] <= row["slot"] < row["deadline_slot"] for row in placed)
-    owners = {row["slot"]: row["source"] for row in placed if row["in_mix"]}
+    assert all(row["in_mix"] for row in placed)
+    owners = {row["slot"]: row["source"] for row in until_dry(placed, "books")}
     assert list(owners) == list(range(len(owners))) and Counter(owners.values())["books"] == 30
     assert largest_lag(owners.values(), weights) < 1
 
@@ -62,14 +71,35 @@ def test_blocks_run_in_their_windows_until_a_source_is_dry(spark):
 
 def test_default_weights_temper_a_large_source_and_survive_a_tiny_one(spark):
     docs = corpus(spark, {"web": 40_000, "books": 10_000, "stray": 1})
-    kept = dict(mix_sources(docs).groupBy("source").count().collect())
-    assert kept == {"web": pytest.approx(20_000, abs=24), "books": 10_000, "stray": 1}
+    mixed = mix_sources(docs).collect()
+    assert counts(until_dry(mixed, "books")) == {"web": pytest.approx(20_000, abs=24), "books": 10_000, "stray": 1}
+    assert len(mixed) == 50_001
+
+
+@pytest.mark.parametrize("small", [{"stray": 10}, {f"blog{number}": 1 + number % 5 for number in range(300)}])
+def test_small_sources_hand_their_weight_on_and_do_not_end_the_mix(spark, small):
+    sizes = {"web": 40_000, "books": 10_000} | small
+    docs = corpus(spark, sizes)
+    whole = mix_sources(docs).collect()
+    assert counts(whole) == sizes
+
+    part = mix_sources(docs, MixSettings(budget=24_000)).collect()
+    assert 24_000 <= len(part) < 24_008 and part == whole[: len(part)]
+    third = (len(part) - sum(small.values())) / 3
+    assert counts(part) == {"web": pytest.approx(2 * third, abs=8), "books": pytest.approx(third, abs=8)} | small
+
+
+@pytest.mark.parametrize("budget, length", [(0, 0), (1, 1), (95, 95), (100, 100), (1000, 100)])
+def test_the_budget_sets_the_length_of_the_mix(spark, budget, length):
+    docs = corpus(spark, {"web": 90, "stray": 10})
+    assert mix_sources(docs, MixSettings(block_size=1, budget=budget)).count() == length
 
 
 def test_blocks_may_be_measured_by_a_size(spark):
     docs = corpus(spark, {"a": 700, "b": 700}).selectExpr("doc_id", "source", "if(source = 'a', slot, 1) AS n")
-    mixed = mix_sources(docs, MixSettings({"a": 1, "b": 1}, size=F.col("n"), block_size=20))
-    assert dict(mixed.groupBy("source").sum("n").collect()) == {"a": pytest.approx(700, abs=26), "b": 700}
+    mixed = mix_sources(docs, MixSettings({"a": 1, "b": 1}, size=F.col("n"), block_size=20)).collect()
+    sums = {name: sum(row.n or 0 for row in until_dry(mixed, "b") if row.source == name) for name in "ab"}
+    assert sums == {"a": pytest.approx(700, abs=26), "b": 700} and len(mixed) == 1400
 
 
 def test_too_many_sources_are_refused(spark, monkeypatch):
