@@ -1,11 +1,12 @@
 """Finding and redacting secrets with built-in Spark functions alone.
 
-Three patterns find secrets by their form. Beyond those, every long token that passes the randomness
-tests is a secret of kind ``random``. The corpus is read twice, once for the rejection levels and once
-for the spans, and no text is shuffled.
+Three patterns find secrets by their form. Beyond those, every token or piece of a token that has
+``MIN_SYMBOLS`` symbols and passes the randomness tests is a secret of kind ``random``. The corpus is
+read twice, once for the rejection levels and once for the spans, and no text is shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.arrays import let, running_sums
 from postlens.llm.batches import ID, column, kept_names
-from postlens.llm.randomness import looks_random, rejection_levels
+from postlens.llm.randomness import STRETCH, looks_random, rejection_levels
 
 
 class Rule(NamedTuple):
@@ -30,9 +31,24 @@ BASE_RULES = {
     "hex": Rule("[0-9a-f]{24,}"),
 }
 RANDOM = "random"
-CANDIDATE = Rule("[A-Za-z0-9+/_-]{20,}=*")
+# In fewer symbols the tests can hardly tell a key from a word or a name.
+MIN_SYMBOLS = 16
+CANDIDATE = Rule(f"[A-Za-z0-9+/_-]{{{MIN_SYMBOLS},}}=*")
 KINDS = [*BASE_RULES, RANDOM]
 
+SHORT_STRETCH = 64
+# A token is cut in each of these ways apart, since a key may itself hold some of the separators.
+CUTS = {
+    "nowhere": "(?!)",
+    "at every separator": "[-_+/]",
+    "around base64": "[-_]",
+    "around base64url": "[+/]",
+    "at plain words": "(?:^|[-_+/])(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|v?[0-9]++)(?:[-_+/]|$))++",
+    "at filler": r"([^=])\1{7,}+",
+    "into stretches": rf"(?<=\G.{{{STRETCH}}})(?=.{{{STRETCH // 2}}})",
+    "into short stretches": rf"(?<=\G.{{{SHORT_STRETCH}}})(?=.{{{SHORT_STRETCH // 2}}})",
+}
+
 FALSE_DISCOVERY_RATE = 0.01
 MASK = "[REDACTED]"
 
@@ -80,12 +96,45 @@ def _text() -> Column:
 
 def _levels(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE.pattern), 0)).alias("token"))
-    return rejection_levels(tokens, false_discovery_rate)
+    return rejection_levels(tokens.select(F.inline(_pieces(F.col("token")))), false_discovery_rate)
+
+
+def _pieces(token: Column) -> Column:
+    """The ``start``, ``end`` and ``token`` of every distinct piece that ``CUTS`` leave, if it is long enough."""
+
+    def piece(symbols: Column, end: Column) -> Column:
+        return F.struct((end - F.octet_length(symbols)).alias("start"), end.alias("end"), symbols.alias("token"))
+
+    def located(parts: Column, cut: Column) -> Column:
+        gaps = F.concat(F.array(F.lit("")), F.regexp_extract_all(token, cut, 0))
+        ends = running_sums(F.zip_with(gaps, parts, lambda gap, part: F.octet_length(gap) + F.octet_length(part)))
+        return F.filter(F.zip_with(parts, ends, piece), lambda found: found["token"].rlike(CANDIDATE.pattern))
+
+    def distinct(ordered: Column) -> Column:
+        # On structs, array_distinct would compare every pair.
+        return F.filter(ordered, lambda found, index: ~found.eqNullSafe(F.get(ordered, index - 1)))
+
+    by_cut = F.transform(F.lit([*CUTS.values()]), lambda cut: let(F.split(token, cut), partial(located, cut=cut)))
+    return let(F.sort_array(F.flatten(by_cut)), distinct)
+
+
+def _random_parts(token: Column, levels: Mapping[str, int]) -> Column:
+    """The packed spans of the token's random pieces. Pieces that touch or overlap make one span."""
+
+    def joined(starts: Column, ends: Column) -> Column:
+        firsts = F.filter(starts, lambda start, index: F.coalesce(start > F.get(ends, index - 1), F.lit(True)))
+        lasts = F.filter(ends, lambda end, index: F.coalesce(end < F.get(starts, index + 1), F.lit(True)))
+        return F.zip_with(firsts, lasts, _packed)
+
+    def spans(pieces: Column) -> Column:
+        return let(pieces["start"], lambda starts: let(F.sort_array(pieces["end"]), partial(joined, starts)))
+
+    return let(F.filter(_pieces(token), lambda piece: looks_random(piece["token"], levels)), spans)
 
 
 def _secrets(text: Column, levels: Mapping[str, int], measure: Measure) -> Column:
     def with_random(base: Column) -> Column:
-        random = _spans(text, CANDIDATE, measure, lambda token: looks_random(token, levels))
+        random = _spans(text, CANDIDATE, measure, lambda token: _random_parts(token, levels))
         return F.concat(base, F.array(F.array_except(random, F.flatten(base))))
 
     def ranked(spans: Column, rank: Column) -> Column:
@@ -106,23 +155,26 @@ def _secrets(text: Column, levels: Mapping[str, int], measure: Measure) -> Colum
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, ranked))), named)
 
 
-def _spans(
-    text: Column, rule: Rule, measure: Measure, accept: Callable[[Column], Column] = lambda secret: F.lit(True)
-) -> Column:
-    """The accepted secrets of one rule, each as ``start * 2**32 + end``.
+def _packed(start: Column, end: Column) -> Column:
+    return F.shiftleft(start.cast("bigint"), 32) + end
+
+
+def _spans(text: Column, rule: Rule, measure: Measure, parts: Callable[[Column], Column] | None = None) -> Column:
+    """The secrets of one rule, or the spans that ``parts`` finds within them, each as ``start * 2**32 + end``.
 
     Spark reports no positions of matches, so they are summed up from the matches and the gaps between them.
     """
+    none = F.array().cast("array<bigint>")
 
-    def span(secret: Column, end: Column) -> Column:
-        packed = F.shiftleft((end - measure(secret)).cast("bigint"), 32) + end
-        return F.when((F.length(secret) >= rule.min_length) & accept(secret), packed)
+    def spans(secret: Column, end: Column) -> Column:
+        within = parts(secret) if parts else F.array(_packed(F.lit(0), measure(secret)))
+        moved = let(end - measure(secret), lambda start: F.transform(within, lambda span: span + _packed(start, start)))
+        return F.when(F.length(secret) >= rule.min_length, moved).otherwise(none)
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match)))
         secrets = F.transform(matches, lambda match: F.regexp_extract(match, rule.pattern, rule.group))
-        spans = F.filter(F.zip_with(secrets, ends, span), lambda packed: packed.isNotNull())
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(matches) > 0, F.flatten(F.zip_with(secrets, ends, spans))).otherwise(none)
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)

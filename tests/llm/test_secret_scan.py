@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from itertools import compress
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
@@ -70,7 +71,42 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark, keys):
 def test_a_long_token_is_tested_to_its_end(spark):
     blob = base64.b64encode(random.Random(3).randbytes(30_000)).decode()
     found = values(scan_secrets(documents(spark, [blob, blob[:-400] + "z" * 400])), "secrets")
-    assert found == [[{"kind": "random", "start": 0, "end": len(blob)}], []]
+    assert found == [[{"kind": "random", "start": 0, "end": end}] for end in (len(blob), len(blob) - 400)]
+
+
+def test_a_failing_stretch_does_not_clear_the_rest_of_its_token(spark):
+    blob = "".join(random.Random(4).choices(ascii_letters + digits, k=20_000))
+    (found,) = values(scan_secrets(documents(spark, [blob[:9000] + "word" * 250 + blob[10_000:]])), "secrets")
+    edges = [edge for span in found for edge in (span["start"], span["end"])]
+    assert edges == [0, pytest.approx(9000, abs=63), pytest.approx(10_000, abs=63), 20_000]
+
+
+def test_keys_of_sixteen_to_nineteen_symbols_are_found(spark):
+    chance = random.Random(5)
+    # The keys are made up for the test.
+    short = ["".join(chance.choices(ascii_letters + digits, k=length)) for length in (16, 17, 18, 19) * 50]
+    words = ["responsibilities", "misunderstandings", "characteristically"]
+    redacted = values(redact_secrets(documents(spark, [f"é {token}." for token in short + words])), "text")
+    assert redacted[: len(short)].count("é [REDACTED].") >= 0.98 * len(short)
+    assert redacted[len(short) :] == [f"é {word}." for word in words]
+
+
+def test_keys_joined_to_paths_and_prefixes_are_found_whole(spark, keys):
+    # The addresses and the names are made up for the test.
+    frames = [
+        ("é https://files.example/downloads/customer/attachments/", "/preview/thumbnail"),
+        ("é production-service-account-signing-", ""),
+        ("é internal_deployment_credential_", "_backup"),
+    ]
+    cases = [(before, key, after) for before, after in frames for key in keys[::7]]
+    docs = documents(spark, ["".join(case) for case in cases])
+    covered = [
+        any(span["start"] <= len(before) and len(before + key) <= span["end"] for span in spans)
+        for (before, key, _), spans in zip(cases, values(scan_secrets(docs), "secrets"))
+    ]
+    assert sum(covered) >= 0.98 * len(cases)
+    redacted = values(redact_secrets(docs), "text")
+    assert not any(key[:8] in text or key[-8:] in text for (_, key, _), text in compress(zip(cases, redacted), covered))
 
 
 def test_p_values_of_random_keys_are_not_too_small(spark, keys):
