@@ -30,7 +30,7 @@ TERM_PRIOR = 0.01
 FOLD_IN_ITERATIONS = 10
 # Now and then a fit merges two themes, and no update would part them, so the better of two is kept.
 RANDOM_STARTS = 2
-DAYS_PER_STEP = 7
+DAYS_PER_STEP = 1
 
 TOPICS_SCHEMA = "subject string, term string, uses array<double>"
 
@@ -55,7 +55,8 @@ class TopicTracker:
 
         Posts from before ``first_day`` count towards that day, which gives the first fit more to learn from.
         Likewise, a post that was appended late for a day that is done counts towards the last such day.
-        A backlog is shared out ``days_per_step`` days at a time, under the topics from before those days.
+        Each day is shared out under the topics of the day before. A ``days_per_step`` above 1 gets through a
+        backlog faster, by sharing out that many days under the topics from before them all.
         """
         if self._topics.exists:
             first_day = date.fromisoformat(self._topics.notes["last_day"])
