@@ -56,14 +56,18 @@ Measure = Callable[[Column], Column]
 
 
 def scan_secrets(
-    docs: DataFrame, keep: Sequence[str] = ID, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    keep: Sequence[str] = ID,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Give every row, repeated or not, ``secrets``: the ``kind``, ``start`` and ``end`` of each in its whole text.
 
     Positions count code points from 0, and the end is exclusive. Secrets of different kinds may overlap.
     They are ordered by start, then as in ``KINDS``. A null or empty text has none.
+    An assignment's span is its value, or with ``whole_matches`` everything from its keyword on.
     """
-    secrets = _secrets(_text(), _levels(docs, false_discovery_rate), F.length)
+    secrets = _secrets(_text(), _levels(docs, false_discovery_rate), F.length, whole_matches)
     return docs.select(*map(column, kept_names(keep, ["secrets"])), secrets.alias("secrets"))
 
 
@@ -132,7 +136,7 @@ def _random_parts(token: Column, levels: Mapping[str, int]) -> Column:
     return let(F.filter(_pieces(token), lambda piece: looks_random(piece["token"], levels)), spans)
 
 
-def _secrets(text: Column, levels: Mapping[str, int], measure: Measure) -> Column:
+def _secrets(text: Column, levels: Mapping[str, int], measure: Measure, whole_matches: bool = False) -> Column:
     def with_random(base: Column) -> Column:
         random = _spans(text, CANDIDATE, measure, lambda token: _random_parts(token, levels))
         return F.concat(base, F.array(F.array_except(random, F.flatten(base))))
@@ -151,7 +155,8 @@ def _secrets(text: Column, levels: Mapping[str, int], measure: Measure) -> Colum
         kind = F.get(F.lit(KINDS), span["rank"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    by_kind = let(F.array(*(_spans(text, rule, measure) for rule in BASE_RULES.values())), with_random)
+    by_form = [_spans(text, rule, measure, whole_matches=whole_matches) for rule in BASE_RULES.values()]
+    by_kind = let(F.array(*by_form), with_random)
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, ranked))), named)
 
 
@@ -159,22 +164,31 @@ def _packed(start: Column, end: Column) -> Column:
     return F.shiftleft(start.cast("bigint"), 32) + end
 
 
-def _spans(text: Column, rule: Rule, measure: Measure, parts: Callable[[Column], Column] | None = None) -> Column:
+def _spans(
+    text: Column,
+    rule: Rule,
+    measure: Measure,
+    parts: Callable[[Column], Column] | None = None,
+    whole_matches: bool = False,
+) -> Column:
     """The secrets of one rule, or the spans that ``parts`` finds within them, each as ``start * 2**32 + end``.
 
     Spark reports no positions of matches, so they are summed up from the matches and the gaps between them.
     """
     none = F.array().cast("array<bigint>")
 
-    def spans(secret: Column, end: Column) -> Column:
-        within = parts(secret) if parts else F.array(_packed(F.lit(0), measure(secret)))
-        moved = let(end - measure(secret), lambda start: F.transform(within, lambda span: span + _packed(start, start)))
+    def spans(match: Column, end: Column, secret: Column) -> Column:
+        found = match if whole_matches else secret
+        within = parts(found) if parts else F.array(_packed(F.lit(0), measure(found)))
+        moved = let(end - measure(found), lambda start: F.transform(within, lambda span: span + _packed(start, start)))
         return F.when(F.length(secret) >= rule.min_length, moved).otherwise(none)
 
+    def of_match(match: Column, end: Column) -> Column:
+        return let(F.regexp_extract(match, rule.pattern, rule.group), partial(spans, match, end))
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match)))
-        secrets = F.transform(matches, lambda match: F.regexp_extract(match, rule.pattern, rule.group))
-        return F.when(F.size(matches) > 0, F.flatten(F.zip_with(secrets, ends, spans))).otherwise(none)
+        return F.when(F.size(matches) > 0, F.flatten(F.zip_with(matches, ends, of_match))).otherwise(none)
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)

@@ -71,13 +71,24 @@ def test_duplicate_groups_agree_with_their_sql(spark, medium_tables):
 
 def test_the_secret_report_digests_the_spans_found_by_form(spark, medium_tables):
     texts = table(medium_tables, "documents")["text"].to_pylist()
-    for row, spans in zip(by_id(jobs.secret_report(spark, medium_tables)), map(by_form, texts), strict=True):
+    matches = [by_form(text, group=0) for text in texts]
+    for row, spans in zip(by_id(jobs.secret_report(spark, medium_tables)), matches, strict=True):
         listed = ["{kind}:{start}:{end}".format(**span) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(listed) <= set(row["spans"].split(","))
 
 
+def test_the_secret_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["😀 PassWord: 'abcdef'", "token=" + "0" * 24, "api_key=abcde", "secret=AKIA" + "X" * 16, None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), table_path(tmp_path, "documents"))
+    expected = ["assign:2:19", "assign:0:30,hex:6:30", "", "assign:0:27,access:7:27", ""]
+    rows = by_id(jobs.secret_report(spark, str(tmp_path)))
+    assert [row["base_sha256"] for row in rows] == [sha256(spans.encode()).hexdigest() for spans in expected]
+    assert [row["n_assign"] for row in rows] == [1, 1, 0, 1, 0]
+
+
 def test_token_digests_equal_the_library(spark, small_tables):
     library = Tokenizer.from_file(tokenizer_path(jobs.BPE_FILE))
     texts = table(small_tables, "documents")["text"].to_pylist()

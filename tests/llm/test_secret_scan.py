@@ -30,9 +30,9 @@ ORDINARY = [
 ]
 
 
-def by_form(text):
+def by_form(text, group=1):
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
