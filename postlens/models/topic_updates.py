@@ -7,6 +7,7 @@ words join the topics of the posts that they appear in.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import batched
@@ -31,6 +32,8 @@ FOLD_IN_ITERATIONS = 10
 # Now and then a fit merges two themes, and no update would part them, so the better of two is kept.
 RANDOM_STARTS = 2
 DAYS_PER_STEP = 1
+# Saving costs more than a step does, so a backlog is saved after this many steps and at its end.
+STEPS_PER_COMMIT = 14
 
 TOPICS_SCHEMA = "subject string, term string, uses array<double>"
 
@@ -62,13 +65,13 @@ class TopicTracker:
             first_day = date.fromisoformat(self._topics.notes["last_day"])
             posts = posts.where((F.col("day") > first_day) | (F.col("row_id") > self._topics.notes["last_row_id"]))
         posts = posts.withColumn("day", F.greatest("day", F.lit(first_day).cast("date")))
-        posts = stage(posts).where("array_size(unigrams) > 0")
+        posts = stage(posts, partition_by=["day"]).where("array_size(unigrams) > 0")
         days = sorted(summarize(posts, ["day"], "collect_set(subject) AS subjects", "max(row_id) AS row_id").collect())
         if days:
             last_row_id = max(self._topics.notes.get("last_row_id", days[0].row_id), *(day.row_id for day in days))
-            for period in batched(days, days_per_step):
+            for steps in batched(batched(days, days_per_step), STEPS_PER_COMMIT):
                 with temporary_stages():
-                    self._take_in(posts, period, last_row_id)
+                    self._take_in(posts, steps, last_row_id)
 
     def history(self) -> DataFrame:
         """Each subject's and topic's top ``words`` after each ``day``."""
@@ -76,20 +79,33 @@ class TopicTracker:
             return self._history.read()
         return no_rows(self._spark, "subject string, day date, topic int, words array<string>")
 
-    def _take_in(self, posts: DataFrame, days: Sequence[Row], last_row_id: int) -> None:
+    def _take_in(self, posts: DataFrame, steps: Sequence[Sequence[Row]], last_row_id: int) -> None:
+        """Take the steps one after the other, each under the topics that the last one left, and save them together."""
         notes = self._topics.notes
-        known, last_day = notes.get("subjects", []), date.fromisoformat(notes.get("last_day", str(days[0].day)))
+        known, last_day = notes.get("subjects", []), date.fromisoformat(notes.get("last_day", str(steps[0][0].day)))
         topics = Lookup.stored(self._topics.read() if known else no_rows(self._spark, TOPICS_SCHEMA))
-        posts = posts.where(F.col("day").between(days[0].day, days[-1].day))
+        states = []
+        for days in steps:
+            newcomers = sorted({subject for row in days for subject in row.subjects} - set(known))
+            after = self._step(topics, last_day, posts, [row.day for row in days], newcomers)
+            known, last_day = known + newcomers, days[-1].day
+            topics = replace(after, table=after.table.where(F.col("day") == last_day).drop("day"))
+            states.append(after.table)
+        done = [str(row.day) for days in steps for row in days]
+        self._history.replace(_top_words(reduce(DataFrame.union, states)), done)
+        self._topics.replace(topics.table, last_day=str(last_day), last_row_id=last_row_id, subjects=known)
+
+    def _step(
+        self, topics: Lookup, last_day: date, posts: DataFrame, days: Sequence[date], newcomers: list[str]
+    ) -> Lookup:
+        """The topics after each of the days, given those of ``last_day``."""
+        posts = posts.where(F.col("day").between(days[0], days[-1]))
         carried = topics.table.withColumn("day", F.lit(last_day))
-        if newcomers := sorted({subject for row in days for subject in row.subjects} - set(known)):
+        if newcomers:
             # A first fit only guides how its posts are shared out, so terms beyond its vocabulary count too.
             fits = self._first_topics(posts.where(F.col("subject").isin(newcomers)))
             topics = Lookup.computed(reduce(DataFrame.unionByName, fits, topics.table))
-        states = stage(_after_each_day(carried.unionByName(expected_uses(topics, posts)), [row.day for row in days]))
-        self._history.replace(_top_words(states), [str(row.day) for row in days])
-        newest = states.where(F.col("day") == days[-1].day).drop("day")
-        self._topics.replace(newest, last_day=str(days[-1].day), last_row_id=last_row_id, subjects=known + newcomers)
+        return Lookup.computed(_after_each_day(carried.unionByName(expected_uses(topics, posts)), days))
 
     def _first_topics(self, posts: DataFrame) -> list[DataFrame]:
         def fit(corpus: Corpus) -> DataFrame:
@@ -103,7 +119,7 @@ class TopicTracker:
 
 
 def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
-    """Per ``subject``, ``day`` and ``term`` of the posts' ``unigrams``, its expected ``uses`` in each topic."""
+    """Each of the posts' ``unigrams`` as ``subject``, ``day``, ``term`` and its expected ``uses`` in each topic."""
     # One row per subject, and the subjects are few enough to be listed in every commit.
     totals = F.broadcast(summarize(topics.table, ["subject"], f"{_SUMMED_USES} AS totals"))
     likelihood = f"zip_with(uses, totals, (n, total) -> (n + {TERM_PRIOR}D) / (total + 1))"
@@ -120,10 +136,9 @@ def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
     shares = f"array({', '.join(f'{claim} / ({all_claims})' for claim in claims)})"
     mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {_EVEN_MIX}, (mix, iteration) ->
         aggregate(entries, {_EVEN_MIX}, (total, entry) -> zip_with(total, {shares}, (a, b) -> a + b)))"""
-    shared_out = documents.selectExpr("subject", "day", "entries", f"{mix} AS mix").selectExpr(
+    return documents.selectExpr("subject", "day", "entries", f"{mix} AS mix").selectExpr(
         "subject", "day", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
     )
-    return summarize(shared_out, ["subject", "day", "term"], f"{_SUMMED_USES} AS uses")
 
 
 def _after_each_day(uses: DataFrame, days: Sequence[date]) -> DataFrame:
