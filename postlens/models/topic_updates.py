@@ -15,6 +15,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.models.topic_mixes import fold_in
 from postlens.models.topics import N_TOPICS, TOP_TERMS, Corpus, TopicModel, build_corpora, topic_words
 from postlens.operators.grouping import summarize, unnest
 from postlens.operators.joins import Lookup
@@ -129,15 +130,10 @@ def expected_uses(topics: Lookup, posts: DataFrame) -> DataFrame:
         ["row_id", "subject", "day"],
         f"sort_array(collect_list(struct(term, coalesce({likelihood}, {_EVEN_MIX}) AS likelihood))) AS entries",
     )
-    # An entry is shared among the topics by its likelihoods and its post's mix, which in turn is the
-    # prior plus the shares of all the post's entries.
-    claims = [f"mix[{topic}] * entry.likelihood[{topic}]" for topic in range(N_TOPICS)]
-    all_claims = " + ".join(claims)
-    shares = f"array({', '.join(f'{claim} / ({all_claims})' for claim in claims)})"
-    mix = f"""aggregate(sequence(1, {FOLD_IN_ITERATIONS}), {_EVEN_MIX}, (mix, iteration) ->
-        aggregate(entries, {_EVEN_MIX}, (total, entry) -> zip_with(total, {shares}, (a, b) -> a + b)))"""
-    return documents.selectExpr("subject", "day", "entries", f"{mix} AS mix").selectExpr(
-        "subject", "day", f"inline_outer(transform(entries, entry -> struct(entry.term, {shares} AS uses)))"
+    arrays = documents.selectExpr("subject", "day", "entries.term AS terms", "flatten(entries.likelihood) likelihoods")
+    return arrays.mapInArrow(
+        lambda batches: (fold_in(batch, N_TOPICS, FOLD_IN_ITERATIONS) for batch in batches),
+        "subject string, day date, term string, uses array<double>",
     )
 
 
