@@ -27,9 +27,14 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
+def in_ranges(df: DataFrame, *order: Column | str, slice_col: str | None = None) -> DataFrame:
     """Sort rows into partitions of even size, which a unique last column ensures whatever the skew.
 
     Ordered by a table's partition columns, a quiet day becomes one file and a busy day many.
+
+    Spark computes ``df`` an extra time to find the bounds of the ranges. That pass is spared if ``slice_col``
+    holds the partition that an earlier sort gave each row, in the same order and number of partitions.
     """
-    return df.repartitionByRange(shuffle_partitions(df), *order).sortWithinPartitions(*order)
+    n_slices = shuffle_partitions(df)
+    dealt = df.repartitionById(n_slices, slice_col) if slice_col else df.repartitionByRange(n_slices, *order)
+    return dealt.sortWithinPartitions(*order)

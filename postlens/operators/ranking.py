@@ -27,18 +27,25 @@ def top_k(df: DataFrame, within: Sequence[str], order: Order, k: int, rank_col:
 
 
 def number_rows(
-    df: DataFrame, order: Order, within: Sequence[str] = (), number_col: str = "row_number", start: int = 1
+    df: DataFrame,
+    order: Order,
+    within: Sequence[str] = (),
+    number_col: str = "row_number",
+    start: int = 1,
+    slice_col: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, without gaps.
 
     A range sort cuts the rows into even slices whatever the groups' sizes. It is staged, so that a
-    retried task cannot place a row differently.
+    retried task cannot place a row differently. The rows come back in no particular order; a ``slice_col``
+    keeps the number of each row's slice, from which ``in_ranges`` can restore it.
     """
     placed = in_ranges(df, *within, *order).selectExpr(
         "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
     )
     numbered = close_gaps(stage(placed), "_position", ["_slice"], within, start)
-    return numbered.withColumnRenamed("_position", number_col).drop("_slice")
+    numbered = numbered.withColumnRenamed("_position", number_col)
+    return numbered.withColumnRenamed("_slice", slice_col) if slice_col else numbered.drop("_slice")
 
 
 def close_gaps(

@@ -36,8 +36,9 @@ def write_exports(posts: DataFrame, folder: str) -> None:
     A large feed becomes many files, whose names sort in the order of their rows.
     """
     rows = posts.select(*FEED, "row_id", *POST_FIELDS)
-    indexed = number_rows(rows, [F.desc("created_at"), F.desc("row_id")], FEED, "row_index", start=0)
-    exported = in_ranges(indexed, *FEED, "row_index").select(*FEED, F.col("row_index").alias(""), *POST_FIELDS)
+    indexed = number_rows(rows, [F.desc("created_at"), F.desc("row_id")], FEED, "row_index", start=0, slice_col="slice")
+    ordered = in_ranges(indexed, *FEED, "row_index", slice_col="slice")
+    exported = ordered.select(*FEED, F.col("row_index").alias(""), *POST_FIELDS)
     exported.write.partitionBy(*FEED).options(**{**WRITE_OPTIONS, **EXPORT_OPTIONS}).csv(folder)
 
 

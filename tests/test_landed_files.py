@@ -12,7 +12,7 @@ from postlens.plans.storage import export_feeds_csv
 from postlens.sources.landed import read_csv_records
 from postlens.sources.published import Release, Table
 from tests.awkward_tables import JSON_BODIES
-from tests.support import in_file_order, query, rows_of, stored_post, write_tables
+from tests.support import at, in_file_order, query, rows_of, stored_post, write_tables
 
 RECORDS = [
     ",str_id,created_at,full_text,favorite_count,retweet_count",
@@ -102,6 +102,39 @@ def test_an_export_is_ordinary_csv_in_row_order_and_replaces_the_last(spark, sma
     assert rows_of(loaded.select("row_index", "full_text")) == expected
 
 
+def test_a_feed_of_one_busy_instant_is_exported_in_even_files_in_row_order(spark, tmp_path, output):
+    # Later rows are longer, since Spark reads the largest of the staged files first.
+    posts = [stored_post(-number, " ".join(map(str, range(number)))) for number in range(400)]
+    export_feeds_csv(spark, write_tables(tmp_path, stored_posts=posts), output)
+    files = sorted(Path(Release(spark, f"{output}/export").folder).rglob("*.csv"))
+    records = [list(csv.reader(file.read_text().splitlines()))[1:] for file in files]
+    assert [record[:2] for own in records for record in own] == [[f"{index}", f"id_{-index}"] for index in range(400)]
+    assert len(records) == 4 and max(map(len, records)) < 1.5 * min(map(len, records))
+
+
+def test_an_export_keeps_repeated_rows_and_those_with_null_or_empty_fields(spark, tmp_path):
+    day = at("2024-03-01")
+    posts = [
+        *[stored_post(1, "twice")] * 2,
+        stored_post(2, None),
+        stored_post(3, ""),
+        stored_post(None, "no row id", post=4),
+        (5, "public", "ada", None, None, None, "no time", None, None),
+        stored_post(6, "no subject", subject=None),
+        stored_post(7, "no channel", channel=None),
+    ]
+    assert rows_of(export_feeds_csv(spark, write_tables(tmp_path, stored_posts=posts))) == [
+        ("", "ada", 0, "id_7", day, "no channel", 0, 0),
+        ("public", "", 0, "id_6", day, "no subject", 0, 0),
+        ("public", "ada", 0, "id_3", day, None, 0, 0),
+        ("public", "ada", 1, "id_2", day, None, 0, 0),
+        ("public", "ada", 2, "id_1", day, "twice", 0, 0),
+        ("public", "ada", 3, "id_1", day, "twice", 0, 0),
+        ("public", "ada", 4, "id_4", day, "no row id", 0, 0),
+        ("public", "ada", 5, None, None, "no time", None, None),
+    ]
+
+
 def test_every_mix_of_troublesome_characters_survives_csv(spark, tmp_path):
     characters = ["", "a", ",", '"', "\\", " ", "\n", "\r", "\0", "#", "\ufeff", "\x85", "\u2028"]
     texts = sorted({"".join(mix) for mix in itertools.product(characters, repeat=3)})

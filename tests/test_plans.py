@@ -2,12 +2,15 @@
 
 import re
 import time
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from postlens.operators import layout
 from postlens.plans.catalog import JOBS
 from postlens.plans.inputs import Inputs
+from postlens.sources.csv_files import write_exports
 from tests.support import plan_of, stored_post, write_tables
 
 PER_POST_JOBS = [
@@ -72,6 +75,13 @@ def test_the_metadata_sheet_multiplies_no_row_and_reads_no_text(plan):
     assert not re.search("Expand|full_text", plan("feed_metadata"))
 
 
+def test_an_export_does_not_read_its_numbered_posts_to_find_new_ranges(spark, small_tables, output):
+    with patch.object(DataFrameWriter, "csv", autospec=True) as write:
+        write_exports(Inputs(spark, small_tables).posts(), output)
+    writer, _ = write.call_args.args
+    assert "rangepartitioning" not in plan_of(writer._df)
+
+
 def test_cursors_reach_the_scan_of_landed_timelines(plan):
     assert "GreaterThanOrEqual(id," in plan("high_water_marks")
 
