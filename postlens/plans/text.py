annotate_posts: read back and join each word and phrase once

Symptom: After writing the annotated posts, the job decoded and joined every unigram and phrase twice: in its own list and again in terms.
Evidence: For 700,000 posts, the stage that reads the table back took 19 and 21 CPU seconds in two runs. It read all four lists, although terms is just unigrams followed by ngrams. The posts themselves are scanned and annotated once.
Fix: The result builds terms from the two lists that are already joined, and n_terms from their sizes, so the scan skips the largest column. The written table still holds all four arrays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1104 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.89 GB, longest task 83 -> 73 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5577 -> 4996 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.22 -> 17.35 GB, longest task 140 -> 126 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1201 -> 1016 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.89 GB, longest task 77 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -79,11 +79,18 @@ def annotate_posts(spark: SparkSession, tables: str, output: str | None = None)
     The table ``annotated_posts`` holds the four lists as arrays; the result joins each by spaces.
     """
     inputs, output = Inputs(spark, tables), output_folder(spark, output, "annotate_posts")
-    lists = ["unigrams", "ngrams", "pos", "terms"]
+    lists = ["unigrams", "ngrams", "pos"]
     annotated = annotation.annotate(inputs.texts(), inputs.lemmas, inputs.stop_words, inputs.word_tags)
-    written = publish(annotated.select("row_id", *lists), f"{output}/annotated_posts")
-    joined = [f"array_join({name}, ' ') AS {name}" for name in lists]
-    return written.selectExpr("row_id", *joined, "array_size(unigrams) AS text_length", "array_size(terms) AS n_terms")
+    written = publish(annotated.select("row_id", *lists, "terms"), f"{output}/annotated_posts")
+    joined = written.selectExpr(
+        "row_id",
+        *[f"array_join({name}, ' ') AS {name}" for name in lists],
+        "array_size(unigrams) AS text_length",
+        "array_size(unigrams) + array_size(ngrams) AS n_terms",
+    )
+    # The terms, about half of the table, repeat the unigrams and the phrases, so they are not read and joined again.
+    terms = "IF(text_length = 0, ngrams, concat(unigrams, ' ', ngrams)) AS terms"
+    return joined.selectExpr("row_id", *lists, terms, "text_length", "n_terms")
 
 
 def annotate_light(spark: SparkSession, tables: str) -> DataFrame:

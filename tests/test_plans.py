@@ -82,6 +82,11 @@ def test_an_export_does_not_read_its_numbered_posts_to_find_new_ranges(spark, sm
     assert "rangepartitioning" not in plan_of(writer._df)
 
 
+def test_annotated_posts_are_read_back_without_the_list_that_repeats_two_others(plan):
+    scans = re.findall("ReadSchema: struct<(.*)>", plan("annotate_posts"))
+    assert scans == ["row_id:bigint,unigrams:array<string>,ngrams:array<string>,pos:array<string>"]
+
+
 def test_cursors_reach_the_scan_of_landed_timelines(plan):
     assert "GreaterThanOrEqual(id," in plan("high_water_marks")
 

@@ -13,7 +13,9 @@ from postlens.functions.cleaning import clean_text, squeeze_repeats
 from postlens.functions.posts import day_bounds, minute_of, prefixed_id, wall_clock, week_of
 from postlens.operators.annotation import annotate, english_stop_words
 from postlens.operators.dictionary import Dictionary
-from tests.support import at, frame
+from postlens.plans.text import annotate_posts
+from postlens.sources.published import Table
+from tests.support import at, frame, rows_of, stored_post, write_tables
 
 # A text, cleaned with the repaired link trim, and cleaned with the legacy one.
 CLEANING_CASES = [
@@ -103,6 +105,29 @@ def test_the_chain_lists_each_content_word_twice_and_each_stop_word_once(spark):
     assert post.terms == ["vote", "count", "the", "vote", "count", "the_vote", "vote_count", "the_vote_count"]
 
 
+def test_joined_terms_match_the_written_ones_for_null_empty_and_repeated_posts(spark, tmp_path, output):
+    texts = [(None, "tax"), (1, None), (2, ""), (3, "the"), (4, "the votes"), (4, "the votes"), (5, "um")]
+    tables = write_tables(
+        tmp_path,
+        stored_posts=[stored_post(*post) for post in texts],
+        lemmas=[("votes", "vote"), ("um", "")],
+        stop_words=[("the",)],
+        word_tags=[("the", "DT")],
+    )
+    found = rows_of(annotate_posts(spark, tables, output))
+    assert found == [
+        (None, "tax", "tax", "NN", "tax tax", 1, 2),
+        (1, None, None, None, None, None, None),
+        (2, "", "", "", "", 0, 0),
+        (3, "", "the", "DT", "the", 0, 1),
+        *[(4, "vote", "the vote the_vote", "DT NN", "vote the vote the_vote", 1, 4)] * 2,
+        (5, "", "", "NN", " ", 1, 2),
+    ]
+    written = Table(spark, f"{output}/annotated_posts").read()
+    assert written.dtypes[1:] == [(name, "array<string>") for name in ("unigrams", "ngrams", "pos", "terms")]
+    assert [None if terms is None else " ".join(terms) for *_, terms in rows_of(written)] == [row[4] for row in found]
+
+
 def test_ids_lose_no_digit(spark):
     assert spark.range(1).select(prefixed_id(F.lit(1300000000000000001))).first()[0] == "id_1300000000000000001"
 
